@@ -36,51 +36,47 @@ MARKER_LETTERS: dict[str, str] = {
     "de": "ßäöü",
 }
 
-_JAPANESE_SCRIPT = r"[\p{InHiragana}\p{InKatakana}\p{InCJKUnifiedIdeographs}]"
+_JAPANESE_SCRIPT = "[\\\\p{InHiragana}\\\\p{InKatakana}\\\\p{InCJKUnifiedIdeographs}]"
 
 
-def tokens(text: Column) -> Column:
-    """Lower-case runs of letters, in order; NULL text gives NULL."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")), " ")
-    return F.filter(words, lambda w: w != "")
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _count_letters(text: Column, letters: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, f"[{letters}]", ""))
+def tokens_sql(text: str) -> str:
+    """SQL: lower-case runs of letters of ``text``, in order."""
+    return f"filter(split(trim(regexp_replace(lower({text}), '[^\\\\p{{L}}\\\\p{{M}}]+', ' ')), ' '), w -> w != '')"
 
 
-def _member_of(words: tuple[str, ...]):
-    return lambda w: w.isin(*words)
-
-
-def language_scores(text: Column) -> Column:
-    """Array of ``struct(score, code)`` for every supported language."""
-    toks = tokens(text)
-    lowered = F.lower(text)
+def scores_sql(text: str) -> str:
+    """SQL: array of ``struct(score, code)`` for every supported language, in listing order."""
+    toks = tokens_sql(text)
     entries = []
     for code, words in STOPWORDS.items():
-        score = F.size(F.filter(toks, _member_of(words))).cast("double")
+        score = f"CAST(size(filter({toks}, w -> w IN ({', '.join(_sql_text(w) for w in words)}))) AS DOUBLE)"
         if code in MARKER_LETTERS:
-            score = score + _count_letters(lowered, MARKER_LETTERS[code]) * F.lit(0.5)
+            letters = MARKER_LETTERS[code]
+            score += f" + 0.5 * (length(lower({text})) - length(regexp_replace(lower({text}), '[{letters}]', '')))"
         if code == "ja":
-            script = F.length(text) - F.length(F.regexp_replace(text, _JAPANESE_SCRIPT, ""))
-            score = score + script * F.lit(2.0)
-        entries.append(F.struct(score.alias("score"), F.lit(code).alias("code")))
-    return F.array(*entries)
-
-
-def detect_language(text: Column) -> Column:
-    """Detected ISO 639-1 code of ``text``, or NULL when blank or no language scores."""
-    scores = language_scores(text)
-    best = F.reduce(
-        scores,
-        F.struct(F.lit(0.0).alias("score"), F.lit(None).cast("string").alias("code")),
-        lambda acc, x: F.when(x["score"] > acc["score"], x).otherwise(acc),
+            score += f" + 2.0 * (length({text}) - length(regexp_replace({text}, '{_JAPANESE_SCRIPT}', '')))"
+        entries.append(f"named_struct('score', {score}, 'code', {_sql_text(code)})")
+    return f"array({', '.join(entries)})"
+
+
+def detect_sql(text: str) -> str:
+    """SQL: detected ISO 639-1 code of ``text``, or NULL when blank or no language scores."""
+    best = (
+        f"aggregate({scores_sql(text)}, named_struct('score', CAST(0.0 AS DOUBLE), 'code', CAST(NULL AS STRING)), "
+        "(acc, x) -> CASE WHEN x.score > acc.score THEN x ELSE acc END)"
     )
-    blank = text.isNull() | (F.trim(text) == "")
-    return F.when(~blank & (best["score"] > 0), best["code"])
+    return f"(CASE WHEN {text} IS NOT NULL AND trim({text}) != '' THEN (CASE WHEN {best}.score > 0 THEN {best}.code END) END)"
+
+
+def detect_language(text: str) -> Column:
+    """Detected ISO 639-1 code of the column named ``text``, or NULL."""
+    return F.expr(detect_sql(text))
 
 
-def detected_as(text: Column, code: str) -> Column:
-    """Never-NULL flag: ``text`` detects as ``code``."""
-    return F.coalesce(detect_language(text) == code, F.lit(False))
+def detected_as(text: str, code: str) -> Column:
+    """Never-NULL flag: the column named ``text`` detects as ``code``."""
+    return F.expr(f"coalesce({detect_sql(text)} = {_sql_text(code)}, false)")

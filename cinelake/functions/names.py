@@ -36,24 +36,32 @@ def strip_spaces(c: Column) -> Column:
     return F.trim(c)
 
 
-def canonical_name(
-    name: Column,
+def canonical_name_sql(
+    name: str,
     suffixes: Sequence[str] = PROVIDER_SUFFIXES,
     overrides: dict[str, str] | None = None,
-) -> Column:
-    """Canonical platform name: trimmed, first matching suffix removed, then exact overrides."""
+) -> str:
+    """SQL: canonical platform name of the column ``name``."""
     overrides = PROVIDER_OVERRIDES if overrides is None else overrides
-    trimmed = strip_spaces(name)
-    low = F.lower(trimmed)
-    stripped = None
-    for suffix in suffixes:
-        cut = F.expr(f"length({_sql_literal(suffix)})")
-        branch_value = F.substring(trimmed, F.lit(1), F.length(trimmed) - cut)
-        cond = low.endswith(suffix.lower())
-        stripped = F.when(cond, branch_value) if stripped is None else stripped.when(cond, branch_value)
-    stripped = trimmed if stripped is None else stripped.otherwise(trimmed)
-    mapping = F.create_map(*[x for k, v in overrides.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.try_element_at(mapping, stripped), stripped)
+    trimmed = f"trim({name})"
+    whens = " ".join(
+        f"WHEN lower({trimmed}) LIKE {_sql_literal('%' + _like_escape(sfx.lower()))} "
+        f"THEN substring({trimmed}, 1, length({trimmed}) - {len(sfx)})"
+        for sfx in suffixes
+    )
+    stripped = f"(CASE {whens} ELSE {trimmed} END)"
+    renames = " ".join(f"WHEN {stripped} = {_sql_literal(k)} THEN {_sql_literal(v)}" for k, v in overrides.items())
+    return f"(CASE {renames} ELSE {stripped} END)"
+
+
+def canonical_name(name: str, suffixes: Sequence[str] = PROVIDER_SUFFIXES, overrides: dict[str, str] | None = None) -> Column:
+    """Canonical platform name: trimmed, first matching suffix removed (ignoring case), then exact
+    overrides. Takes the name of the column."""
+    return F.expr(canonical_name_sql(name, suffixes, overrides))
+
+
+def _like_escape(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
 
 
 def _sql_literal(text: str) -> str:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions import nested as N
-from cinelake.functions.names import first_chars
 
 
 def parse_details(details: DataFrame, region: str = "BR", lang: str = "pt") -> DataFrame:
@@ -16,78 +15,74 @@ def parse_details(details: DataFrame, region: str = "BR", lang: str = "pt") -> D
     (first four characters of the release or first-air date); rows without one are dropped.
     ``processed_date`` is the fetch date.
     """
-    d = F.col("doc")
-    mt = F.col("media_type")
-    crew = d["credits"]["crew"]
-    native = N.native_translation(d["translations"]["translations"], lang, region)
-    rec = N.related_items(d["recommendations"]["results"], mt)
-    sim = N.related_items(d["similar"]["results"], mt)
-    seasons = N.season_lists(d["seasons"])
-
-    def ids_text(items: Column) -> Column:
-        return F.when(F.size(items) > 0, F.array_join(F.transform(items, lambda e: e["id"].cast("string")), ", "))
-
-    def titles_text(items: Column) -> Column:
-        named = F.filter(F.transform(items, lambda e: e["title"]), lambda t: F.length(F.trim(t)) > 0)
-        return F.when(F.size(named) > 0, F.array_join(named, ", "))
-
-    nxt = d["next_episode_to_air"]
-    cols = [
-        "fetch_id",
-        "media_type",
-        F.col("id"),
-        F.when(d["runtime"] > 0, d["runtime"]).alias("runtime"),
-        d["number_of_seasons"].alias("number_of_seasons"),
-        d["number_of_episodes"].alias("number_of_episodes"),
-        d["episode_run_time"].alias("episode_run_time"),
-        d["overview"].alias("overview_en"),
-        N.stripped_or_null(native["data"]["overview"]).alias("overview_pt"),
-        d["poster_path"].alias("poster_path_en"),
-        d["backdrop_path"].alias("backdrop_path_en"),
-        F.when(d["tagline"] != "", d["tagline"]).alias("tagline"),
-        N.stripped_or_null(native["data"]["tagline"]).alias("tagline_pt"),
-        d["status"].alias("status"),
-        d["belongs_to_collection"]["id"].alias("collection_id"),
-        N.stripped_or_null(d["belongs_to_collection"]["name"]).alias("collection_name"),
-        F.when(d["budget"] > 0, d["budget"]).alias("budget"),
-        F.when(d["revenue"] > 0, d["revenue"]).alias("revenue"),
-        N.join_names(d["production_companies"]).alias("production_companies"),
-        N.spoken_names(d["spoken_languages"]).alias("spoken_languages"),
-        N.iso_codes(d["spoken_languages"], "iso_639_1").alias("spoken_languages_iso"),
-        N.join_names(d["created_by"]).alias("created_by"),
-        N.join_names(d["networks"]).alias("networks"),
-        d["in_production"].alias("in_production"),
-        d["last_air_date"].alias("last_air_date"),
-        d["type"].alias("tv_type"),
-        N.top_cast(d["credits"]["cast"]).alias("actor_names"),
-        F.array_join(N.crew_with_job(crew, ["Director"]), ", ").alias("director"),
+    native = N.native_sql("doc.translations.translations", lang, region)
+    rec = N.related_sql("doc.recommendations.results", "media_type")
+    sim = N.related_sql("doc.similar.results", "media_type")
+    crew = "doc.credits.crew"
+
+    def ids_text(items: str) -> str:
+        return f"CASE WHEN size({items}) > 0 THEN array_join(transform({items}, e -> CAST(e.id AS STRING)), ', ') END"
+
+    def titles_text(items: str) -> str:
+        named = f"filter(transform({items}, e -> e.title), t -> length(trim(t)) > 0)"
+        return f"CASE WHEN size({named}) > 0 THEN array_join({named}, ', ') END"
+
+    exprs = {
+        "runtime": "CASE WHEN doc.runtime > 0 THEN doc.runtime END",
+        "number_of_seasons": "doc.number_of_seasons",
+        "number_of_episodes": "doc.number_of_episodes",
+        "episode_run_time": "doc.episode_run_time",
+        "overview_en": "doc.overview",
+        "overview_pt": N.stripped_sql(f"{native}.data.overview"),
+        "poster_path_en": "doc.poster_path",
+        "backdrop_path_en": "doc.backdrop_path",
+        "tagline": "nullif(doc.tagline, '')",
+        "tagline_pt": N.stripped_sql(f"{native}.data.tagline"),
+        "status": "doc.status",
+        "collection_id": "doc.belongs_to_collection.id",
+        "collection_name": N.stripped_sql("doc.belongs_to_collection.name"),
+        "budget": "CASE WHEN doc.budget > 0 THEN doc.budget END",
+        "revenue": "CASE WHEN doc.revenue > 0 THEN doc.revenue END",
+        "production_companies": N.join_names_sql("doc.production_companies"),
+        "spoken_languages_iso": N.names_sql("doc.spoken_languages", "iso_639_1"),
+        "created_by": N.join_names_sql("doc.created_by"),
+        "networks": N.join_names_sql("doc.networks"),
+        "in_production": "doc.in_production",
+        "last_air_date": "doc.last_air_date",
+        "tv_type": "doc.`type`",
+        "director": f"array_join({N.crew_sql(crew, ['Director'])}, ', ')",
+        "music_composer": f"array_join({N.crew_sql(crew, ['Original Music Composer'])}, ', ')",
+        "cinematographer": f"array_join({N.crew_sql(crew, ['Director of Photography'])}, ', ')",
+        "editor": f"array_join({N.crew_sql(crew, ['Editor'])}, ', ')",
+        "imdb_id": "doc.external_ids.imdb_id",
+        "origin_country": "doc.origin_country",
+        "production_countries": N.join_names_sql("doc.production_countries"),
+        "production_countries_iso": N.names_sql("doc.production_countries", "iso_3166_1"),
+        "recommended_titles": titles_text(rec),
+        "recommended_ids": ids_text(rec),
+        "similar_titles": titles_text(sim),
+        "similar_ids": ids_text(sim),
+        "recommended": rec,
+        "similar": sim,
+        "next_episode_air_date": "doc.next_episode_to_air.air_date",
+        "next_episode_number": "doc.next_episode_to_air.episode_number",
+        "next_episode_season_number": "doc.next_episode_to_air.season_number",
+        "next_episode_name": "doc.next_episode_to_air.name",
+        "year": "CASE WHEN length(date_text) > 0 THEN substring(date_text, 1, 4) END",
+    }
+    cols = [F.col("fetch_id"), F.col("media_type"), F.col("id"), F.col("processed_date")]
+    cols += [F.expr(v).alias(k) for k, v in exprs.items()]
+    cols += [
+        N.spoken_names("doc.spoken_languages").alias("spoken_languages"),
+        N.top_cast("doc.credits.cast").alias("actor_names"),
         N.distinct_names(crew, ["Screenplay", "Writer"]).alias("screenplay"),
-        F.array_join(N.crew_with_job(crew, ["Original Music Composer"]), ", ").alias("music_composer"),
         N.distinct_names(crew, ["Producer", "Executive Producer"], 3).alias("producer"),
-        F.array_join(N.crew_with_job(crew, ["Director of Photography"]), ", ").alias("cinematographer"),
-        F.array_join(N.crew_with_job(crew, ["Editor"]), ", ").alias("editor"),
-        N.keywords(d).alias("keywords"),
-        N.certification(d, mt, region).alias("certification"),
-        N.trailer_url(d["videos"]["results"]).alias("trailer_url"),
-        d["external_ids"]["imdb_id"].alias("imdb_id"),
-        d["origin_country"].alias("origin_country"),
-        N.join_names(d["production_countries"]).alias("production_countries"),
-        N.iso_codes(d["production_countries"], "iso_3166_1").alias("production_countries_iso"),
-        titles_text(rec).alias("recommended_titles"),
-        ids_text(rec).alias("recommended_ids"),
-        titles_text(sim).alias("similar_titles"),
-        ids_text(sim).alias("similar_ids"),
-        rec.alias("recommended"),
-        sim.alias("similar"),
-        N.alternative_titles(d, mt).alias("alternative_titles"),
-        nxt["air_date"].alias("next_episode_air_date"),
-        nxt["episode_number"].alias("next_episode_number"),
-        nxt["season_number"].alias("next_episode_season_number"),
-        nxt["name"].alias("next_episode_name"),
-        *[v.alias(k) for k, v in seasons.items()],
-        "processed_date",
-        first_chars(F.col("date_text"), 4).alias("year"),
+        N.keywords("doc").alias("keywords"),
+        N.certification("doc", "media_type", region).alias("certification"),
+        N.trailer_url("doc.videos.results").alias("trailer_url"),
+        N.alternative_titles("doc", "media_type").alias("alternative_titles"),
     ]
+    cols += [v.alias(k) for k, v in N.season_lists("doc.seasons").items()]
     return details.select(*cols).where(F.col("year").isNotNull())
 
 
@@ -130,16 +125,12 @@ def upcoming(latest: DataFrame, as_of) -> DataFrame:
 
 def credits(latest: DataFrame) -> DataFrame:
     """Every cast (role ``Cast``) and crew (role = job) credit of each document, names non-empty."""
-    d = F.col("doc")
-    cast = F.transform(
-        F.coalesce(d["credits"]["cast"], F.array()),
-        lambda e: F.struct(e["name"].alias("person"), F.lit("Cast").alias("role"), e["order"].alias("billing")),
-    )
-    crew = F.transform(
-        F.coalesce(d["credits"]["crew"], F.array()),
-        lambda e: F.struct(e["name"].alias("person"), e["job"].alias("role"), F.lit(None).cast("int").alias("billing")),
+    both = F.expr(
+        "concat("
+        "transform(coalesce(doc.credits.cast, array()), e -> named_struct('person', e.name, 'role', 'Cast', 'billing', e.`order`)), "
+        "transform(coalesce(doc.credits.crew, array()), e -> named_struct('person', e.name, 'role', e.job, 'billing', CAST(NULL AS INT))))"
     )
-    rows = latest.select("media_type", "id", F.explode(F.concat(cast, crew)).alias("c")).select("media_type", "id", "c.*")
+    rows = latest.select("media_type", "id", F.explode(both).alias("c")).select("media_type", "id", "c.*")
     return rows.where((F.length("person") > 0) & (F.length("role") > 0))
 
 
@@ -154,12 +145,9 @@ def collaborator_pairs(latest: DataFrame, min_titles: int = 2) -> DataFrame:
     Pairs are formed inside each document (its directors times its cast), then counted with one
     partially aggregated shuffle on the pair.
     """
-    d = F.col("doc")
-    directors = F.array_distinct(
-        F.filter(F.transform(F.filter(F.coalesce(d["credits"]["crew"], F.array()), lambda e: e["job"] == "Director"), lambda e: e["name"]), lambda n: F.length(n) > 0)
-    )
-    actors = F.array_distinct(F.filter(F.transform(F.coalesce(d["credits"]["cast"], F.array()), lambda e: e["name"]), lambda n: F.length(n) > 0))
-    pairs = F.flatten(F.transform(directors, lambda a: F.transform(actors, lambda b: F.struct(a.alias("director"), b.alias("actor")))))
+    directors = "array_distinct(coalesce(" + N.crew_sql("doc.credits.crew", ["Director"]) + ", array()))"
+    actors = "array_distinct(coalesce(" + N.names_sql("doc.credits.cast") + ", array()))"
+    pairs = F.expr(f"flatten(transform({directors}, a -> transform({actors}, b -> named_struct('director', a, 'actor', b))))")
     rows = latest.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("director") != F.col("actor"))
     counted = rows.groupBy("director", "actor").agg(F.count(F.lit(1)).alias("titles"))
     return counted.where(F.col("titles") >= min_titles)
@@ -174,10 +162,9 @@ def related_titles(latest: DataFrame, titles: DataFrame, n: int = 10) -> DataFra
 
     The catalog's own title wins when non-blank; else the item's own title; blank gives NULL.
     """
-    mt = F.col("media_type")
-    kinds = F.array(
-        F.struct(F.lit("recommended").alias("kind"), N.related_items(F.col("doc.recommendations.results"), mt, n).alias("items")),
-        F.struct(F.lit("similar").alias("kind"), N.related_items(F.col("doc.similar.results"), mt, n).alias("items")),
+    kinds = F.expr(
+        f"array(named_struct('kind', 'recommended', 'items', {N.related_sql('doc.recommendations.results', 'media_type', n)}), "
+        f"named_struct('kind', 'similar', 'items', {N.related_sql('doc.similar.results', 'media_type', n)}))"
     )
     per_kind = latest.select("media_type", "id", F.explode(kinds).alias("k"))
     items = per_kind.select("media_type", "id", F.col("k.kind").alias("kind"), F.posexplode("k.items").alias("p", "item"))

@@ -26,7 +26,7 @@ def typed_discover(records: DataFrame, target_language: str = "pt") -> DataFrame
         "backdrop_path",
         "page_uid",
         "pos",
-        detected_as(F.col("overview"), target_language).alias("overview_is_pt"),
+        detected_as("overview", target_language).alias("overview_is_pt"),
     )
 
 
@@ -88,7 +88,7 @@ def provider_dimension(providers: DataFrame, region: str = "BR") -> DataFrame:
         "provider_id",
         "provider_name",
         F.try_element_at(F.col("display_priorities"), F.lit(region)).cast("int").alias("display_priority"),
-        canonical_name(F.col("provider_name")).alias("canonical_name"),
+        canonical_name("provider_name").alias("canonical_name"),
         "logo_path",
     )
     return dedupe_providers(rows)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.dedupe import keep_best, latest_fetch
 from cinelake.schemas import OFFER_TYPES
-from cinelake.sources.landed import offer_fetches
+from cinelake.sources.landed import offer_index, with_offer_document
 
 # Base URL for provider logos and title images; sizes are appended per image kind.
 IMAGE_BASE = "https://image.example.invalid/t/p/"
@@ -18,8 +18,9 @@ OFFER_GROUPS: dict[str, tuple[str, ...]] = {"streaming": ("flatrate",), "rent_bu
 
 
 def good_offer_fetches(offer_docs: DataFrame, before=None, until_date=None) -> DataFrame:
-    """Good offer fetches, optionally only those strictly before ``before`` or dated up to ``until_date``."""
-    f = offer_fetches(offer_docs).where("good")
+    """Good offer fetches (body not yet parsed), optionally only those strictly before ``before`` or
+    dated up to ``until_date``."""
+    f = offer_index(offer_docs).where("good")
     if before is not None:
         f = f.where(F.col("fetched_at") < F.lit(before).cast("timestamp_ntz"))
     if until_date is not None:
@@ -66,7 +67,7 @@ def document_offers(fetches: DataFrame, region: str = "BR") -> DataFrame:
 def explode_offers(offer_docs: DataFrame, region: str = "BR", before=None, until_date=None) -> DataFrame:
     """Offer rows of each title's latest good fetch: one per (title, offer type, provider)."""
     latest = latest_fetch(good_offer_fetches(offer_docs, before=before, until_date=until_date))
-    return document_offers(latest, region).select(
+    return document_offers(with_offer_document(latest), region).select(
         "media_type", "id", "provider_type", "provider_id", "provider_name", "updated_date", "fetch_id"
     )
 

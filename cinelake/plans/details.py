@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import nested as N
-from cinelake.functions.names import strip_whitespace
 from cinelake.operators import details as D
 from cinelake.operators.lookups import label_codes, lookup_label
 from cinelake.plans.lake import AS_OF, AS_OF_TIME, REFRESH_YEAR, Lake
-from cinelake.sources.landed import detail_fetches
 
 
 def latest_details(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,12 +24,12 @@ def parse_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def details_as_of(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TIME) -> DataFrame:
     """The detail table as it stood at ``as_of``: each title's latest good fetch before it."""
-    return D.details_as_of(detail_fetches(Lake(spark, tables_dir).title_docs), as_of)
+    return D.details_as_of(Lake(spark, tables_dir).detail_log, as_of)
 
 
 def processed_this_month(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Titles whose details were processed this calendar month (up to ``as_of``), in any partition."""
-    return D.processed_since_month_start(Lake(spark, tables_dir).details, as_of)
+    return D.processed_since_month_start(Lake(spark, tables_dir).detail_log.where("good"), as_of)
 
 
 def refresh_delta(
@@ -42,7 +40,7 @@ def refresh_delta(
     ids = lake.discover_records.where(F.col("year") == year).select("media_type", "id").distinct()
     if force:
         return ids
-    done = D.processed_since_month_start(lake.details, as_of).select("media_type", "id")
+    done = D.processed_since_month_start(lake.detail_log.where("good"), as_of).select("media_type", "id")
     return ids.join(done, ["media_type", "id"], "left_anti")
 
 
@@ -54,7 +52,7 @@ def catalog_freshness(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     """
     lake = Lake(spark, tables_dir)
     titles = lake.discover_records.select("media_type", "year", "id").distinct()
-    fresh = D.processed_since_month_start(lake.details, as_of).select("media_type", "id", F.lit(True).alias("fresh"))
+    fresh = D.processed_since_month_start(lake.detail_log.where("good"), as_of).select("media_type", "id", F.lit(True).alias("fresh"))
     offers = lake.offers(until_date=as_of)
     current = offers.where(F.col("updated_date") >= D.month_start(as_of)).select("media_type", "id").distinct()
     current = current.withColumn("offers_ok", F.lit(True))
@@ -79,21 +77,21 @@ def stale_offer_keys(spark: SparkSession, tables_dir: str, year: str = REFRESH_Y
 def native_overviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each title's own Portuguese (Brazil) overview and tagline, stripped, blank as NULL."""
     latest = Lake(spark, tables_dir).latest_details
-    entry = N.native_translation(F.col("doc.translations.translations"))
+    entry = N.native_sql("doc.translations.translations")
     return latest.select(
         "media_type",
         "id",
-        N.stripped_or_null(entry["data"]["overview"]).alias("overview_pt"),
-        N.stripped_or_null(entry["data"]["tagline"]).alias("tagline_pt"),
+        N.stripped_or_null(f"{entry}.data.overview").alias("overview_pt"),
+        N.stripped_or_null(f"{entry}.data.tagline").alias("tagline_pt"),
     )
 
 
 def translation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per media type and release year: share of titles whose overview already has Portuguese text."""
     latest = Lake(spark, tables_dir).latest_details
-    entry = N.native_translation(F.col("doc.translations.translations"))
-    native = F.coalesce(F.length(strip_whitespace(entry["data"]["overview"])) > 0, F.lit(False))
-    blank = F.coalesce(F.length(strip_whitespace(F.col("doc.overview"))) == 0, F.lit(True))
+    entry = N.native_sql("doc.translations.translations")
+    native = F.expr(f"coalesce(length({N.strip_sql(entry + '.data.overview')}) > 0, false)")
+    blank = F.expr(f"coalesce(length({N.strip_sql('doc.overview')}) = 0, true)")
     agg = latest.groupBy("media_type", "year").agg(
         F.count(F.lit(1)).alias("titles"), F.count_if(native).alias("with_native"), F.count_if(blank).alias("blank_overview")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import dedupe, ingest, offers
-from cinelake.sources.landed import discover_records, good_details, read_table
+from cinelake.sources.landed import detail_index, discover_records, read_table, with_detail_document
 
 # Reporting parameters of the scheduled runs, used when a job is called without them: the reporting
 # day, the instant for point-in-time views, the cut between stored and incoming fetches, and the
@@ -32,9 +32,13 @@ class Lake:
         self.tables_dir = tables_dir
         self.region = region
         self.target_language = target_language
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        """A landed table, read once per ``Lake``."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.tables_dir, name)
+        return self._tables[name]
 
     # -- raw ---------------------------------------------------------------------------------------
     @property
@@ -65,16 +69,25 @@ class Lake:
         """One discover row per ``(media_type, id)``."""
         return dedupe.dedupe_titles(self.discover)
 
+    @cached_property
+    def detail_log(self) -> DataFrame:
+        """The detail fetch log with validity, release date text and processed date (body raw)."""
+        return detail_index(self.title_docs)
+
     @cached_property
     def details(self) -> DataFrame:
         """Good detail fetches (any release date), parsed."""
-        return good_details(self.title_docs)
+        return with_detail_document(self.detail_log.where("good"))
 
     @cached_property
     def latest_details(self) -> DataFrame:
-        """Latest good detail document per title among those with a known release date."""
-        dated = self.details.where(F.length("date_text") > 0).withColumn("year", F.substring("date_text", 1, 4))
-        return dedupe.latest_details(dated)
+        """Latest good detail document per title among those with a known release date.
+
+        The latest fetch is chosen on the raw log; only the winners are parsed in full.
+        """
+        dated = self.detail_log.where(F.col("good") & (F.length("date_text") > 0))
+        latest = dedupe.latest_details(dated.withColumn("year", F.substring("date_text", 1, 4)))
+        return with_detail_document(latest)
 
     def offers(self, before=None, until_date=None) -> DataFrame:
         """Exploded offers of each title's latest good offer fetch (optionally only fetches before a time)."""

@@ -127,33 +127,53 @@ def discover_records(pages: DataFrame) -> DataFrame:
 # Documents
 
 
-def detail_fetches(docs: DataFrame) -> DataFrame:
-    """The detail fetch log with the parsed document ``doc`` and a never-NULL ``good`` flag.
+_DETAIL_INDEX = f"struct<release_date: string, first_air_date: string, {CORRUPT}: string>"
+_OFFER_INDEX = f"struct<id: bigint, {CORRUPT}: string>"
+
+
+def _index(log: DataFrame, index_schema: str) -> DataFrame:
+    probe = F.from_json(F.col("body"), index_schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    good = (F.col("status") == 200) & probe.isNotNull() & probe[CORRUPT].isNull()
+    return log.withColumn("_probe", probe).withColumn("good", F.coalesce(good, F.lit(False)))
+
+
+def detail_index(docs: DataFrame) -> DataFrame:
+    """The detail fetch log with a never-NULL ``good`` flag, ``processed_date`` and the release
+    ``date_text`` of either media type, from a light parse that only validates the body.
 
-    A fetch is good when its status is 200 and its body is a complete JSON object.
+    A fetch is good when its status is 200 and its body is a complete JSON object. The body stays raw
+    text so that later steps can choose the fetches they need before parsing them in full.
     """
-    doc = parse_object(F.col("body"), schemas.DETAIL_DOCUMENT)
-    return docs.withColumn("doc", doc).withColumn(
-        "good", F.coalesce((F.col("status") == 200) & F.col("doc").isNotNull(), F.lit(False))
-    )
+    idx = _index(docs, _DETAIL_INDEX)
+    date_text = F.when(F.col("media_type") == "tv", F.col("_probe.first_air_date")).otherwise(F.col("_probe.release_date"))
+    return idx.withColumn("date_text", date_text).withColumn("processed_date", F.to_date("fetched_at")).drop("_probe")
+
+
+def with_detail_document(fetches: DataFrame) -> DataFrame:
+    """Adds the fully parsed detail document ``doc``."""
+    return fetches.withColumn("doc", F.from_json(F.col("body"), schemas.DETAIL_DOCUMENT))
+
+
+def detail_fetches(docs: DataFrame) -> DataFrame:
+    """The detail fetch log with a never-NULL ``good`` flag (the body is not parsed in full)."""
+    return detail_index(docs)
 
 
 def good_details(docs: DataFrame) -> DataFrame:
-    """Good detail fetches with ``processed_date`` and the release ``date_text`` of either media type."""
-    return (
-        detail_fetches(docs)
-        .where("good")
-        .withColumn("processed_date", F.to_date("fetched_at"))
-        .withColumn(
-            "date_text",
-            F.when(F.col("media_type") == "tv", F.col("doc.first_air_date")).otherwise(F.col("doc.release_date")),
-        )
-    )
+    """Good detail fetches with ``processed_date``, ``date_text`` and the parsed document ``doc``."""
+    return with_detail_document(detail_index(docs).where("good"))
+
+
+def offer_index(offers: DataFrame) -> DataFrame:
+    """The offer fetch log with a never-NULL ``good`` flag; the body stays raw text."""
+    return _index(offers, _OFFER_INDEX).drop("_probe")
+
+
+def with_offer_document(fetches: DataFrame) -> DataFrame:
+    """Adds the fully parsed offer document ``doc``."""
+    return fetches.withColumn("doc", F.from_json(F.col("body"), schemas.OFFER_DOCUMENT))
 
 
 def offer_fetches(offers: DataFrame) -> DataFrame:
-    """The offer fetch log with the parsed document ``doc`` and a never-NULL ``good`` flag."""
-    doc = parse_object(F.col("body"), schemas.OFFER_DOCUMENT)
-    return offers.withColumn("doc", doc).withColumn(
-        "good", F.coalesce((F.col("status") == 200) & F.col("doc").isNotNull(), F.lit(False))
-    )
+    """The offer fetch log with a never-NULL ``good`` flag and the parsed document ``doc``."""
+    return with_offer_document(offer_index(offers))

@@ -52,13 +52,14 @@ def overwrite_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def publish(df: DataFrame, path: str, by: list[str]) -> int:
+def publish(df: DataFrame, path: str, by: list[str], probe: DataFrame | None = None) -> int:
     """Full partitioned overwrite that never replaces a table with nothing.
 
-    Empty input keeps the old data and returns 0. The row count is observed during the write itself,
-    so publishing costs one pass; a write that yields no rows from non-empty input raises.
+    Empty input keeps the old data and returns 0. ``probe`` may name a cheaper frame that is empty
+    exactly when ``df`` is (the driving side of a chain of left joins). The row count is observed
+    during the write itself; a write that yields no rows from non-empty input raises.
     """
-    if df.isEmpty():
+    if (df if probe is None else probe).isEmpty():
         return 0
     from pyspark.sql import Observation
 
