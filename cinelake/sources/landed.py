@@ -92,15 +92,20 @@ def page_records(pages: DataFrame, feed: str = "discover") -> DataFrame:
     )
 
 
-def discover_records(pages: DataFrame) -> DataFrame:
+def discover_records(pages: DataFrame, keep_null_ids: bool = False) -> DataFrame:
     """Every good discover record with a non-NULL id, typed and stamped with ``year`` = requested year.
 
+    ``keep_null_ids`` keeps records without an id (for completeness checks).
+
     Movie and TV columns are aligned: ``title``/``original_title``/``release_date`` hold the TV
     ``name``/``original_name``/``first_air_date`` for shows. No dedup happens here.
     """
     rec = F.col("rec")
     is_tv = F.col("media_type") == "tv"
-    return page_records(pages, "discover").where(rec["id"].isNotNull()).select(
+    recs = page_records(pages, "discover")
+    if not keep_null_ids:
+        recs = recs.where(rec["id"].isNotNull())
+    return recs.select(
         "media_type",
         F.col("req_year").cast("string").alias("year"),
         rec["id"].alias("id"),
