@@ -20,6 +20,28 @@ NO_YEAR = "sem_ano"
 OFFER_T0 = "2026-04-01 00:00:00"
 OFFER_T1 = "2026-10-01 00:00:00"
 
+# DuckDB SQL over the landed tables that states what the weekly change list returns for the default
+# reporting day 2026-07-15 (window 2026-07-08 .. 2026-07-14).
+WEEKLY_CHANGE_LIST_SQL = """
+SELECT media_type, '2026-07-08' AS start_date, '2026-07-14' AS end_date, list_sort(list(DISTINCT id)) AS ids
+FROM change_log
+WHERE CAST(changed_at AS DATE) BETWEEN DATE '2026-07-08' AND DATE '2026-07-14' AND id IS NOT NULL
+GROUP BY media_type
+"""
+
+DUPLICATE_TITLE_REPORT_SQL = """
+WITH pages AS (
+    SELECT media_type, req_year, body FROM title_pages
+    WHERE feed = 'discover' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+      AND json_type(body, '$.results') = 'ARRAY'
+), recs AS (
+    SELECT p.media_type, p.req_year AS year, CAST(r.value->>'id' AS BIGINT) AS id
+    FROM pages p, json_each(p.body, '$.results') r WHERE r.value->>'id' IS NOT NULL
+)
+SELECT media_type, id, list_sort(list(DISTINCT year)) AS years, count(*) AS records
+FROM recs GROUP BY media_type, id HAVING count(DISTINCT year) >= 2
+"""
+
 
 # ---------------------------------------------------------------------------------------------------
 # Quality

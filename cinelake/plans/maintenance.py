@@ -48,6 +48,19 @@ OFFER_ROW_SCHEMA = T.StructType(
     ]
 )
 
+# DuckDB SQL over the landed tables that states the pending units for the default job and range.
+RESUME_BACKFILL_SQL = """
+WITH units AS (
+    SELECT y, k, m || ':' || CAST(y AS VARCHAR) AS unit
+    FROM range(2000, 2027) r(y), (VALUES (0, 'movie'), (1, 'tv')) t(k, m)
+), done AS (
+    SELECT DISTINCT unnest(completed) AS unit FROM backfill_marks
+    WHERE job = 'details' AND start_year = 2000 AND end_year = 2026
+)
+SELECT unit, CAST(row_number() OVER (ORDER BY y DESC, k) AS INTEGER) AS position
+FROM units WHERE unit NOT IN (SELECT unit FROM done)
+"""
+
 
 def repair_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every good discover record by ``(media_type, year)`` and repair duplicate ids in place.
