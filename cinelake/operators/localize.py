@@ -95,9 +95,9 @@ def resolve_translation(
     for lang_col, text_col in ((source_lang, source), (target_lang, target)):
         detected = detect(text_col)
         out = out.withColumn(lang_col, F.coalesce(F.col(lang_col), detected) if lang_col in cols else detected)
-    copy = _empty(F.col(target)) & F.coalesce(F.col(source_lang) == language, F.lit(False))
-    out = out.withColumn(target, F.when(copy, F.col(source)).otherwise(F.col(target)))
-    out = out.withColumn(target_lang, F.when(copy, F.lit(language)).otherwise(F.col(target_lang)))
+    out = out.withColumn("_copy", _empty(F.col(target)) & F.coalesce(F.col(source_lang) == language, F.lit(False)))
+    out = out.withColumn(target, F.when(F.col("_copy"), F.col(source)).otherwise(F.col(target)))
+    out = out.withColumn(target_lang, F.when(F.col("_copy"), F.lit(language)).otherwise(F.col(target_lang))).drop("_copy")
     has_source = ~_empty(F.col(source))
     not_done = ~F.coalesce(F.col(target_lang) == language, F.lit(False))
     out = out.withColumn("eligible", F.coalesce(has_source & not_done & (F.col(attempts) < max_attempts), F.lit(False)))
@@ -127,10 +127,8 @@ def reuse_translation(current: DataFrame, previous: DataFrame, key: Sequence[str
         & (F.col("_prev_source") == F.col(source))
         & ~_empty(F.col("_prev_target"))
     )
-    ok = F.coalesce(ok, F.lit(False))
-    return j.withColumn(target, F.when(ok, F.col("_prev_target")).otherwise(F.col(target))).withColumn("reused", ok).drop(
-        "_prev_source", "_prev_target"
-    )
+    j = j.withColumn("reused", F.coalesce(ok, F.lit(False)))
+    return j.withColumn(target, F.when(F.col("reused"), F.col("_prev_target")).otherwise(F.col(target))).drop("_prev_source", "_prev_target")
 
 
 def within_budget(df: DataFrame, scope: str, key: str, cost: str, budget: int = 6000) -> DataFrame:
