@@ -37,7 +37,10 @@ def near_duplicates(
     words = F.expr(f"size(filter(split(lower({text}), '\\\\s+'), w -> w != ''))")
     sets = docs.where(words >= min_words).select(*key, F.expr(shingles_sql(text)).alias("sh")).where(F.size("sh") > 0)
     sig = F.expr(f"transform(sequence(0, {num_hashes - 1}), h -> array_min(transform(sh, s -> xxhash64(h, s))))")
-    signed = sets.select(*key, "sh", sig.alias("sig"))
+    # The shingle sets feed the band join and both sides of the verification; a reliable checkpoint
+    # in the shared folder computes them once instead of re-reading and re-parsing the input.
+    signed = sets.select(*key, "sh", sig.alias("sig")).checkpoint(eager=True)
+    sets = signed.select(*key, "sh")
     band_keys = F.expr(
         f"transform(sequence(0, {bands - 1}), b -> named_struct('band', b, 'bucket', xxhash64(slice(sig, b * {rows_per_band} + 1, {rows_per_band}))))"
     )
