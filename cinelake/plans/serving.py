@@ -6,9 +6,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.operators import pools
 from cinelake.operators.details import parse_details
+from cinelake.operators.display import format_records, sample_pool
+from cinelake.operators.requests import positive_terms
 from cinelake.operators.unify import build_unified as unify
-from cinelake.plans.lake import Lake
+from cinelake.plans.lake import AS_OF, Lake
 from cinelake.session import lake_dir
 from cinelake.sources import sinks
 
@@ -49,3 +52,30 @@ def build_unified(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = spark.read.schema(table.schema).parquet(out)
     stored.createOrReplaceTempView("discover_unified")
     return stored.select(*table.columns)
+
+
+def display_rows(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Every serving row formatted for display as of ``as_of``."""
+    return format_records(serving_table(Lake(spark, tables_dir)), as_of)
+
+
+def search_titles(spark: SparkSession, tables_dir: str, seed: str = "catalog", as_of: str = AS_OF) -> DataFrame:
+    """Answer every logged search over the serving table: filter by its predicate (all atoms,
+    including genres, providers and theaters), take the popular pool, keep a seeded sample of the
+    requested size in popularity order, and format display rows with searched terms first."""
+    lake = Lake(spark, tables_dir)
+    serving = serving_table(lake).checkpoint(eager=True)
+    log = lake.table("search_log").where(F.col("action") == "search")
+    limit = F.least(F.greatest(F.coalesce(F.col("limit_n"), F.lit(15)), F.lit(1)), F.lit(15))
+    reqs = log.select("request_id", pools.pool_size(F.col("limit_n")).alias("pool"), limit.alias("limit"), "where_clause")
+    pool = pools.candidate_pools(reqs.select("request_id", "pool", "where_clause"), serving, pools.SERVING_FAMILIES)
+    chosen = sample_pool(pool.join(reqs.select("request_id", "limit"), "request_id"), "limit", seed)
+    terms = positive_terms(log.select("request_id", "user_id", "where_clause")).groupBy("request_id").agg(
+        F.collect_set(F.when(F.col("field") == "genre_names", F.col("term"))).alias("genre_terms"),
+        F.collect_set(F.when(F.col("field") == "streaming_providers", F.col("term"))).alias("provider_terms"),
+    )
+    rows = chosen.select("request_id", "position", "media_type", "id").join(serving, ["media_type", "id"]).join(terms, "request_id", "left")
+    rows = rows.withColumn("genre_terms", F.coalesce("genre_terms", F.array().cast("array<string>"))).withColumn(
+        "provider_terms", F.coalesce("provider_terms", F.array().cast("array<string>"))
+    )
+    return format_records(rows, as_of, "genre_terms", "provider_terms", keep=("request_id", "position"))

@@ -204,3 +204,39 @@ def test_near_duplicates_against_brute_force(spark):
                     want.add((a, b))
     assert got <= want
     assert len(got) >= 0.9 * len(want)
+
+
+def test_display_labels(spark):
+    from cinelake.functions import display as D
+
+    rows = [
+        ("movie", 146, None, None, None, "1980-05-23"),
+        ("movie", 45, None, None, None, "1980"),
+        ("tv", None, 2, 20, None, "2027-06-15"),
+        ("tv", None, 3, 36, 45, "2026-09"),
+        ("movie", 0, None, None, None, "2026-01-01"),
+    ]
+    df = spark.createDataFrame(rows, "media_type string, runtime_minutes int, number_of_seasons int, number_of_episodes int, episode_runtime_minutes int, air_date string")
+    got = df.select(
+        D.duration_label().alias("d"),
+        F.expr(D.month_label_sql("air_date")).alias("m"),
+        F.expr(D.adaptive_date_sql("air_date", "2026-01-01")).alias("a"),
+        F.expr(D.is_upcoming_sql("air_date", "2026-01-01")).alias("u"),
+    ).collect()
+    assert [r.d for r in got] == ["2h 26min (146min)", "45min", "2 temp · 20 ep", "3 temp · 36 ep · ~45 min/ep", None]
+    assert [r.m for r in got] == ["Mai de 1980", None, "Jun de 2027", "Set de 2026", "Jan de 2026"]
+    assert [r.a for r in got] == ["Mai de 1980", None, "Jun de 2027", None, "01/01"]
+    assert [r.u for r in got] == [False, False, True, False, False]
+
+
+def test_merged_providers_and_priority(spark):
+    from cinelake.functions import display as D
+
+    df = spark.createDataFrame(
+        [("Northreel, Lumora", "a.png, b.png", "lumora, Cinebra", "c.png")],
+        "streaming_providers string, streaming_provider_logos string, rent_buy_providers string, rent_buy_provider_logos string",
+    )
+    row = df.select(F.expr(D.merged_providers_sql()).alias("p")).first()
+    assert [(p.name, p.logo) for p in row.p] == [("Northreel", "a.png"), ("Lumora", "b.png"), ("Cinebra", "")]
+    items = spark.createDataFrame([(["Drama", "Comédia", "Ação", "comédia romântica"], ["comédia"])], "items array<string>, terms array<string>")
+    assert items.select(F.expr(D.prioritize_sql("items", "terms", 3))).first()[0] == ["Comédia", "comédia romântica", "Drama"]
