@@ -49,7 +49,7 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, key: Sequence[st
     touched = incoming.select(*by).distinct()
     in_touched = existing.join(touched, by, "left_semi")
     keep = in_touched.join(incoming.select(*key).distinct(), key, "left_anti")
-    replaced = in_touched.join(incoming.select(*key).distinct(), key, "left_semi")
+    replaced = _materialise(in_touched.join(incoming.select(*key).distinct(), key, "left_semi"))
     new_content = _materialise(keep.unionByName(incoming.select(*existing.columns)))
     sinks.overwrite_partitions(new_content, path, by)
     return replaced

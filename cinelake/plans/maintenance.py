@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from cinelake.operators import incremental as M
 from cinelake.operators.dedupe import keep_best, latest_fetch
 from cinelake.operators.offers import document_offers, good_offer_fetches
-from cinelake.plans.lake import CUTOFF, Lake
+from cinelake.operators.details import month_start, parse_details, processed_since_month_start
+from cinelake.plans.lake import AS_OF, CUTOFF, REFRESH_YEAR, Lake
 from cinelake.session import lake_dir
 from cinelake.sources import sinks
 from cinelake.sources.landed import with_offer_document
@@ -157,3 +158,90 @@ def resume_backfill(spark: SparkSession, tables_dir: str, job: str = "details",
     """Units of ``job`` still to run between ``start_year`` and ``end_year``."""
     marks = Lake(spark, tables_dir).table("backfill_marks")
     return pending_units(marks, job, start_year, end_year)
+
+
+ENRICHED_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("processed_date", T.DateType()),
+        T.StructField("overview_en", T.StringType()),
+        T.StructField("overview_pt", T.StringType()),
+        T.StructField("tagline_pt", T.StringType()),
+        T.StructField("keywords", T.StringType()),
+        T.StructField("keywords_pt", T.StringType()),
+        T.StructField("overview_translation_attempts", T.IntegerType()),
+        T.StructField("media_type", T.StringType()),
+        T.StructField("year", T.StringType()),
+    ]
+)
+
+
+def _enriched_rows(lake: Lake, fetches: DataFrame) -> DataFrame:
+    """Parsed and localized detail rows of the given (already chosen) fetches."""
+    from cinelake.operators import localize as L
+    from cinelake.sources.landed import with_detail_document
+
+    rows = parse_details(with_detail_document(fetches))
+    detect, translate = L.prefix_detector(), L.prefix_translator()
+    out = L.resolve_translation(rows, "overview_en", "overview_pt", detect, translate, attempts="overview_translation_attempts")
+    out = L.resolve_translation(
+        out.withColumn("keywords_pt", F.lit(None).cast("string")), "keywords", "keywords_pt", detect, translate,
+        attempts="keywords_translation_attempts", source_lang="kw_lang", target_lang="kw_lang_pt",
+    )
+    return out.select(*[f.name for f in ENRICHED_SCHEMA.fields])
+
+
+def enrich_year(spark: SparkSession, tables_dir: str, year: str = REFRESH_YEAR, as_of: str = AS_OF, force: bool = False, region: str = "BR") -> DataFrame:
+    """Monthly enrichment of requested ``year`` as of ``as_of``.
+
+    1. The detail and offer tables hold the catalog state before the month (seeded from the logs
+       when absent).
+    2. Titles of the year not yet processed this month (all of them with ``force``) take their latest
+       good detail fetch up to ``as_of``; fetches are read from the landed log, not refetched.
+    3. Those rows are parsed, localized and upserted into their release-year partitions.
+    4. Titles of the year whose offers are stale get their latest offer set, replacing the old one.
+
+    Returns the refreshed titles with their stored detail row and offer count.
+    """
+    lake = Lake(spark, tables_dir)
+    start = month_start(as_of)
+    good = lake.detail_log.where(F.col("good") & (F.length("date_text") > 0))
+    details_path = lake_dir(spark, tables_dir, "details_enriched")
+    offers_path = lake_dir(spark, tables_dir, "offers_enriched")
+    if not sinks.path_exists(spark, details_path):
+        before = latest_fetch(good.where(F.to_date("fetched_at") < start))
+        _enriched_rows(lake, before).write.mode("overwrite").partitionBy("media_type", "year").parquet(details_path)
+    offer_good = good_offer_fetches(lake.offer_docs)
+    if not sinks.path_exists(spark, offers_path):
+        _offer_rows(latest_fetch(offer_good.where(F.to_date("fetched_at") < start)), region).write.mode("overwrite").partitionBy(
+            "media_type", "month"
+        ).parquet(offers_path)
+
+    ids = lake.discover_records.where(F.col("year") == year).select("media_type", "id").distinct()
+    if not force:
+        done = processed_since_month_start(spark.read.schema(ENRICHED_SCHEMA).parquet(details_path).withColumnRenamed("processed_date", "_d").withColumn("fetched_at", F.col("_d").cast("timestamp_ntz")), as_of)
+        ids = ids.join(done.select("media_type", "id"), ["media_type", "id"], "left_anti")
+    upto = good.where(F.to_date("fetched_at") <= F.lit(as_of).cast("date")).join(ids, ["media_type", "id"], "left_semi")
+    # Both the refreshed rows and the stale-offer selection read the tables they then rewrite, so
+    # they are materialised first.
+    fresh = _enriched_rows(lake, latest_fetch(upto)).checkpoint(eager=True)
+    M.upsert(spark, details_path, fresh, ["media_type", "id"], ["media_type", "year"], ENRICHED_SCHEMA)
+
+    stored_offers = spark.read.schema(OFFER_ROW_SCHEMA).parquet(offers_path)
+    current = stored_offers.groupBy("media_type", "id").agg(F.min("updated_date").alias("oldest")).where(F.col("oldest") >= start)
+    stale = lake.discover_records.where(F.col("year") == year).select("media_type", "id").distinct().join(current, ["media_type", "id"], "left_anti")
+    latest_offers = latest_fetch(offer_good.where(F.to_date("fetched_at") <= F.lit(as_of).cast("date")).join(stale, ["media_type", "id"], "left_semi"))
+    latest_offers = latest_offers.checkpoint(eager=True)
+    M.replace_groups(
+        spark, offers_path, _offer_rows(latest_offers, region), latest_offers.select("media_type", "id").distinct(),
+        ["media_type", "id"], ["media_type", "month"], OFFER_ROW_SCHEMA,
+    )
+
+    details = spark.read.schema(ENRICHED_SCHEMA).parquet(details_path).join(fresh.select("media_type", "id"), ["media_type", "id"], "left_semi")
+    counts = spark.read.schema(OFFER_ROW_SCHEMA).parquet(offers_path).groupBy("media_type", "id").agg(F.count(F.lit(1)).alias("offers"))
+    out = details.join(counts, ["media_type", "id"], "left")
+    return out.select(
+        "media_type", "id", "year", "fetch_id", "processed_date", "overview_pt", "keywords_pt", "overview_translation_attempts",
+        F.coalesce("offers", F.lit(0)).cast("bigint").alias("offers"),
+    )
