@@ -32,7 +32,7 @@ GROUP BY media_type
 DUPLICATE_TITLE_REPORT_SQL = """
 WITH pages AS (
     SELECT media_type, req_year, body FROM title_pages
-    WHERE feed = 'discover' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    WHERE feed = 'discover' AND status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
       AND json_type(body, '$.results') = 'ARRAY'
 ), recs AS (
     SELECT p.media_type, p.req_year AS year, CAST(r.value->>'id' AS BIGINT) AS id

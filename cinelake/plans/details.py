@@ -10,6 +10,101 @@ from cinelake.operators import details as D
 from cinelake.operators.lookups import label_codes, lookup_label
 from cinelake.plans.lake import AS_OF, AS_OF_TIME, REFRESH_YEAR, Lake
 
+# DuckDB SQL over the landed tables (views under their names) stating what the detail jobs return
+# for their default parameters: reporting day 2026-07-15, point in time 2026-07-01, year 2024.
+GOOD_DETAILS_SQL = """
+good_details AS (
+    SELECT fetch_id, media_type, id, fetched_at, CAST(fetched_at AS DATE) AS processed_date, body,
+           CASE WHEN media_type = 'tv' THEN body->>'$.first_air_date' ELSE body->>'$.release_date' END AS date_text
+    FROM title_docs WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+), latest AS (
+    SELECT *, substring(date_text, 1, 4) AS year FROM good_details WHERE length(date_text) > 0
+    QUALIFY row_number() OVER (PARTITION BY media_type, id ORDER BY processed_date DESC, fetched_at DESC, fetch_id DESC) = 1
+)"""
+
+LATEST_DETAILS_SQL = "WITH " + GOOD_DETAILS_SQL + """
+SELECT media_type, id, year, processed_date, fetch_id, body->>'$.status' AS status FROM latest
+"""
+
+DETAILS_AS_OF_SQL = """
+WITH b AS (
+    SELECT *, coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END, false) AS good
+    FROM title_docs WHERE fetched_at < TIMESTAMP '2026-07-01 00:00:00'
+), n AS (SELECT media_type, id, count(*) AS fetches FROM b GROUP BY media_type, id),
+best AS (
+    SELECT media_type, id, fetch_id, fetched_at FROM b WHERE good
+    QUALIFY row_number() OVER (PARTITION BY media_type, id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT best.media_type, best.id, best.fetch_id, best.fetched_at, n.fetches FROM best JOIN n USING (media_type, id)
+"""
+
+PROCESSED_THIS_MONTH_SQL = "WITH " + GOOD_DETAILS_SQL + """
+SELECT media_type, id, max(processed_date) AS last_processed FROM good_details
+WHERE processed_date BETWEEN DATE '2026-07-01' AND DATE '2026-07-15' GROUP BY media_type, id
+"""
+
+_STRIP = "regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+
+NATIVE_OVERVIEWS_SQL = "WITH " + GOOD_DETAILS_SQL + """, entry AS (
+    SELECT l.media_type, l.id, t.value AS e FROM latest l, json_each(l.body, '$.translations.translations') t
+    WHERE t.value->>'iso_639_1' = 'pt' AND t.value->>'iso_3166_1' = 'BR'
+    QUALIFY row_number() OVER (PARTITION BY l.media_type, l.id ORDER BY CAST(t.key AS INTEGER)) = 1
+)
+SELECT l.media_type, l.id,
+       nullif(""" + _STRIP.format(x="e->>'$.data.overview'") + """, '') AS overview_pt,
+       nullif(""" + _STRIP.format(x="e->>'$.data.tagline'") + """, '') AS tagline_pt
+FROM latest l LEFT JOIN entry USING (media_type, id)
+"""
+
+UPCOMING_RELEASES_SQL = "WITH " + GOOD_DETAILS_SQL + """, d AS (
+    SELECT media_type, id,
+           CASE WHEN media_type = 'tv' THEN body->>'$.next_episode_to_air.air_date' ELSE body->>'$.release_date' END AS t
+    FROM latest
+), parsed AS (
+    SELECT media_type, id, CASE WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(t AS DATE) END AS upcoming_date FROM d
+)
+SELECT media_type, id, upcoming_date, CAST(upcoming_date - DATE '2026-07-15' AS INTEGER) AS days_ahead
+FROM parsed WHERE upcoming_date > DATE '2026-07-15'
+"""
+
+PERSON_FILMOGRAPHY_SQL = "WITH " + GOOD_DETAILS_SQL + """, credits AS (
+    SELECT l.media_type, l.id, c.value->>'name' AS person, 'Cast' AS role, CAST(c.value->>'order' AS INTEGER) AS billing
+    FROM latest l, json_each(l.body, '$.credits.cast') c
+    UNION ALL
+    SELECT l.media_type, l.id, c.value->>'name', c.value->>'job', CAST(NULL AS INTEGER)
+    FROM latest l, json_each(l.body, '$.credits.crew') c
+)
+SELECT person, media_type, id, role, min(billing) AS billing FROM credits
+WHERE length(person) > 0 AND length(role) > 0 GROUP BY person, media_type, id, role
+"""
+
+COLLABORATOR_PAIRS_SQL = "WITH " + GOOD_DETAILS_SQL + """, crew AS (
+    SELECT DISTINCT l.media_type, l.id, c.value->>'name' AS director
+    FROM latest l, json_each(l.body, '$.credits.crew') c WHERE c.value->>'job' = 'Director' AND length(c.value->>'name') > 0
+), cast_ AS (
+    SELECT DISTINCT l.media_type, l.id, c.value->>'name' AS actor
+    FROM latest l, json_each(l.body, '$.credits.cast') c WHERE length(c.value->>'name') > 0
+)
+SELECT director, actor, count(*) AS titles FROM crew JOIN cast_ USING (media_type, id)
+WHERE director <> actor GROUP BY director, actor HAVING count(*) >= 2
+"""
+
+TRANSLATION_COVERAGE_SQL = "WITH " + GOOD_DETAILS_SQL + """, entry AS (
+    SELECT l.media_type, l.id, t.value AS e FROM latest l, json_each(l.body, '$.translations.translations') t
+    WHERE t.value->>'iso_639_1' = 'pt' AND t.value->>'iso_3166_1' = 'BR'
+    QUALIFY row_number() OVER (PARTITION BY l.media_type, l.id ORDER BY CAST(t.key AS INTEGER)) = 1
+), flags AS (
+    SELECT l.media_type, l.year,
+           coalesce(length(""" + _STRIP.format(x="e->>'$.data.overview'") + """) > 0, false) AS native,
+           coalesce(length(""" + _STRIP.format(x="l.body->>'$.overview'") + """) = 0, true) AS blank
+    FROM latest l LEFT JOIN entry USING (media_type, id)
+)
+SELECT media_type, year, count(*) AS titles, count(*) FILTER (WHERE native) AS with_native,
+       count(*) FILTER (WHERE blank) AS blank_overview,
+       CAST(count(*) FILTER (WHERE native) AS DOUBLE) / count(*) AS share
+FROM flags GROUP BY media_type, year
+"""
+
 
 def latest_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One detail row per title across all release-year partitions: the most recently processed."""
