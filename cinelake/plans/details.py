@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.functions import nested as N
 from cinelake.operators import details as D
 from cinelake.operators.lookups import label_codes, lookup_label
+from cinelake.plans.catalog import TITLES_SQL, _OFFERS_SQL
 from cinelake.plans.lake import AS_OF, AS_OF_TIME, REFRESH_YEAR, Lake
 
 # DuckDB SQL over the landed tables (views under their names) stating what the detail jobs return
@@ -89,6 +90,78 @@ SELECT director, actor, count(*) AS titles FROM crew JOIN cast_ USING (media_typ
 WHERE director <> actor GROUP BY director, actor HAVING count(*) >= 2
 """
 
+RELATED_TITLES_SQL = "WITH " + GOOD_DETAILS_SQL + ", " + TITLES_SQL + """, items AS (
+    SELECT l.media_type, l.id, 'recommended' AS kind, CAST(x.key AS INTEGER) AS k, CAST(x.value->>'id' AS BIGINT) AS rid,
+           CASE WHEN l.media_type = 'tv' THEN x.value->>'name' ELSE x.value->>'title' END AS t
+    FROM latest l, json_each(l.body, '$.recommendations.results') x WHERE CAST(x.key AS INTEGER) < 10
+    UNION ALL
+    SELECT l.media_type, l.id, 'similar', CAST(x.key AS INTEGER), CAST(x.value->>'id' AS BIGINT),
+           CASE WHEN l.media_type = 'tv' THEN x.value->>'name' ELSE x.value->>'title' END
+    FROM latest l, json_each(l.body, '$.similar.results') x WHERE CAST(x.key AS INTEGER) < 10
+), kept AS (
+    SELECT *, row_number() OVER (PARTITION BY media_type, id, kind ORDER BY k) AS position FROM items WHERE rid IS NOT NULL
+)
+SELECT k.media_type, k.id, k.kind, CAST(k.position AS INTEGER) AS position, k.rid AS related_id,
+       coalesce(CASE WHEN length(trim(tt.title)) > 0 THEN tt.title END, CASE WHEN length(trim(k.t)) > 0 THEN k.t END) AS related_title
+FROM kept k LEFT JOIN titles tt ON tt.media_type = k.media_type AND tt.id = k.rid
+"""
+
+CODE_LABELS_SQL = "WITH " + GOOD_DETAILS_SQL + ", " + TITLES_SQL + """, codes AS (
+    SELECT t.media_type, t.id, t.rec->>'original_language' AS lang,
+           CASE WHEN coalesce(json_array_length(l.body, '$.origin_country'), 0) > 0 THEN l.body->'$.origin_country'
+                WHEN t.media_type = 'tv' THEN t.rec->'$.origin_country' END AS countries
+    FROM titles t LEFT JOIN latest l USING (media_type, id)
+), each_code AS (
+    SELECT c.media_type, c.id, CAST(x.key AS INTEGER) AS pos, x.value->>'$' AS code FROM codes c, json_each(c.countries) x
+), labels AS (
+    SELECT e.media_type, e.id, string_agg(coalesce(k.english_name, e.code), ', ' ORDER BY e.pos) AS names
+    FROM each_code e LEFT JOIN country_list k ON k.iso_3166_1 = e.code GROUP BY e.media_type, e.id
+), firsts AS (
+    SELECT e.media_type, e.id, k.english_name FROM each_code e LEFT JOIN country_list k ON k.iso_3166_1 = e.code WHERE e.pos = 0
+)
+SELECT c.media_type, c.id, coalesce(lg.english_name, lg.name) AS language_name, f.english_name AS origin_country_name,
+       CASE WHEN coalesce(json_array_length(c.countries), 0) > 0 THEN lb.names END AS origin_country_names
+FROM codes c LEFT JOIN language_list lg ON lg.iso_639_1 = c.lang
+LEFT JOIN firsts f USING (media_type, id) LEFT JOIN labels lb USING (media_type, id)
+"""
+
+_DISCOVER_IDS_SQL = """
+discover_ids AS (
+    SELECT DISTINCT p.media_type, p.req_year AS year, CAST(r.value->>'id' AS BIGINT) AS id
+    FROM title_pages p, json_each(p.body, '$.results') r
+    WHERE p.feed = 'discover' AND p.status = 200 AND CASE WHEN json_valid(p.body) THEN json_type(p.body) = 'OBJECT' ELSE false END
+      AND json_type(p.body, '$.results') = 'ARRAY' AND r.value->>'id' IS NOT NULL
+)"""
+
+REFRESH_DELTA_SQL = "WITH " + GOOD_DETAILS_SQL + ", " + _DISCOVER_IDS_SQL + """, done AS (
+    SELECT DISTINCT media_type, id FROM good_details WHERE processed_date BETWEEN DATE '2026-07-01' AND DATE '2026-07-15'
+)
+SELECT DISTINCT media_type, id FROM discover_ids d WHERE year = '2024' AND NOT EXISTS (
+    SELECT 1 FROM done WHERE done.media_type = d.media_type AND done.id = d.id)
+"""
+
+_OFFERS_AS_OF_SQL = _OFFERS_SQL.replace(
+    "WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END",
+    "WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AND CAST(fetched_at AS DATE) <= DATE '2026-07-15'",
+)
+
+STALE_OFFER_KEYS_SQL = "WITH " + _DISCOVER_IDS_SQL + ", " + _OFFERS_AS_OF_SQL + """, current AS (
+    SELECT media_type, id FROM offers GROUP BY media_type, id HAVING min(updated_date) >= DATE '2026-07-01'
+)
+SELECT DISTINCT media_type, id FROM discover_ids d WHERE year = '2024'
+  AND NOT EXISTS (SELECT 1 FROM current c WHERE c.media_type = d.media_type AND c.id = d.id)
+"""
+
+CATALOG_FRESHNESS_SQL = "WITH " + GOOD_DETAILS_SQL + ", " + _DISCOVER_IDS_SQL + ", " + _OFFERS_AS_OF_SQL + """, fresh AS (
+    SELECT DISTINCT media_type, id FROM good_details WHERE processed_date BETWEEN DATE '2026-07-01' AND DATE '2026-07-15'
+), current AS (
+    SELECT media_type, id FROM offers GROUP BY media_type, id HAVING min(updated_date) >= DATE '2026-07-01'
+)
+SELECT d.media_type, d.year, count(*) AS titles, count(f.id) AS fresh_details, count(*) - count(c.id) AS stale_offers
+FROM discover_ids d LEFT JOIN fresh f USING (media_type, id) LEFT JOIN current c USING (media_type, id)
+GROUP BY d.media_type, d.year
+"""
+
 TRANSLATION_COVERAGE_SQL = "WITH " + GOOD_DETAILS_SQL + """, entry AS (
     SELECT l.media_type, l.id, t.value AS e FROM latest l, json_each(l.body, '$.translations.translations') t
     WHERE t.value->>'iso_639_1' = 'pt' AND t.value->>'iso_3166_1' = 'BR'
@@ -227,10 +300,9 @@ def code_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         "countries",
         F.when(F.size(F.coalesce("detail_countries", F.array())) > 0, F.col("detail_countries")).otherwise(F.col("origin_country")),
     )
-    langs = lake.languages
-    t = lookup_label(
-        t, F.col("original_language"), langs, "iso_639_1", F.coalesce("name_pt", "english_name", "name"), "language_name"
-    )
+    # Display names come from the language list as landed: English name, else the native name.
+    langs = lake.table("language_list")
+    t = lookup_label(t, F.col("original_language"), langs, "iso_639_1", F.coalesce("english_name", "name"), "language_name")
     countries = lake.countries
     t = t.withColumn("first_country", F.get(F.col("countries"), 0))
     t = lookup_label(t, F.col("first_country"), countries, "iso_3166_1", F.col("english_name"), "origin_country_name")
