@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators import quality as Q
 from cinelake.operators.offers import good_offer_fetches
+from cinelake.plans.catalog import PROVIDERS_SQL, TITLES_SQL, _OFFERS_SQL
 from cinelake.plans.lake import AS_OF, Lake
 from cinelake.schemas import OFFER_TYPES
 from cinelake.session import lake_dir
@@ -29,6 +30,109 @@ WHERE CAST(changed_at AS DATE) BETWEEN DATE '2026-07-08' AND DATE '2026-07-14' A
 GROUP BY media_type
 """
 
+_GOOD_OFFERS = "status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END"
+
+
+def _offers_before_sql(name: str, ts: str) -> str:
+    return f"""{name} AS (
+    WITH latest_o AS (
+        SELECT fetch_id, media_type, id, fetched_at, body FROM offer_docs
+        WHERE {_GOOD_OFFERS} AND fetched_at < TIMESTAMP '{ts}'
+        QUALIFY row_number() OVER (PARTITION BY media_type, id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    ), items AS (
+        SELECT l.media_type, l.id, 'flatrate' AS provider_type, CAST(e.key AS INTEGER) AS pos, e.value AS item
+        FROM latest_o l, json_each(l.body, '$.results.BR.flatrate') e
+        UNION ALL SELECT l.media_type, l.id, 'rent', CAST(e.key AS INTEGER), e.value FROM latest_o l, json_each(l.body, '$.results.BR.rent') e
+        UNION ALL SELECT l.media_type, l.id, 'buy', CAST(e.key AS INTEGER), e.value FROM latest_o l, json_each(l.body, '$.results.BR.buy') e
+    )
+    SELECT media_type, id, provider_type, CAST(item->>'provider_id' AS INTEGER) AS provider_id, item->>'provider_name' AS provider_name
+    FROM items WHERE length(item->>'provider_name') > 0
+    QUALIFY row_number() OVER (PARTITION BY media_type, id, provider_type, CAST(item->>'provider_id' AS INTEGER) ORDER BY pos) = 1
+)"""
+
+
+OFFER_CHANGES_SQL = "WITH " + _offers_before_sql("s0", "2026-04-01 00:00:00") + ", " + _offers_before_sql("s1", "2026-10-01 00:00:00") + """
+SELECT s1.media_type, s1.id, s1.provider_type, s1.provider_id, s1.provider_name, 'added' AS change FROM s1
+WHERE NOT EXISTS (SELECT 1 FROM s0 WHERE s0.media_type = s1.media_type AND s0.id = s1.id AND s0.provider_type = s1.provider_type AND s0.provider_id = s1.provider_id)
+UNION ALL
+SELECT s0.media_type, s0.id, s0.provider_type, s0.provider_id, s0.provider_name, 'removed' FROM s0
+WHERE NOT EXISTS (SELECT 1 FROM s1 WHERE s1.media_type = s0.media_type AND s1.id = s0.id AND s1.provider_type = s0.provider_type AND s1.provider_id = s0.provider_id)
+"""
+
+PROVIDER_NAME_DRIFT_SQL = """
+WITH good AS (SELECT fetch_id, fetched_at, body FROM offer_docs WHERE """ + _GOOD_OFFERS + """),
+regions AS (SELECT fetch_id, fetched_at, r.value AS region FROM good, json_each(good.body, '$.results') r),
+items AS (
+    SELECT fetch_id, fetched_at, e.value AS item FROM regions, json_each(regions.region, '$.flatrate') e
+    UNION ALL SELECT fetch_id, fetched_at, e.value FROM regions, json_each(regions.region, '$.rent') e
+    UNION ALL SELECT fetch_id, fetched_at, e.value FROM regions, json_each(regions.region, '$.buy') e
+), named AS (
+    SELECT fetch_id, fetched_at, CAST(item->>'provider_id' AS INTEGER) AS provider_id, item->>'provider_name' AS provider_name
+    FROM items WHERE item->>'provider_id' IS NOT NULL AND length(item->>'provider_name') > 0
+), latest AS (
+    SELECT provider_id, provider_name FROM named
+    QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY fetched_at DESC, fetch_id DESC, provider_name DESC) = 1
+)
+SELECT n.provider_id, list_sort(list(DISTINCT n.provider_name)) AS names, any_value(l.provider_name) AS latest_name
+FROM named n JOIN latest l USING (provider_id) GROUP BY n.provider_id HAVING count(DISTINCT n.provider_name) >= 2
+"""
+
+FETCH_FAILURE_REPORT_SQL = """
+WITH rows_ AS (
+    SELECT 'title_docs' AS source, media_type, CAST(fetched_at AS DATE) AS day, status, body FROM title_docs
+    UNION ALL SELECT 'offer_docs', media_type, CAST(fetched_at AS DATE), status, body FROM offer_docs
+    UNION ALL SELECT 'title_pages', media_type, CAST(landed_at AS DATE), status, body FROM title_pages
+), flagged AS (
+    SELECT source, media_type, day, coalesce(status <> 200, true) AS failed,
+           coalesce(status = 200, false) AND NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS malformed
+    FROM rows_
+)
+SELECT source, media_type, day, count(*) AS total,
+       count(*) - count(*) FILTER (WHERE failed) - count(*) FILTER (WHERE malformed) AS good,
+       count(*) FILTER (WHERE failed) AS failed, count(*) FILTER (WHERE malformed) AS malformed
+FROM flagged GROUP BY source, media_type, day
+"""
+
+NOW_SHOWING_OFFERS_SQL = "WITH " + _OFFERS_SQL + """, p AS (
+    SELECT page_uid, page, landed_at, body FROM title_pages
+    WHERE feed = 'now_playing' AND status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+      AND json_type(body, '$.results') = 'ARRAY' AND json_type(body, '$.dates') = 'OBJECT'
+), snap AS (SELECT * FROM p WHERE CAST(landed_at AS DATE) = (SELECT max(CAST(landed_at AS DATE)) FROM p)),
+r AS (
+    SELECT CAST(x.value->>'id' AS BIGINT) AS id, body->>'$.dates.minimum' AS s, body->>'$.dates.maximum' AS e
+    FROM snap, json_each(snap.body, '$.results') x WHERE x.value->>'id' IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY CAST(x.value->>'id' AS BIGINT) ORDER BY page, page_uid, CAST(x.key AS INTEGER)) = 1
+)
+SELECT r.id, r.s AS theater_start_date, r.e AS theater_end_date,
+       count(o.id) FILTER (WHERE o.provider_type = 'flatrate') AS streaming_offers,
+       count(o.id) FILTER (WHERE o.provider_type IN ('rent', 'buy')) AS rent_buy_offers
+FROM r LEFT JOIN offers o ON o.media_type = 'movie' AND o.id = r.id
+GROUP BY r.id, r.s, r.e
+"""
+
+PROVIDER_CATALOG_SHARE_SQL = "WITH " + PROVIDERS_SQL + ", " + _OFFERS_SQL + ", " + TITLES_SQL + """, j AS (
+    SELECT DISTINCT o.media_type, o.id, CASE WHEN o.provider_type = 'flatrate' THEN 'streaming' ELSE 'rent_buy' END AS grp, p.canonical_name
+    FROM offers o JOIN providers p ON p.media_type = o.media_type AND p.provider_name = o.provider_name
+), catalog AS (SELECT media_type, count(*) AS n FROM titles GROUP BY media_type)
+SELECT j.media_type, j.canonical_name,
+       count(DISTINCT j.id) FILTER (WHERE grp = 'streaming') AS streaming_titles,
+       count(DISTINCT j.id) FILTER (WHERE grp = 'rent_buy') AS rent_buy_titles,
+       CAST(count(DISTINCT j.id) AS DOUBLE) / any_value(c.n) AS share
+FROM j LEFT JOIN catalog c USING (media_type) GROUP BY j.media_type, j.canonical_name
+"""
+
+GENRE_YEAR_POPULARITY_SQL = "WITH " + TITLES_SQL + """, ex AS (
+    SELECT DISTINCT t.media_type, t.id, CAST(x.value AS INTEGER) AS genre_id,
+           CASE WHEN length(t.rec->>'$.release_date') > 0 OR length(t.rec->>'$.first_air_date') > 0
+                THEN substring(CASE WHEN t.media_type = 'tv' THEN t.rec->>'$.first_air_date' ELSE t.rec->>'$.release_date' END, 1, 4) END AS release_year,
+           t.vote_average, t.popularity
+    FROM titles t, json_each(t.rec, '$.genre_ids') x
+), names AS (SELECT media_type, id AS genre_id, min(name) AS genre_name FROM genre_list WHERE id IS NOT NULL GROUP BY media_type, id)
+SELECT ex.media_type, ex.genre_id, any_value(n.genre_name) AS genre_name, ex.release_year, count(*) AS titles,
+       avg(ex.vote_average) AS avg_vote, sum(ex.popularity) AS popularity_sum
+FROM ex LEFT JOIN names n USING (media_type, genre_id) GROUP BY ex.media_type, ex.genre_id, ex.release_year
+"""
+
 DUPLICATE_TITLE_REPORT_SQL = """
 WITH pages AS (
     SELECT media_type, req_year, body FROM title_pages
