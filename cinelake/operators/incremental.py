@@ -96,7 +96,9 @@ def repair_duplicates(
     stored = sinks.read_or_empty(spark, path, schema)
     flags = dirty_partitions(stored, by, key)
     best = keep_best(stored, [*by, *key], list(order))
-    flagged = _materialise(best.join(flags, by, "left"))
+    f = flags.select(*[F.col(c).alias(f"_p_{c}") for c in by], "dirty")
+    cond = [best[c].eqNullSafe(f[f"_p_{c}"]) for c in by]
+    flagged = _materialise(best.join(f, cond, "left").drop(*[f"_p_{c}" for c in by]))
     dirty_rows = flagged.where("dirty").drop("dirty")
     if not dirty_rows.isEmpty():
         sinks.overwrite_partitions(dirty_rows, path, by)

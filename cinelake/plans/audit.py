@@ -133,6 +133,75 @@ SELECT ex.media_type, ex.genre_id, any_value(n.genre_name) AS genre_name, ex.rel
 FROM ex LEFT JOIN names n USING (media_type, genre_id) GROUP BY ex.media_type, ex.genre_id, ex.release_year
 """
 
+_DISCOVER_RECS_SQL = """
+pages AS (
+    SELECT page_uid, media_type, req_year, landed_at, body FROM title_pages
+    WHERE feed = 'discover' AND status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+      AND json_type(body, '$.results') = 'ARRAY'
+), recs AS (
+    SELECT p.media_type, p.req_year AS year, p.page_uid, CAST(r.key AS INTEGER) AS pos, r.value AS rec
+    FROM pages p, json_each(p.body, '$.results') r
+)"""
+
+_QUALITY_ROWS_SQL = _DISCOVER_RECS_SQL + """, t AS (
+    SELECT 'discover_' || media_type AS source_table, year, CAST(rec->>'id' AS BIGINT) AS id,
+           CASE WHEN media_type = 'tv' THEN rec->>'name' ELSE rec->>'title' END AS title,
+           CAST(rec->>'vote_average' AS DOUBLE) AS va, CAST(rec->>'popularity' AS DOUBLE) AS pop
+    FROM recs
+), dup AS (
+    SELECT source_table, year, coalesce(sum(n) FILTER (WHERE n > 1), 0) AS bad
+    FROM (SELECT source_table, year, id, count(*) AS n FROM t GROUP BY source_table, year, id) GROUP BY source_table, year
+), agg AS (
+    SELECT source_table, year, count(*) FILTER (WHERE id IS NULL) AS c_id, count(*) FILTER (WHERE title IS NULL) AS c_title,
+           count(*) FILTER (WHERE va < 0) AS v_lo, count(*) FILTER (WHERE va > 10) AS v_hi, count(*) FILTER (WHERE pop < 0) AS p_lo
+    FROM t GROUP BY source_table, year
+), results AS (
+    SELECT source_table, year, 'IsComplete id' AS rule, 'Completude' AS category, c_id AS failing_rows FROM agg
+    UNION ALL SELECT source_table, year, CASE WHEN source_table = 'discover_tv' THEN 'IsComplete name' ELSE 'IsComplete title' END, 'Completude', c_title FROM agg
+    UNION ALL SELECT source_table, year, 'IsUnique id', 'Unicidade', bad FROM dup
+    UNION ALL SELECT source_table, year, 'vote_average >= 0', 'Validade', v_lo FROM agg
+    UNION ALL SELECT source_table, year, 'vote_average <= 10', 'Validade', v_hi FROM agg
+    UNION ALL SELECT source_table, year, 'popularity >= 0', 'Validade', p_lo FROM agg
+    UNION ALL SELECT source_table, year, 'RowCount > 0', 'Validade', 0 FROM agg
+), quality AS (
+    SELECT source_table, coalesce(year, 'sem_ano') AS year, rule, category,
+           CASE WHEN failing_rows = 0 THEN 'Passed' ELSE 'Failed' END AS outcome, CAST(failing_rows AS BIGINT) AS failing_rows
+    FROM results
+)"""
+
+EVALUATE_QUALITY_SQL = "WITH " + _QUALITY_ROWS_SQL + """
+SELECT source_table, year, rule, category, outcome, failing_rows FROM quality
+"""
+
+QUALITY_DIGEST_SQL = "WITH " + _QUALITY_ROWS_SQL + """
+SELECT source_table, year, count(*) AS failures, list('[' || category || '] ' || rule ORDER BY rule) AS lines
+FROM quality WHERE outcome = 'Failed' GROUP BY source_table, year
+"""
+
+_CHANGED_SQL = """changed AS (
+    SELECT DISTINCT media_type, id FROM change_log
+    WHERE CAST(changed_at AS DATE) BETWEEN DATE '2026-07-08' AND DATE '2026-07-14' AND id IS NOT NULL
+), catalog AS (
+    SELECT media_type, CAST(rec->>'id' AS BIGINT) AS id, list_sort(list(DISTINCT year)) AS years
+    FROM recs WHERE rec->>'id' IS NOT NULL GROUP BY media_type, CAST(rec->>'id' AS BIGINT)
+)"""
+
+AMBIGUOUS_CHANGE_YEARS_SQL = "WITH " + _DISCOVER_RECS_SQL + ", " + _CHANGED_SQL + """
+SELECT c.media_type, c.id, c.years FROM catalog c JOIN changed USING (media_type, id) WHERE len(c.years) >= 2
+"""
+
+APPLY_CHANGES_SQL = "WITH " + _DISCOVER_RECS_SQL + ", " + _CHANGED_SQL + """, release AS (
+    SELECT media_type, id, CASE WHEN media_type = 'tv' THEN body->>'$.first_air_date' ELSE body->>'$.release_date' END AS d
+    FROM title_docs
+    WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+      AND fetched_at < TIMESTAMP '2026-07-15 00:00:00'
+    QUALIFY row_number() OVER (PARTITION BY media_type, id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT c.media_type, c.id, c.years AS catalog_years, len(c.years) > 1 AS ambiguous,
+       CASE WHEN length(trim(r.d)) > 0 THEN substring(r.d, 1, 4) END AS release_year
+FROM catalog c JOIN changed USING (media_type, id) LEFT JOIN release r USING (media_type, id)
+"""
+
 DUPLICATE_TITLE_REPORT_SQL = """
 WITH pages AS (
     SELECT media_type, req_year, body FROM title_pages

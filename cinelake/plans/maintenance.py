@@ -49,6 +49,82 @@ OFFER_ROW_SCHEMA = T.StructType(
     ]
 )
 
+# DuckDB SQL over the landed tables stating what the maintenance jobs return for their defaults
+# (cutoff 2026-10-01 00:00:00, region BR).
+REPAIR_DUPLICATES_SQL = """
+WITH pages AS (
+    SELECT page_uid, media_type, req_year, body FROM title_pages
+    WHERE feed = 'discover' AND status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+      AND json_type(body, '$.results') = 'ARRAY'
+), recs AS (
+    SELECT p.media_type, p.req_year AS year, CAST(r.value->>'id' AS BIGINT) AS id, CAST(r.value->>'popularity' AS DOUBLE) AS popularity,
+           p.page_uid, CAST(r.key AS INTEGER) AS pos
+    FROM pages p, json_each(p.body, '$.results') r WHERE r.value->>'id' IS NOT NULL
+), dirty AS (
+    SELECT media_type, year, max(n) > 1 AS dirty FROM (SELECT media_type, year, id, count(*) AS n FROM recs GROUP BY media_type, year, id)
+    GROUP BY media_type, year
+)
+SELECT r.media_type, r.year, r.id, r.popularity, r.page_uid, d.dirty
+FROM recs r JOIN dirty d ON d.media_type = r.media_type AND d.year IS NOT DISTINCT FROM r.year
+QUALIFY row_number() OVER (PARTITION BY r.media_type, r.year, r.id ORDER BY r.popularity DESC NULLS LAST, r.page_uid, r.pos) = 1
+"""
+
+UPSERT_DETAILS_SQL = """
+WITH dated AS (
+    SELECT fetch_id, media_type, id, fetched_at,
+           CASE WHEN media_type = 'tv' THEN body->>'$.first_air_date' ELSE body->>'$.release_date' END AS d
+    FROM title_docs WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+), rows_ AS (SELECT *, substring(d, 1, 4) AS year FROM dated WHERE length(d) > 0),
+existing AS (
+    SELECT media_type, year, id, fetch_id FROM rows_ WHERE fetched_at < TIMESTAMP '2026-10-01 00:00:00'
+    QUALIFY row_number() OVER (PARTITION BY media_type, id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+), batch AS (
+    SELECT media_type, year, id, fetch_id FROM rows_ WHERE fetched_at >= TIMESTAMP '2026-10-01 00:00:00'
+    QUALIFY row_number() OVER (PARTITION BY media_type, id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+), touched AS (SELECT DISTINCT media_type, year FROM batch)
+SELECT media_type, year, id, fetch_id FROM batch
+UNION ALL
+SELECT e.media_type, e.year, e.id, e.fetch_id FROM existing e
+WHERE NOT EXISTS (SELECT 1 FROM touched t WHERE t.media_type = e.media_type AND t.year = e.year)
+   OR NOT EXISTS (SELECT 1 FROM batch b WHERE b.media_type = e.media_type AND b.id = e.id)
+"""
+
+
+def _offer_state_sql(name: str, where: str) -> str:
+    return f"""{name} AS (
+    WITH latest_o AS (
+        SELECT fetch_id, media_type, id, fetched_at, body FROM offer_docs
+        WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AND {where}
+        QUALIFY row_number() OVER (PARTITION BY media_type, id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    ), items AS (
+        SELECT l.media_type, l.id, l.fetched_at, 'flatrate' AS provider_type, CAST(e.key AS INTEGER) AS pos, e.value AS item
+        FROM latest_o l, json_each(l.body, '$.results.BR.flatrate') e
+        UNION ALL SELECT l.media_type, l.id, l.fetched_at, 'rent', CAST(e.key AS INTEGER), e.value FROM latest_o l, json_each(l.body, '$.results.BR.rent') e
+        UNION ALL SELECT l.media_type, l.id, l.fetched_at, 'buy', CAST(e.key AS INTEGER), e.value FROM latest_o l, json_each(l.body, '$.results.BR.buy') e
+    )
+    SELECT media_type, id, provider_type, CAST(item->>'provider_id' AS INTEGER) AS provider_id, item->>'provider_name' AS provider_name,
+           CAST(fetched_at AS DATE) AS updated_date
+    FROM items WHERE length(item->>'provider_name') > 0
+    QUALIFY row_number() OVER (PARTITION BY media_type, id, provider_type, CAST(item->>'provider_id' AS INTEGER) ORDER BY pos) = 1
+)"""
+
+
+REPLACE_OFFERS_SQL = (
+    "WITH "
+    + _offer_state_sql("existing", "fetched_at < TIMESTAMP '2026-10-01 00:00:00'")
+    + ", "
+    + _offer_state_sql("fresh", "fetched_at >= TIMESTAMP '2026-10-01 00:00:00'")
+    + """, refetched AS (
+    SELECT DISTINCT media_type, id FROM offer_docs
+    WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+      AND fetched_at >= TIMESTAMP '2026-10-01 00:00:00'
+)
+SELECT * FROM fresh
+UNION ALL
+SELECT e.* FROM existing e WHERE NOT EXISTS (SELECT 1 FROM refetched r WHERE r.media_type = e.media_type AND r.id = e.id)
+"""
+)
+
 # DuckDB SQL over the landed tables that states the pending units for the default job and range.
 RESUME_BACKFILL_SQL = """
 WITH units AS (
