@@ -9,6 +9,31 @@ from cinelake.operators import graph, langid, similarity
 from cinelake.plans.lake import Lake
 
 
+# DuckDB SQL over the landed tables stating the connected components: every node's reachable set is
+# closed recursively and its smallest id is the component.
+RELATED_TITLE_COMPONENTS_SQL = """
+WITH RECURSIVE latest AS (
+    SELECT media_type, id, body FROM title_docs
+    WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+      AND length(CASE WHEN media_type = 'tv' THEN body->>'$.first_air_date' ELSE body->>'$.release_date' END) > 0
+    QUALIFY row_number() OVER (PARTITION BY media_type, id ORDER BY CAST(fetched_at AS DATE) DESC, fetched_at DESC, fetch_id DESC) = 1
+), raw AS (
+    SELECT l.media_type, l.id AS src, CAST(x.value->>'id' AS BIGINT) AS dst FROM latest l, json_each(l.body, '$.recommendations.results') x
+    UNION ALL
+    SELECT l.media_type, l.id, CAST(x.value->>'id' AS BIGINT) FROM latest l, json_each(l.body, '$.similar.results') x
+), edges AS (
+    SELECT DISTINCT r.media_type, r.src, r.dst FROM raw r JOIN latest n ON n.media_type = r.media_type AND n.id = r.dst
+    WHERE r.dst IS NOT NULL AND r.src <> r.dst
+), und AS (SELECT media_type, src, dst FROM edges UNION SELECT media_type, dst, src FROM edges),
+reach(media_type, id, label) AS (
+    SELECT media_type, id, id FROM latest
+    UNION
+    SELECT u.media_type, u.dst, r.label FROM reach r JOIN und u ON u.media_type = r.media_type AND u.src = r.id
+), comp AS (SELECT media_type, id, min(label) AS component FROM reach GROUP BY media_type, id)
+SELECT media_type, id, component, count(*) OVER (PARTITION BY media_type, component) AS size FROM comp
+"""
+
+
 def _nodes(lake: Lake) -> DataFrame:
     return lake.latest_details.select("media_type", "id")
 
