@@ -17,8 +17,10 @@ CORRUPT = "_corrupt_record"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A landed table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """A landed table ``<tables_dir>/<name>.parquet``, read with its declared schema when it has one."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    ddl = schemas.LANDED_TABLES.get(name)
+    return spark.read.schema(ddl).parquet(path) if ddl else spark.read.parquet(path)
 
 
 def _with_corrupt(schema) -> str | T.StructType:
@@ -154,9 +156,14 @@ def detail_index(docs: DataFrame) -> DataFrame:
     return idx.withColumn("date_text", date_text).withColumn("processed_date", F.to_date("fetched_at")).drop("_probe")
 
 
+# Passing explicit options keeps one parse per document: without options Spark may split a wide
+# projection of parsed fields into one single-field parse of the body per field.
+_WHOLE_DOCUMENT = {"mode": "PERMISSIVE"}
+
+
 def with_detail_document(fetches: DataFrame) -> DataFrame:
     """Adds the fully parsed detail document ``doc``."""
-    return fetches.withColumn("doc", F.from_json(F.col("body"), schemas.DETAIL_DOCUMENT))
+    return fetches.withColumn("doc", F.from_json(F.col("body"), schemas.DETAIL_DOCUMENT, _WHOLE_DOCUMENT))
 
 
 def detail_fetches(docs: DataFrame) -> DataFrame:
@@ -176,7 +183,7 @@ def offer_index(offers: DataFrame) -> DataFrame:
 
 def with_offer_document(fetches: DataFrame) -> DataFrame:
     """Adds the fully parsed offer document ``doc``."""
-    return fetches.withColumn("doc", F.from_json(F.col("body"), schemas.OFFER_DOCUMENT))
+    return fetches.withColumn("doc", F.from_json(F.col("body"), schemas.OFFER_DOCUMENT, _WHOLE_DOCUMENT))
 
 
 def offer_fetches(offers: DataFrame) -> DataFrame:
