@@ -48,15 +48,20 @@ def tokens_sql(text: str) -> str:
     return f"filter(split(trim(regexp_replace(lower({text}), '[^\\\\p{{L}}\\\\p{{M}}]+', ' ')), ' '), w -> w != '')"
 
 
-def scores_sql(text: str) -> str:
-    """SQL: array of ``struct(score, code)`` for every supported language, in listing order."""
-    toks = tokens_sql(text)
+def _bind(value: str, name: str, body: str) -> str:
+    """SQL: ``body`` with ``name`` bound to ``value``, which is evaluated once per row."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
+
+
+def scores_sql(toks: str, low: str, text: str) -> str:
+    """SQL: array of ``struct(score, code)`` for every supported language, in listing order, from the
+    token array ``toks``, the lower-case text ``low`` and the original ``text``."""
     entries = []
     for code, words in STOPWORDS.items():
         score = f"CAST(size(filter({toks}, w -> w IN ({', '.join(_sql_text(w) for w in words)}))) AS DOUBLE)"
         if code in MARKER_LETTERS:
             letters = MARKER_LETTERS[code]
-            score += f" + 0.5 * (length(lower({text})) - length(regexp_replace(lower({text}), '[{letters}]', '')))"
+            score += f" + 0.5 * (length({low}) - length(regexp_replace({low}, '[{letters}]', '')))"
         if code == "ja":
             score += f" + 2.0 * (length({text}) - length(regexp_replace({text}, '{_JAPANESE_SCRIPT}', '')))"
         entries.append(f"named_struct('score', {score}, 'code', {_sql_text(code)})")
@@ -64,12 +69,17 @@ def scores_sql(text: str) -> str:
 
 
 def detect_sql(text: str) -> str:
-    """SQL: detected ISO 639-1 code of ``text``, or NULL when blank or no language scores."""
+    """SQL: detected ISO 639-1 code of ``text``, or NULL when blank or no language scores.
+
+    Tokens, the lower-cased text and the best score are each bound once per row.
+    """
     best = (
-        f"aggregate({scores_sql(text)}, named_struct('score', CAST(0.0 AS DOUBLE), 'code', CAST(NULL AS STRING)), "
+        f"aggregate({scores_sql('v.toks', 'v.low', 'v.t')}, named_struct('score', CAST(0.0 AS DOUBLE), 'code', CAST(NULL AS STRING)), "
         "(acc, x) -> CASE WHEN x.score > acc.score THEN x ELSE acc END)"
     )
-    return f"(CASE WHEN {text} IS NOT NULL AND trim({text}) != '' THEN (CASE WHEN {best}.score > 0 THEN {best}.code END) END)"
+    inputs = f"named_struct('t', {text}, 'low', lower({text}), 'toks', {tokens_sql(text)})"
+    pick = _bind(best, "b", "CASE WHEN b.score > 0 THEN b.code END")
+    return f"(CASE WHEN {text} IS NOT NULL AND trim({text}) != '' THEN {_bind(inputs, 'v', pick)} END)"
 
 
 def detect_language(text: str) -> Column:

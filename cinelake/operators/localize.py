@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,11 +139,12 @@ def within_budget(df: DataFrame, scope: str, key: str, cost: str, budget: int =
     needs the first ``budget // c`` rows of each cost ``c`` (later ones can never fit), so each
     scope's scan holds a bounded number of rows however large the input is.
     """
-    from pyspark.sql import Window
-
     fits = df.where((F.col(cost) > 0) & (F.col(cost) <= budget))
     w = Window.partitionBy(scope, cost).orderBy(key)
-    bounded = fits.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= F.floor(F.lit(budget) / F.col(cost))).drop("_k")
+    # ``budget // cost <= budget``: the literal bound lets Spark cut each (scope, cost) group to at most
+    # ``budget`` rows before the shuffle, so a common text length never lands whole in one task.
+    keep = (F.col("_k") <= F.lit(budget)) & (F.col("_k") <= F.floor(F.lit(budget) / F.col(cost)))
+    bounded = fits.withColumn("_k", F.row_number().over(w)).where(keep).drop("_k")
     schema = T.StructType(
         [bounded.schema[scope], bounded.schema[key], T.StructField(cost, T.IntegerType()), T.StructField("remaining", T.IntegerType())]
     )

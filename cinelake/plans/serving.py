@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +15,18 @@ from cinelake.session import lake_dir
 from cinelake.sources import sinks
 
 
-def serving_table(lake: Lake, titles: DataFrame | None = None, details: DataFrame | None = None) -> DataFrame:
-    """The lazy serving-table plan over one catalog folder."""
+def serving_table(lake: Lake) -> DataFrame:
+    """The serving-table plan over one catalog folder.
+
+    Deduplicated titles and parsed latest details feed several branches of the join (the main chain,
+    related-title and label resolution); both are written once as reliable checkpoints in the
+    shared folder, so the JSON documents are parsed once and the branches read the stored rows.
+    """
+    titles = lake.titles.checkpoint(eager=True)
+    details = parse_details(lake.latest_details).checkpoint(eager=True)
     return unify(
-        lake.titles if titles is None else titles,
-        parse_details(lake.latest_details) if details is None else details,
+        titles,
+        details,
         lake.offers(),
         lake.providers,
         lake.genres,
@@ -38,17 +44,9 @@ def build_unified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lake = Lake(spark, tables_dir)
     out = lake_dir(spark, tables_dir, "discover_unified")
-    # Titles and parsed details feed several branches of the plan (the main join, related-title
-    # resolution, labels); keeping them for the duration of the write saves re-parsing the JSON.
-    titles = lake.titles.persist(StorageLevel.MEMORY_AND_DISK)
-    details = parse_details(lake.latest_details).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table = serving_table(lake, titles, details)
-        ordered = table.sortWithinPartitions("media_type", "year", F.col("popularity").desc_nulls_last())
-        sinks.publish(ordered, out, ["media_type", "year"], probe=titles)
-    finally:
-        titles.unpersist()
-        details.unpersist()
+    table = serving_table(lake)
+    ordered = table.sortWithinPartitions("media_type", "year", F.col("popularity").desc_nulls_last())
+    sinks.publish(ordered, out, ["media_type", "year"], probe=lake.titles)
     stored = spark.read.schema(table.schema).parquet(out)
     stored.createOrReplaceTempView("discover_unified")
     return stored.select(*table.columns)
