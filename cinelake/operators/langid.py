@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pipeline(num_features: int = 1 << 16, smoothing: float = 0.1) -> Pipeline:
+def pipeline(num_features: int = 1 << 14, smoothing: float = 0.1) -> Pipeline:
     chars = RegexTokenizer(inputCol="text", outputCol="chars", pattern="", gaps=True, toLowercase=True)
     stages = [StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="skip"), chars]
     vecs = []

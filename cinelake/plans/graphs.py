@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +66,17 @@ def near_duplicate_overviews(spark: SparkSession, tables_dir: str, threshold: fl
     return pairs.select("media_type_a", "id_a", "media_type_b", "id_b", "similarity")
 
 
+_TRANSLATIONS = "struct<translations: struct<translations: array<struct<iso_639_1: string, data: struct<overview: string>>>>>"
+
+
 def translation_texts(lake: Lake) -> DataFrame:
-    """Language-tagged texts: every translation overview of good detail documents, with fetch_id."""
-    entries = lake.details.select("fetch_id", F.explode(F.coalesce(F.col("doc.translations.translations"), F.array())).alias("t"))
+    """Language-tagged texts: every translation overview of good detail documents, with fetch_id.
+
+    Only the translations are parsed from each document.
+    """
+    good = lake.detail_log.where("good")
+    parsed = good.select("fetch_id", F.from_json("body", _TRANSLATIONS, {"mode": "PERMISSIVE"}).alias("doc"))
+    entries = parsed.select("fetch_id", F.explode(F.coalesce(F.col("doc.translations.translations"), F.array())).alias("t"))
     return entries.select("fetch_id", F.col("t.data.overview").alias("text"), F.col("t.iso_639_1").alias("label")).where(
         (F.length(F.trim("text")) > 0) & F.col("label").isNotNull()
     )
@@ -81,7 +90,10 @@ def held_out(texts: DataFrame) -> F.Column:
 def language_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a character n-gram language model on translation texts and label every overview."""
     lake = Lake(spark, tables_dir)
-    texts = translation_texts(lake)
-    model = langid.train(texts.where(~held_out(texts)))
+    texts = translation_texts(lake).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = langid.train(texts.where(~held_out(texts)))
+    finally:
+        texts.unpersist()
     docs = lake.latest_details.select("media_type", "id", F.col("doc.overview").alias("text")).where(F.length(F.trim("text")) > 0)
     return langid.predict(model, docs).select("media_type", "id", "language", "confidence")
