@@ -1,7 +1,7 @@
 """Display formatting of serving rows, as Column expressions (all JVM-side).
 
 Dates are text in the serving table; helpers accept only full, valid ``YYYY-M-D`` dates where a day
-is needed and give NULL (or false) otherwise. ``as_of`` is the reference day for relative labels.
+is needed and give NULL (or false) otherwise. ``as_of`` is the reporting day for relative labels.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Raw-to-typed operators: discover titles, the now-playing snapshot and the reference dimensions."""
+"""Raw-to-typed operators: discover titles, the now-playing snapshot and the lookup dimensions."""
 
 from __future__ import annotations
 

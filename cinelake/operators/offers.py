@@ -75,7 +75,7 @@ def explode_offers(offer_docs: DataFrame, region: str = "BR", before=None, until
 def attach_providers(offer_rows: DataFrame, providers: DataFrame) -> DataFrame:
     """Offers joined to the provider reference on exact ``provider_name`` (per media type).
 
-    Unknown providers drop. The join strategy is left to Spark: the reference is broadcast while its
+    Unknown providers drop. The join strategy is left to Spark: the provider list is broadcast while its
     measured size stays under the broadcast threshold, and shuffled otherwise.
     """
     ref = providers.select(
