@@ -92,3 +92,34 @@ def provider_dimension(providers: DataFrame, region: str = "BR") -> DataFrame:
         "logo_path",
     )
     return dedupe_providers(rows)
+
+
+def fetch_by_key(keys: DataFrame, key: str, fetch, parallelism: int) -> DataFrame:
+    """One payload per distinct ``key`` from a caller-supplied fetch function.
+
+    ``fetch(key) -> str`` runs inside tasks on Arrow batches; ``parallelism`` tasks bound the number
+    of concurrent callers of the upstream service. A key whose fetch raises gets ``error`` instead
+    of a payload and does not fail the job. Results should be stored before reuse, since Spark may
+    recompute a lost partition.
+    """
+    import pandas as pd
+
+    def batches(it):
+        for pdf in it:
+            payloads, errors = [], []
+            for k in pdf[key].tolist():
+                try:
+                    payloads.append(fetch(k))
+                    errors.append(None)
+                except Exception as exc:
+                    payloads.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield pd.DataFrame({key: pdf[key], "payload": payloads, "error": errors})
+
+    schema = f"{key} {dict(keys.dtypes)[key]}, payload string, error string"
+    return keys.select(key).distinct().repartition(parallelism).mapInPandas(batches, schema)
+
+
+def filter_titles(titles: DataFrame, predicate) -> DataFrame:
+    """Titles matching a caller's predicate, given as a Spark Column (never as SQL text)."""
+    return titles.where(predicate)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from cinelake.sources import sinks
 from cinelake.sources.landed import discover_records, is_json_object, with_offer_document
 
 NO_YEAR = "sem_ano"
+TIME_ZONE = "America/Sao_Paulo"
 
 OFFER_T0 = "2026-04-01 00:00:00"
 OFFER_T1 = "2026-10-01 00:00:00"
@@ -232,7 +233,7 @@ def quality_results(lake: Lake) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def evaluate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_quality(spark: SparkSession, tables_dir: str, database: str = "catalog") -> DataFrame:
     """Evaluate the discover rulesets per table and requested year and store one row per rule.
 
     Results overwrite only their ``(source_table, year)`` partitions; a missing year is stored as
@@ -240,8 +241,12 @@ def evaluate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lake = Lake(spark, tables_dir)
     results = quality_results(lake)
-    stamped = results.withColumn("year", F.coalesce("year", F.lit(NO_YEAR))).withColumn(
-        "datetime_process", F.lit(datetime.now()).cast("timestamp_ntz")
+    # Each run is stamped with its evaluation time as São Paulo wall-clock time.
+    now = F.convert_timezone(F.lit("UTC"), F.lit(TIME_ZONE), F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz"))
+    stamped = (
+        results.withColumn("year", F.coalesce("year", F.lit(NO_YEAR)))
+        .withColumn("datetime_process", now)
+        .withColumn("source_database", F.lit(database))
     )
     out = lake_dir(spark, tables_dir, "data_quality")
     sinks.overwrite_partitions(stamped, out, ["source_table", "year"])

@@ -189,3 +189,45 @@ def with_offer_document(fetches: DataFrame) -> DataFrame:
 def offer_fetches(offers: DataFrame) -> DataFrame:
     """The offer fetch log with a never-NULL ``good`` flag and the parsed document ``doc``."""
     return with_offer_document(offer_index(offers))
+
+
+# ---------------------------------------------------------------------------------------------------
+# Raw landing folders
+
+
+def read_json_pages(spark: SparkSession, path: str, record_schema, year: str | None = None) -> DataFrame:
+    """A folder of landed JSON arrays (one page per file) as one row per record.
+
+    Each row keeps its ``source_file`` and 0-based ``position`` in the file and, when given, the
+    requested ``year``. Files that are not a JSON array of records give no rows.
+    """
+    files = spark.read.option("wholetext", True).text(path).select(F.col("value"), F.col("_metadata.file_path").alias("source_file"))
+    parsed = files.select("source_file", F.from_json("value", T.ArrayType(record_schema), {"mode": "PERMISSIVE"}).alias("recs"))
+    rows = parsed.select("source_file", F.posexplode("recs").alias("position", "rec")).select("source_file", "position", "rec.*")
+    return rows.withColumn("year", F.lit(year).cast("string")) if year is not None else rows
+
+
+def read_json_dimension(spark: SparkSession, path: str, schema) -> DataFrame:
+    """One landed JSON array (a genre, language, country or provider list) as typed rows."""
+    return spark.read.schema(schema).option("multiLine", True).json(path)
+
+
+CHANGE_FILE = "content_type string, start_date string, end_date string, ids array<bigint>"
+
+
+def read_change_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly change files to one row per changed id with the file's window."""
+    files = spark.read.schema(CHANGE_FILE).json(path)
+    return files.select(
+        F.col("content_type").alias("media_type"), "start_date", "end_date", F.explode("ids").alias("id")
+    ).where(F.col("id").isNotNull())
+
+
+def current_pages(pages: DataFrame, feed: str, max_pages: int = 100) -> DataFrame:
+    """Good pages within the current listing: ``page <= least(total_pages, max_pages)``.
+
+    Stale pages (beyond the latest ``total_pages``, for instance left from a longer earlier run) and
+    pages over the paging cap are left out.
+    """
+    good = parsed_pages(pages, feed).where("good")
+    return good.where(F.col("page") <= F.least(F.coalesce(F.col("env.total_pages"), F.lit(max_pages)), F.lit(max_pages)))
