@@ -3,6 +3,8 @@ backfill resume."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -321,3 +323,47 @@ def enrich_year(spark: SparkSession, tables_dir: str, year: str = REFRESH_YEAR,
         "media_type", "id", "year", "fetch_id", "processed_date", "overview_pt", "keywords_pt", "overview_translation_attempts",
         F.coalesce("offers", F.lit(0)).cast("bigint").alias("offers"),
     )
+
+
+LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("job", T.StringType()),
+        T.StructField("start_year", T.IntegerType()),
+        T.StructField("end_year", T.IntegerType()),
+        T.StructField("completed", T.ArrayType(T.StringType())),
+        T.StructField("updated_at", T.StringType()),
+    ]
+)
+
+
+def _write_ledger(spark: SparkSession, path: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def run_backfill(spark: SparkSession, ledger_path: str, job: str, start_year: int, end_year: int, transform) -> dict[str, list[str]]:
+    """Run the pending units of ``job`` in order, recording progress in a ledger table.
+
+    ``transform(unit)`` does one unit's work (for example rewriting one year partition) and raises on
+    failure. A unit is marked complete only after it returned; failed units stay pending for the
+    next run. When no unit failed the job's checkpoint is reset. The ledger holds one row per job
+    and is the only data that passes through the driver.
+    """
+    ledger = sinks.read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
+    rows = [tuple(r) for r in ledger.collect()]
+    others = [r for r in rows if r[0] != job]
+    mine = next((r for r in rows if r[0] == job and r[1] == start_year and r[2] == end_year), None)
+    completed = list(dict.fromkeys(mine[3])) if mine else []
+    pending = [r.unit for r in pending_units(ledger, job, start_year, end_year).orderBy("position").collect()]
+    done, failed = [], []
+    for unit in pending:
+        try:
+            transform(unit)
+        except Exception:
+            failed.append(unit)
+            continue
+        done.append(unit)
+        completed.append(unit)
+        _write_ledger(spark, ledger_path, others + [(job, start_year, end_year, completed, datetime.now().isoformat(timespec="seconds"))])
+    if not failed:
+        _write_ledger(spark, ledger_path, others)
+    return {"done": done, "failed": failed}

@@ -52,3 +52,26 @@ def test_fetch_by_key_isolates_failures(spark):
     assert set(got) == {1, 2, 3}
     assert got[1][0] == '{"id": 1}' and got[1][1] is None
     assert got[2][0] is None and "upstream said no" in got[2][1]
+
+
+def test_backfill_marks_units_only_after_success(spark, sf001):
+    from cinelake.plans.maintenance import LEDGER_SCHEMA, pending_units, run_backfill
+
+    path = os.path.join(tempfile.mkdtemp(prefix="ledger-", dir="/tmp"), "marks")
+    spark.createDataFrame([("details", 2024, 2026, ["movie:2026", "movie:2026"], None), ("other", 2000, 2026, ["tv:2000"], None)], LEDGER_SCHEMA).write.parquet(path)
+    calls = []
+
+    def flaky(unit):
+        calls.append(unit)
+        if unit == "movie:2025":
+            raise RuntimeError("write failed")  # a failure made up for the test
+
+    first = run_backfill(spark, path, "details", 2024, 2026, flaky)
+    assert calls == ["tv:2026", "movie:2025", "tv:2025", "movie:2024", "tv:2024"]
+    assert first == {"done": ["tv:2026", "tv:2025", "movie:2024", "tv:2024"], "failed": ["movie:2025"]}
+    marks = spark.read.parquet(path)
+    assert [r.unit for r in pending_units(marks, "details", 2024, 2026).collect()] == ["movie:2025"]
+    second = run_backfill(spark, path, "details", 2024, 2026, lambda unit: None)
+    assert second == {"done": ["movie:2025"], "failed": []}
+    left = {r.job for r in spark.read.parquet(path).collect()}
+    assert left == {"other"}
