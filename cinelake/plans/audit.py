@@ -315,11 +315,13 @@ def ambiguous_change_years(spark: SparkSession, tables_dir: str, as_of: str = AS
     return spark.read.schema(audit.schema).json(out)
 
 
-def apply_changes(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def apply_changes(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, refresh: bool = True) -> DataFrame:
     """Match the week's changed ids to the catalog and name the release-year partitions to rewrite.
 
     Changed ids outside the catalog are written to a discarded-ids audit list, ambiguous ones to an
     ambiguous-ids list. ``release_year`` comes from the latest good detail fetch before ``as_of``.
+    With ``refresh`` the matched titles' details and offers are refreshed under their release year
+    and the touched detail partitions repaired.
     """
     lake = Lake(spark, tables_dir)
     changed = changed_ids(lake, as_of)
@@ -335,6 +337,10 @@ def apply_changes(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> D
     audit = lake_dir(spark, tables_dir, "audit")
     sinks.write_json(discarded, f"{audit}/discarded_changes")
     sinks.write_json(out.where("ambiguous").select("media_type", "id", "catalog_years"), f"{audit}/ambiguous_matches")
+    if refresh:
+        from cinelake.plans.maintenance import refresh_changed
+
+        refresh_changed(spark, tables_dir, matched, as_of)
     return out
 
 

@@ -367,3 +367,43 @@ def run_backfill(spark: SparkSession, ledger_path: str, job: str, start_year: in
     if not failed:
         _write_ledger(spark, ledger_path, others)
     return {"done": done, "failed": failed}
+
+
+def refresh_changed(spark: SparkSession, tables_dir: str, matched: DataFrame, as_of: str, region: str = "BR") -> list[dict]:
+    """Refresh the details and offers of changed catalog titles, each under its release year.
+
+    The stored detail and offer tables hold the state before the week of changes (seeded from the
+    logs when absent). Matched titles take their latest good fetches before ``as_of``; their detail
+    rows are upserted into their release-year partitions and their offer sets replaced; then the
+    touched detail partitions are repaired (latest processed row per title). Returns the touched
+    ``(media_type, year)`` partitions.
+    """
+    lake = Lake(spark, tables_dir)
+    start = F.date_sub(F.lit(as_of).cast("date"), 7)
+    cut = F.lit(as_of).cast("date").cast("timestamp_ntz")
+    good = lake.detail_log.where(F.col("good") & (F.length("date_text") > 0))
+    details_path = lake_dir(spark, tables_dir, "details_changes")
+    offers_path = lake_dir(spark, tables_dir, "offers_changes")
+    if not sinks.path_exists(spark, details_path):
+        _enriched_rows(lake, latest_fetch(good.where(F.to_date("fetched_at") < start))).write.mode("overwrite").partitionBy(
+            "media_type", "year"
+        ).parquet(details_path)
+    offer_good = good_offer_fetches(lake.offer_docs)
+    if not sinks.path_exists(spark, offers_path):
+        _offer_rows(latest_fetch(offer_good.where(F.to_date("fetched_at") < start)), region).write.mode("overwrite").partitionBy(
+            "media_type", "month"
+        ).parquet(offers_path)
+
+    keys = matched.select("media_type", "id").distinct()
+    fresh = _enriched_rows(lake, latest_fetch(good.where(F.col("fetched_at") < cut).join(keys, ["media_type", "id"], "left_semi")))
+    fresh = fresh.checkpoint(eager=True)
+    M.upsert(spark, details_path, fresh, ["media_type", "id"], ["media_type", "year"], ENRICHED_SCHEMA)
+    latest_offers = latest_fetch(offer_good.where(F.col("fetched_at") < cut).join(keys, ["media_type", "id"], "left_semi")).checkpoint(eager=True)
+    M.replace_groups(
+        spark, offers_path, _offer_rows(latest_offers, region), latest_offers.select("media_type", "id").distinct(),
+        ["media_type", "id"], ["media_type", "month"], OFFER_ROW_SCHEMA,
+    )
+    touched = [r.asDict() for r in fresh.select("media_type", "year").distinct().collect()]
+    order = [F.col("processed_date").desc(), F.col("fetch_id").desc()]
+    M.repair_duplicates(spark, details_path, ["media_type", "year"], ["id"], order, ENRICHED_SCHEMA)
+    return touched
