@@ -162,3 +162,33 @@ def within_budget(df: DataFrame, scope: str, key: str, cost: str, budget: int =
         return pd.DataFrame({scope: pdf[scope].iloc[:1].tolist() * len(keep_key), key: keep_key, cost: keep_cost, "remaining": keep_rem})
 
     return bounded.select(scope, key, F.col(cost).cast("int").alias(cost)).groupBy(scope).applyInPandas(scan, schema)
+
+
+def with_fallback(
+    texts: DataFrame,
+    key: str,
+    primary: Translator,
+    fallback: Translator,
+    budget: int = 6000,
+    over_budget: str = "original",
+) -> DataFrame:
+    """Translate distinct ``text`` rows with ``primary``; texts it failed on go to ``fallback``.
+
+    The primary failed when it returned NULL, or returned a non-empty text unchanged. Failed texts
+    reach the fallback (a paid service) in ``key`` order while the character ``budget`` lasts; a
+    text that does not fit spends nothing and later shorter texts may still fit. Texts over the
+    budget keep their original (``over_budget="original"``) or become NULL (``"null"``).
+    Returns ``(text, translated, backend)``.
+    """
+    first = primary(texts.select("text").distinct())
+    scored = texts.select(key, "text").join(first, "text", "left")
+    failed_flag = F.col("translated").isNull() | ((F.col("translated") == F.col("text")) & (F.length("text") > 0))
+    ok = scored.where(~failed_flag).select("text", "translated", F.lit("primary").alias("backend"))
+    failed = scored.where(failed_flag).select(F.lit("run").alias("_scope"), key, "text", F.length("text").cast("int").alias("cost"))
+    admitted = within_budget(failed, "_scope", key, "cost", budget).select(key)
+    sent = failed.join(admitted, key, "left_semi").select("text").distinct()
+    second = fallback(sent).select("text", "translated", F.lit("fallback").alias("backend"))
+    rest = failed.join(admitted, key, "left_anti").select(
+        "text", (F.col("text") if over_budget == "original" else F.lit(None).cast("string")).alias("translated"), F.lit("none").alias("backend")
+    )
+    return ok.unionByName(second).unionByName(rest).dropDuplicates(["text"])

@@ -240,3 +240,21 @@ def test_merged_providers_and_priority(spark):
     assert [(p.name, p.logo) for p in row.p] == [("Northreel", "a.png"), ("Lumora", "b.png"), ("Cinebra", "")]
     items = spark.createDataFrame([(["Drama", "Comédia", "Ação", "comédia romântica"], ["comédia"])], "items array<string>, terms array<string>")
     assert items.select(F.expr(D.prioritize_sql("items", "terms", 3))).first()[0] == ["Comédia", "comédia romântica", "Drama"]
+
+
+def test_fallback_budget_reaches_only_what_fits(spark):
+    texts = spark.createDataFrame([(1, "Hello"), (2, "Hi"), (3, "Olá")], "k int, text string")
+
+    def primary(df):
+        # A backend that only knows one word; made up for the test.
+        return df.select("text", F.when(F.col("text") == "Olá", F.lit("[PT] Olá")).otherwise(F.col("text")).alias("translated"))
+
+    sent = []
+
+    def fallback(df):
+        sent.extend(r.text for r in df.collect())
+        return df.select("text", F.concat(F.lit("[PT] "), "text").alias("translated"))
+
+    out = {r.text: (r.translated, r.backend) for r in L.with_fallback(texts, "k", primary, fallback, budget=5).collect()}
+    assert sent == ["Hello"]
+    assert out == {"Hello": ("[PT] Hello", "fallback"), "Hi": ("Hi", "none"), "Olá": ("[PT] Olá", "primary")}
