@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from cinelake.operators import incremental as M
 from cinelake.operators.dedupe import keep_best, latest_fetch
 from cinelake.operators.offers import document_offers, good_offer_fetches
-from cinelake.operators.details import month_start, parse_details, processed_since_month_start
+from cinelake.operators.details import month_start, parse_details
 from cinelake.plans.lake import AS_OF, CUTOFF, REFRESH_YEAR, Lake
 from cinelake.session import lake_dir
 from cinelake.sources import sinks
@@ -298,8 +298,9 @@ def enrich_year(spark: SparkSession, tables_dir: str, year: str = REFRESH_YEAR,
 
     ids = lake.discover_records.where(F.col("year") == year).select("media_type", "id").distinct()
     if not force:
-        done = processed_since_month_start(spark.read.schema(ENRICHED_SCHEMA).parquet(details_path).withColumnRenamed("processed_date", "_d").withColumn("fetched_at", F.col("_d").cast("timestamp_ntz")), as_of)
-        ids = ids.join(done.select("media_type", "id"), ["media_type", "id"], "left_anti")
+        stored = spark.read.schema(ENRICHED_SCHEMA).parquet(details_path)
+        this_month = stored.where(F.col("processed_date").between(start, F.lit(as_of).cast("date")))
+        ids = ids.join(this_month.select("media_type", "id"), ["media_type", "id"], "left_anti")
     upto = good.where(F.to_date("fetched_at") <= F.lit(as_of).cast("date")).join(ids, ["media_type", "id"], "left_semi")
     # Both the refreshed rows and the stale-offer selection read the tables they then rewrite, so
     # they are materialised first.
