@@ -15,6 +15,13 @@ from cinelake.session import lake_dir
 from cinelake.sources import sinks
 
 
+def _serving(lake: Lake) -> tuple[DataFrame, DataFrame]:
+    titles = lake.titles.checkpoint(eager=True)
+    details = parse_details(lake.latest_details).checkpoint(eager=True)
+    table = unify(titles, details, lake.offers(), lake.providers, lake.genres, lake.languages, lake.countries, lake.now_playing)
+    return titles, table
+
+
 def serving_table(lake: Lake) -> DataFrame:
     """The serving-table plan over one catalog folder.
 
@@ -22,18 +29,7 @@ def serving_table(lake: Lake) -> DataFrame:
     related-title and label resolution); both are written once as reliable checkpoints in the
     shared folder, so the JSON documents are parsed once and the branches read the stored rows.
     """
-    titles = lake.titles.checkpoint(eager=True)
-    details = parse_details(lake.latest_details).checkpoint(eager=True)
-    return unify(
-        titles,
-        details,
-        lake.offers(),
-        lake.providers,
-        lake.genres,
-        lake.languages,
-        lake.countries,
-        lake.now_playing,
-    )
+    return _serving(lake)[1]
 
 
 def build_unified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,9 +40,9 @@ def build_unified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lake = Lake(spark, tables_dir)
     out = lake_dir(spark, tables_dir, "discover_unified")
-    table = serving_table(lake)
+    titles, table = _serving(lake)
     ordered = table.sortWithinPartitions("media_type", "year", F.col("popularity").desc_nulls_last())
-    sinks.publish(ordered, out, ["media_type", "year"], probe=lake.titles)
+    sinks.publish(ordered, out, ["media_type", "year"], probe=titles)
     stored = spark.read.schema(table.schema).parquet(out)
     stored.createOrReplaceTempView("discover_unified")
     return stored.select(*table.columns)
