@@ -178,9 +178,20 @@ def hourly_activity(log: DataFrame, watermark: str | None = None) -> DataFrame:
 
 
 def stream_search_activity(spark: SparkSession, source_dir: str, schema: T.StructType, state_dir: str, watermark: str = "2 hours") -> DataFrame:
-    """Hourly per-user activity from the search log read as a stream (files in time order)."""
-    run(hourly_activity(file_stream(spark, source_dir, schema), watermark), f"{state_dir}/out", f"{state_dir}/checkpoint")
-    return current_table(spark, f"{state_dir}/out", ACTIVITY, ["user_id", "hour"])
+    """Hourly per-user activity from the search log read as a stream (files in time order).
+
+    Each hour is emitted once, when the watermark passes its end (append mode), and its state is
+    then dropped. Hours still open when the input ends are counted from the rows after the last
+    emitted hour (a pruned read of the landed files), so the result covers the whole log.
+    """
+    out = f"{state_dir}/out"
+    run(hourly_activity(file_stream(spark, source_dir, schema), watermark), out, f"{state_dir}/checkpoint", mode="append")
+    emitted = current_table(spark, out, ACTIVITY, ["user_id", "hour"])
+    last = emitted.agg(F.max("hour").alias("h")).first()["h"]
+    rows = spark.read.schema(schema).parquet(source_dir)
+    if last is not None:
+        rows = rows.where(F.col("ts") >= F.lit(last).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR"))
+    return emitted.unionByName(hourly_activity(rows))
 
 
 # ---------------------------------------------------------------------------------------------------
