@@ -86,14 +86,24 @@ def dirty_partitions(df: DataFrame, by: Sequence[str], key: Sequence[str]) -> Da
 
 
 def repair_duplicates(
-    spark: SparkSession, path: str, by: Sequence[str], key: Sequence[str], order: Sequence[Column], schema: T.StructType
+    spark: SparkSession,
+    path: str,
+    by: Sequence[str],
+    key: Sequence[str],
+    order: Sequence[Column],
+    schema: T.StructType,
+    partitions: DataFrame | None = None,
 ) -> DataFrame:
     """Dedup the stored table inside each partition and rewrite only partitions that change.
 
-    Returns every kept row with ``dirty`` telling whether its partition held a duplicate.
+    ``partitions`` (rows of the ``by`` columns) limits the repair to those partitions; the scan is
+    pruned to them. Returns every kept row with ``dirty`` telling whether its partition held a
+    duplicate.
     """
     by, key = list(by), list(key)
     stored = sinks.read_or_empty(spark, path, schema)
+    if partitions is not None:
+        stored = stored.join(F.broadcast(partitions.select(*by).distinct()), by, "left_semi")
     flags = dirty_partitions(stored, by, key)
     best = keep_best(stored, [*by, *key], list(order))
     f = flags.select(*[F.col(c).alias(f"_p_{c}") for c in by], "dirty")

@@ -404,7 +404,7 @@ def refresh_changed(spark: SparkSession, tables_dir: str, matched: DataFrame, as
         spark, offers_path, _offer_rows(latest_offers, region), latest_offers.select("media_type", "id").distinct(),
         ["media_type", "id"], ["media_type", "month"], OFFER_ROW_SCHEMA,
     )
-    touched = [r.asDict() for r in fresh.select("media_type", "year").distinct().collect()]
+    touched = fresh.select("media_type", "year").distinct()
     order = [F.col("processed_date").desc(), F.col("fetch_id").desc()]
-    M.repair_duplicates(spark, details_path, ["media_type", "year"], ["id"], order, ENRICHED_SCHEMA)
-    return touched
+    M.repair_duplicates(spark, details_path, ["media_type", "year"], ["id"], order, ENRICHED_SCHEMA, partitions=touched)
+    return [r.asDict() for r in touched.collect()]
