@@ -20,32 +20,46 @@ def _keep(df: DataFrame, round_no: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_labels(edges: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``component`` for every id on an edge: the smallest id that edges lead to, within equal ``keys``.
+
+    ``edges`` has ``keys``, ``src`` and ``dst`` and is read as undirected. Each round points every node's larger
+    neighbours, then the node's smaller ones, at the smallest id among them. Edges never grow in number, a chain
+    shortens by half each time, and the rounds go on until nothing changes. Only a fingerprint reaches the driver.
+    """
+    keys = list(keys)
+
+    def towards_least(e: DataFrame, both_ways: bool) -> DataFrame:
+        links = e.unionByName(e.select(*keys, F.col("low").alias("high"), F.col("high").alias("low"))) if both_ways else e
+        least = links.groupBy(*keys, "high").agg(F.min("low").alias("least")).withColumn("least", F.least("least", "high"))
+        pointed = links.join(least, [*keys, "high"])
+        if both_ways:
+            out = pointed.where("low > high").select(*keys, F.col("low").alias("high"), F.col("least").alias("low"))
+        else:
+            out = pointed.select(*keys, F.col("low").alias("high"), F.col("least").alias("low")).unionByName(least.select(*keys, "high", F.col("least").alias("low")))
+        return out.where("high > low").distinct()
+
+    found = edges.select(*keys, F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).where("high > low").distinct()
+    before = None
+    while True:
+        found = towards_least(towards_least(found, True), False).checkpoint(eager=True)
+        now = found.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*keys, "high", "low").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    roots = found.select(*keys, F.col("low").alias("id"), F.col("low").alias("component")).distinct()
+    return found.select(*keys, F.col("high").alias("id"), F.col("low").alias("component")).unionByName(roots)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``component`` (smallest id in the component) and ``size`` per node, within each ``media_type``.
 
     ``nodes``: ``(media_type, id)``; ``edges``: ``(media_type, src, dst)``, read as undirected.
-    Each round every node takes the smallest label among itself and its neighbours.
     """
-    both = edges.select("media_type", "src", "dst").unionByName(
-        edges.select("media_type", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    adj = both.where(F.col("src") != F.col("dst")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    labels = nodes.select("media_type", "id", F.col("id").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
-    for round_no in range(1, max_rounds + 1):
-        offers = adj.join(labels.withColumnRenamed("id", "src"), ["media_type", "src"]).groupBy("media_type", F.col("dst").alias("id")).agg(
-            F.min("label").alias("offer")
-        )
-        new = labels.join(offers, ["media_type", "id"], "left").select(
-            "media_type", "id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
-        )
-        new = _keep(new, round_no)
-        moved = new.where("moved").count()
-        labels.unpersist()
-        labels = new.drop("moved")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("media_type", "label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, ["media_type", "label"]).select("media_type", "id", F.col("label").alias("component"), "size")
+    linked = component_labels(edges, ("media_type",))
+    labels = nodes.select("media_type", "id").join(linked, ["media_type", "id"], "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = labels.groupBy("media_type", "component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, ["media_type", "component"]).select("media_type", "id", "component", "size")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
@@ -86,4 +100,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = new.drop("_old")
         if delta is None or delta <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still moved by {delta} after {max_rounds} rounds")
     return ranks.select("media_type", "id", "rank")
