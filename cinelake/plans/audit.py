@@ -250,7 +250,8 @@ def evaluate_quality(spark: SparkSession, tables_dir: str, database: str = "cata
     )
     out = lake_dir(spark, tables_dir, "data_quality")
     sinks.overwrite_partitions(stamped, out, ["source_table", "year"])
-    stored = spark.read.schema(stamped.schema).parquet(out)
+    # Years of earlier runs stay stored; this run reports its own.
+    stored = spark.read.schema(stamped.schema).parquet(out).where(F.col("datetime_process") == now)
     return stored.select("source_table", "year", "rule", "category", "outcome", "failing_rows")
 
 
@@ -290,7 +291,8 @@ def weekly_change_list(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     )
     out = lake_dir(spark, tables_dir, "changes")
     sinks.write_json(lists.repartition("media_type", "start_date"), out, ["media_type", "start_date"])
-    return spark.read.schema(lists.schema).json(out).select("media_type", "start_date", "end_date", "ids")
+    written = spark.read.schema(lists.schema).json(out).where(F.col("start_date") == F.date_format(start, "yyyy-MM-dd"))
+    return written.select("media_type", "start_date", "end_date", "ids")
 
 
 def catalog_years(lake: Lake) -> DataFrame:

@@ -106,11 +106,14 @@ SELECT k.media_type, k.id, k.kind, CAST(k.position AS INTEGER) AS position, k.ri
 FROM kept k LEFT JOIN titles tt ON tt.media_type = k.media_type AND tt.id = k.rid
 """
 
-CODE_LABELS_SQL = "WITH " + GOOD_DETAILS_SQL + ", " + TITLES_SQL + """, codes AS (
+CODE_LABELS_SQL = "WITH " + GOOD_DETAILS_SQL + ", " + TITLES_SQL + """, newest AS (
+    SELECT * FROM good_details
+    QUALIFY row_number() OVER (PARTITION BY media_type, id ORDER BY processed_date DESC, fetched_at DESC, fetch_id DESC) = 1
+), codes AS (
     SELECT t.media_type, t.id, t.rec->>'original_language' AS lang,
            CASE WHEN coalesce(json_array_length(l.body, '$.origin_country'), 0) > 0 THEN l.body->'$.origin_country'
                 WHEN t.media_type = 'tv' THEN t.rec->'$.origin_country' END AS countries
-    FROM titles t LEFT JOIN latest l USING (media_type, id)
+    FROM titles t LEFT JOIN newest l USING (media_type, id)
 ), each_code AS (
     SELECT c.media_type, c.id, CAST(x.key AS INTEGER) AS pos, x.value->>'$' AS code FROM codes c, json_each(c.countries) x
 ), labels AS (
@@ -290,7 +293,7 @@ def related_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def code_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display names of each title's original language and origin countries."""
     lake = Lake(spark, tables_dir)
-    detail_countries = lake.latest_details.select(
+    detail_countries = lake.newest_details.select(
         "media_type", "id", F.col("doc.origin_country").alias("detail_countries")
     )
     t = lake.titles.select("media_type", "id", "original_language", "origin_country").join(

@@ -89,6 +89,12 @@ class Lake:
         latest = dedupe.latest_details(dated.withColumn("year", F.substring("date_text", 1, 4)))
         return with_detail_document(latest)
 
+    @cached_property
+    def newest_details(self) -> DataFrame:
+        """Latest good detail document per title, with or without a release date."""
+        good = self.detail_log.where("good").withColumn("year", F.substring("date_text", 1, 4))
+        return with_detail_document(dedupe.latest_details(good))
+
     def offers(self, before=None, until_date=None) -> DataFrame:
         """Exploded offers of each title's latest good offer fetch (optionally only fetches before a time)."""
         return offers.explode_offers(self.offer_docs, self.region, before=before, until_date=until_date)

@@ -35,14 +35,13 @@ def serving_table(lake: Lake) -> DataFrame:
 def build_unified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish the serving table, partitioned by ``(media_type, year)``.
 
-    Rows are written sorted by popularity inside each partition. Empty input keeps the previous
+    Rows are written sorted by popularity inside each file. Empty input keeps the previous
     table. Returns the published table as read back.
     """
     lake = Lake(spark, tables_dir)
     out = lake_dir(spark, tables_dir, "discover_unified")
     titles, table = _serving(lake)
-    ordered = table.sortWithinPartitions("media_type", "year", F.col("popularity").desc_nulls_last())
-    sinks.publish(ordered, out, ["media_type", "year"], probe=titles)
+    sinks.publish(table, out, ["media_type", "year"], probe=titles, order=(F.col("popularity").desc_nulls_last(),))
     stored = spark.read.schema(table.schema).parquet(out)
     stored.createOrReplaceTempView("discover_unified")
     return stored.select(*table.columns)

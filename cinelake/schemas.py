@@ -31,7 +31,7 @@ TITLE_RECORD = T.StructType(
     ]
 )
 
-# The page envelope around the records.
+# The page envelope around the records, which stay JSON text: each is parsed by itself.
 PAGE_ENVELOPE = T.StructType(
     [
         T.StructField("page", T.IntegerType()),
@@ -41,7 +41,7 @@ PAGE_ENVELOPE = T.StructType(
             "dates",
             T.StructType([T.StructField("minimum", T.StringType()), T.StructField("maximum", T.StringType())]),
         ),
-        T.StructField("results", T.ArrayType(TITLE_RECORD)),
+        T.StructField("results", T.ArrayType(T.StringType())),
     ]
 )
 

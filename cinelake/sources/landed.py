@@ -7,7 +7,7 @@ reports those through the corrupt-record column, so validity costs no second par
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,15 +29,20 @@ def _with_corrupt(schema) -> str | T.StructType:
     return schema[: -1] + f", {CORRUPT}: string>"
 
 
+def _one_value(body: Column) -> Column:
+    """True when ``body`` is a single JSON value with nothing after it."""
+    return F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+
+
 def parse_object(body: Column, schema) -> Column:
     """Parse ``body`` as a JSON object of ``schema``; NULL unless the body is one complete JSON object."""
     parsed = F.from_json(body, _with_corrupt(schema), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed)
+    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull() & _one_value(body), parsed)
 
 
 def is_json_object(body: Column) -> Column:
     """True when ``body`` is a complete JSON object (any fields); never NULL."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(body).isNotNull() & _one_value(body), F.lit(False))
 
 
 # ---------------------------------------------------------------------------------------------------
@@ -77,9 +82,12 @@ def quarantined_pages(pages: DataFrame, feed: str) -> DataFrame:
 
 
 def page_records(pages: DataFrame, feed: str = "discover") -> DataFrame:
-    """One row per record of every good page, with its page key and 0-based position in ``results``."""
+    """One row per record of every good page, with its page key and 0-based position in ``results``.
+
+    Each record is parsed by itself: a field of another type is null there and costs neither the record nor its page.
+    """
     good = parsed_pages(pages, feed).where("good")
-    return good.select(
+    texts = good.select(
         "page_uid",
         "source_file",
         "media_type",
@@ -92,6 +100,7 @@ def page_records(pages: DataFrame, feed: str = "discover") -> DataFrame:
         F.col("env.dates.maximum").alias("dates_maximum"),
         F.posexplode("env.results").alias("pos", "rec"),
     )
+    return texts.withColumn("rec", F.from_json("rec", schemas.TITLE_RECORD, _WHOLE_DOCUMENT))
 
 
 def discover_records(pages: DataFrame, keep_null_ids: bool = False) -> DataFrame:
@@ -140,7 +149,7 @@ _OFFER_INDEX = f"struct<id: bigint, {CORRUPT}: string>"
 
 def _index(log: DataFrame, index_schema: str) -> DataFrame:
     probe = F.from_json(F.col("body"), index_schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    good = (F.col("status") == 200) & probe.isNotNull() & probe[CORRUPT].isNull()
+    good = (F.col("status") == 200) & probe.isNotNull() & probe[CORRUPT].isNull() & _one_value(F.col("body"))
     return log.withColumn("_probe", probe).withColumn("good", F.coalesce(good, F.lit(False)))
 
 
@@ -223,11 +232,14 @@ def read_change_feed(spark: SparkSession, path: str) -> DataFrame:
     ).where(F.col("id").isNotNull())
 
 
-def current_pages(pages: DataFrame, feed: str, max_pages: int = 100) -> DataFrame:
-    """Good pages within the current listing: ``page <= least(total_pages, max_pages)``.
+def current_pages(pages: DataFrame, feed: str, max_pages: int | None = None) -> DataFrame:
+    """Good pages within the current listing: up to the ``total_pages`` that its latest landed page names.
 
-    Stale pages (beyond the latest ``total_pages``, for instance left from a longer earlier run) and
-    pages over the paging cap are left out.
+    A listing is a feed's media type, requested year and region. Later pages, left from a longer earlier run, are left
+    out. ``max_pages`` is for services that serve no more pages than that.
     """
     good = parsed_pages(pages, feed).where("good")
-    return good.where(F.col("page") <= F.least(F.coalesce(F.col("env.total_pages"), F.lit(max_pages)), F.lit(max_pages)))
+    listing = Window.partitionBy("media_type", "req_year", "region")
+    total = F.max_by(F.col("env.total_pages"), F.struct("landed_at", "page_uid")).over(listing)
+    current = good.withColumn("_total", total).where(F.col("_total").isNull() | (F.col("page") <= F.col("_total"))).drop("_total")
+    return current if max_pages is None else current.where(F.col("page") <= max_pages)

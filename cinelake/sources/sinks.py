@@ -6,7 +6,7 @@ partition by partition (dynamic overwrite): partitions absent from the output ar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,10 +36,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     """Replace exactly the partitions of ``by`` present in ``df``; others stay as they are.
 
-    Rows are clustered by the partition columns first so each task writes few files.
+    Rows are clustered by the partition columns first so each task writes few files; a large partition is split
+    over several tasks.
     """
     (
-        df.repartition(*[F.col(c) for c in by])
+        df.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
@@ -52,12 +53,13 @@ def overwrite_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def publish(df: DataFrame, path: str, by: list[str], probe: DataFrame | None = None) -> int:
+def publish(df: DataFrame, path: str, by: list[str], probe: DataFrame | None = None, order: tuple[Column, ...] = ()) -> int:
     """Full partitioned overwrite that never replaces a table with nothing.
 
     Empty input keeps the old data and returns 0. ``probe`` may name a cheaper frame that is empty
     exactly when ``df`` is (the driving side of a chain of left joins). The row count is observed
-    during the write itself; a write that yields no rows from non-empty input raises.
+    during the write itself; a write that yields no rows from non-empty input raises. A large partition is written by
+    several tasks, and each file is sorted by ``order``.
     """
     if (df if probe is None else probe).isEmpty():
         return 0
@@ -66,8 +68,8 @@ def publish(df: DataFrame, path: str, by: list[str], probe: DataFrame | None = N
     seen = Observation("published")
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     (
-        observed.repartition(*[F.col(c) for c in by])
-        .sortWithinPartitions(*by)
+        observed.hint("rebalance", *by)
+        .sortWithinPartitions(*by, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*by)
@@ -96,7 +98,7 @@ def register_table(spark: SparkSession, name: str, path: str, env: str | None =
 
 def remove_partition(spark: SparkSession, path: str, spec: dict[str, str]) -> bool:
     """Delete one partition folder of a table this job writes (used when a rewrite leaves it empty)."""
-    sub = "/".join(f"{k}={v}" for k, v in spec.items())
+    sub = "/".join(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in spec.items())
     fs, jpath = _jvm_path(spark, f"{path.rstrip('/')}/{sub}")
     if fs.exists(jpath):
         return bool(fs.delete(jpath, True))
