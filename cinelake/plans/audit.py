@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import quality as Q
+from cinelake.operators.details import parse_details
 from cinelake.operators.offers import good_offer_fetches
 from cinelake.plans.catalog import PROVIDERS_SQL, TITLES_SQL, _OFFERS_SQL
 from cinelake.plans.lake import AS_OF, Lake
+from cinelake.plans.serving import serving_table
 from cinelake.schemas import OFFER_TYPES
 from cinelake.session import lake_dir
 from cinelake.sources import sinks
@@ -229,7 +232,7 @@ def quality_results(lake: Lake) -> DataFrame:
     parts = []
     for media_type, title_col in (("movie", "title"), ("tv", "name")):
         rows = recs.where(F.col("media_type") == media_type).withColumnRenamed("title", title_col)
-        parts.append(Q.evaluate(rows, Q.discover_rules(title_col), ["source_table", "year"]))
+        parts.append(Q.evaluate(rows, Q.RULESETS[f"discover_{media_type}"], ["source_table", "year"]))
     return parts[0].unionByName(parts[1])
 
 
@@ -261,6 +264,28 @@ def quality_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.failure_digest(results)
 
 
+def table_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule results of every table that is judged as a whole: dimensions, details, offers, titles in theaters and the
+    serving table. The discover tables are judged by year in ``evaluate_quality``."""
+    lake = Lake(spark, tables_dir)
+    details, offers = parse_details(lake.latest_details), lake.offers()
+    tables = {
+        "configuration_countries": lake.countries,
+        "configuration_languages": lake.languages,
+        "now_playing_movie": lake.now_playing,
+        "discover_unified": serving_table(lake),
+    }
+    for media_type in ("movie", "tv"):
+        per_type = {"genre": lake.genres, "details": details, "watch_providers": offers, "watch_providers_ref": lake.providers}
+        tables |= {f"{name}_{media_type}": df.where(F.col("media_type") == media_type) for name, df in per_type.items()}
+    parts = []
+    for name, df in tables.items():
+        rules = Q.RULESETS[name]
+        used = df.select(*dict.fromkeys(column for rule in rules for column in rule.columns)).checkpoint(eager=True)
+        parts.append(Q.evaluate(used, rules, []).select(F.lit(name).alias("source_table"), "rule", "category", "outcome", "failing_rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------------------------------------------
 # Changes
 

@@ -15,6 +15,8 @@ from cinelake.operators import quality as Q
 from cinelake.operators.offers import explode_offers
 from cinelake.operators.requests import reply_reasons, trailing_counts
 from cinelake.operators.similarity import near_duplicates
+from cinelake.plans.audit import table_quality
+from cinelake.plans.catalog import ingest_genres
 
 
 def test_canonical_provider_names(spark):
@@ -143,6 +145,30 @@ def test_quality_rules_flag_seeded_defects(spark):
     assert digest[0].lines[0] == "[Completude] IsComplete title"
 
 
+def test_rules_by_table_name_flag_seeded_defects(spark):
+    def failed(name, rows, schema):
+        return {r.rule: r.failing_rows for r in Q.evaluate(spark.createDataFrame(rows, schema), Q.RULESETS[name], []).collect() if r.outcome == "Failed"}
+
+    offer = "id long, provider_id long, provider_name string, provider_type string"
+    assert failed("watch_providers_tv", [(1, 8, "A", "rent"), (1, 8, "A", "rent"), (1, 8, None, "ads"), (None, 8, "A", "buy")], offer) == {
+        "IsComplete id": 1, "IsComplete provider_name": 1, "IsUnique id provider_id provider_type": 2, "provider_type in ['flatrate', 'rent', 'buy']": 1,
+    }
+    seasons = "id long, number_of_seasons int, number_of_episodes int"
+    assert failed("details_tv", [(1, 0, 5), (2, None, 0), (3, 1, 1)], seasons) == {"number_of_seasons >= 1": 1, "number_of_episodes >= 1": 1}
+    assert failed("genre_movie", [], "id long, name string") == {"RowCount > 0": 0}
+
+
+def test_every_whole_table_is_judged(spark, sf0001):
+    found = table_quality(spark, sf0001).collect()
+    whole = {name: rules for name, rules in Q.RULESETS.items() if name not in ("discover_movie", "discover_tv")}
+    assert sorted((r.source_table, r.rule) for r in found) == sorted((name, rule.name) for name, rules in whole.items() for rule in rules)
+    failing = {(r.source_table, r.rule): r.failing_rows for r in found}
+    genres = [r.id for r in ingest_genres(spark, sf0001).where("media_type = 'tv'").collect()]
+    assert failing["genre_tv", "IsUnique id"] == sum(genres.count(i) > 1 for i in genres)
+    assert failing["discover_unified", "IsUnique id media_type"] == 0
+    assert all(r.outcome == "Passed" for r in found if r.rule.startswith("RowCount"))
+
+
 def test_trailing_counts_window_and_buckets(spark):
     base = datetime(2026, 3, 1, 23, 30)
     rows = [(1, 7, base), (2, 7, base + timedelta(seconds=3590)), (3, 7, base + timedelta(seconds=3700)), (4, 7, base + timedelta(seconds=3700)), (5, 8, base)]
