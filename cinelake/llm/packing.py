@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cinelake.llm.tokens import TextEncoder, tokenizer_definition
+from cinelake.llm.tokens import text_encoder, tokenizer_definition
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _ARROW = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in (c.split()[0] for c in PIECES.split(", "))])
@@ -72,7 +72,7 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = TextEncoder(definition.value), np.array([end_id], "<u4").tobytes()
+        encode, end = text_encoder(definition.value), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
         waiting: list[tuple] = []

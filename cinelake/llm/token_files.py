@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cinelake.llm import elias_fano
 from cinelake.llm.common import new_folder, stored
 from cinelake.llm.elias_fano import EliasFano
-from cinelake.llm.tokens import TextEncoder, tokenizer_definition
+from cinelake.llm.tokens import text_encoder, tokenizer_definition
 
 MAGIC = b"TOKENEF1"
 #: Bytes of an id, ids, documents without an identifier, smallest identifier, sizes of both lists.
@@ -88,7 +88,7 @@ def write_token_files(
     folder = new_folder(spark, "token-files")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, piece = TextEncoder(definition.value), TaskContext.get().partitionId(), 0
+        encode, part, piece = text_encoder(definition.value), TaskContext.get().partitionId(), 0
         system, path = fs.FileSystem.from_uri(folder)
         system.create_dir(path, recursive=True)
         width = 2 if encode.vocabulary <= 1 << 16 and end_id < 1 << 16 else 4

@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
+from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-#: Blanks and line breaks with the word after them. Byte-level pre-tokenizers always cut where such a piece begins.
-PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: Blanks and line breaks with the Latin letters after them, up to an ASCII sign or digit, or else with all up to the
+#: next blank. Byte-level pre-tokenizers always cut where such a piece begins.
+PIECE = re.compile(r"[ \n]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[!-@\[-`{-~])|[^ \n]+)|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
@@ -26,16 +28,17 @@ def tokenizer_definition(path: str | None = None) -> str:
         return f.read()
 
 
-class TextEncoder:
+class TextEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does for the whole text.
 
     A byte-level tokenizer without a normalizer encodes each word with the blanks before it by itself, so
-    words met before are looked up. At most ``remembered`` words are kept; then the memory starts afresh.
-    Texts with other white space, and other kinds of tokenizers, are encoded in one piece.
-    Names of special tokens inside a text are ordinary text.
+    words met before are looked up: the encoder is a dictionary of their ids. At most about ``remembered`` words are
+    kept; then the memory starts afresh. Texts with other white space, and other kinds of tokenizers, are encoded in
+    one piece. Names of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 1_000_000):
+        super().__init__()
         parts = json.loads(definition)
         pre = parts.get("pre_tokenizer") or {}
         self._by_word = parts.get("normalizer") is None and pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")
@@ -43,21 +46,24 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._remembered = remembered
-        self._known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self._encode(piece)
+        return ids
 
     def __call__(self, text: str) -> bytes:
         if not self._by_word or OTHER_SPACE.search(text):
             return self._encode(text)
-        known = self._known
-        if len(known) > self._remembered:
-            known.clear()
-        out = []
-        for piece in PIECE.findall(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = known[piece] = self._encode(piece)
-            out.append(ids)
-        return b"".join(out)
+        if len(self) > self._remembered:
+            self.clear()
+        return b"".join(map(self.__getitem__, PIECE.findall(text)))
+
+
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """The encoder of this Python process; tasks that follow one another there share the words met before."""
+    return TextEncoder(definition)
