@@ -20,6 +20,9 @@ from cinelake.functions.nested import sql_text
 Detector = Callable[[str], Column]
 Translator = Callable[[DataFrame], DataFrame]
 
+#: The localized texts of a title: source and target column of each.
+TITLE_TEXTS = {"overview": ("overview_en", "overview_pt"), "tagline": ("tagline", "tagline_pt"), "keywords": ("keywords", "keywords_pt")}
+
 
 def prefix_detector(prefix: str = "[PT] ", marked: str = "pt", other: str = "en") -> Detector:
     """Detector that answers ``marked`` for text starting with ``prefix``, ``other`` for any other
@@ -104,12 +107,14 @@ def resolve_translation(
 
     texts = out.where("eligible").select(F.col(source).alias("text")).distinct()
     done = translate(texts).withColumnRenamed("text", "_src")
-    out = out.join(done, out[source] == done["_src"], "left")
+    # Rows without a text to translate get keys of their own, so that they do not meet in one task.
+    out = out.withColumn("_text", F.when(F.col("eligible"), F.col(source)).otherwise(F.concat(F.lit("\0"), F.monotonically_increasing_id())))
+    out = out.join(done, out["_text"] == done["_src"], "left")
     out = out.withColumn(target, F.when(F.col("eligible"), F.col("translated")).otherwise(F.col(target)))
     out = out.withColumn(attempts, F.when(F.col("eligible"), F.col(attempts) + 1).otherwise(F.col(attempts)))
     out = out.withColumn(target_lang, F.when(F.col("eligible"), detect(target)).otherwise(F.col(target_lang)))
     needs = has_source & ~F.coalesce(F.col(target_lang) == language, F.lit(False))
-    return out.withColumn("needs_translation", F.coalesce(needs, F.lit(False))).drop("_src", "translated")
+    return out.withColumn("needs_translation", F.coalesce(needs, F.lit(False))).drop("_src", "_text", "translated")
 
 
 def reuse_translation(current: DataFrame, previous: DataFrame, key: Sequence[str], source: str, target: str) -> DataFrame:
@@ -131,6 +136,46 @@ def reuse_translation(current: DataFrame, previous: DataFrame, key: Sequence[str
     return j.withColumn(target, F.when(F.col("reused"), F.col("_prev_target")).otherwise(F.col(target))).drop("_prev_source", "_prev_target")
 
 
+def localize_texts(rows: DataFrame, detect: Detector, translate: Translator, previous: DataFrame | None = None, key: Sequence[str] = ("media_type", "id")) -> DataFrame:
+    """``rows`` (one per ``key``) with the target columns of ``TITLE_TEXTS`` filled.
+
+    A missing target is taken from ``previous`` where the source has not changed, else translated. All fields
+    go through one translation run, so a text that stands in several rows or fields is translated once. Attempts
+    stored in ``rows`` count on. Adds ``*_translation_attempts``, ``*_needs_translation`` and ``*_reused``.
+    """
+    key = list(key)
+
+    def stacked(df: DataFrame) -> DataFrame:
+        def known(column: str, kind: str) -> Column:
+            return (F.col(column) if column in df.columns else F.lit(None)).cast(kind)
+
+        texts = [
+            F.struct(F.lit(field).alias("field"), F.col(source).alias("source"), known(target, "string").alias("target"), known(f"{field}_translation_attempts", "int").alias("attempts"))
+            for field, (source, target) in TITLE_TEXTS.items()
+        ]
+        return df.select(*key, F.explode(F.array(*texts)).alias("_t")).select(*key, "_t.*")
+
+    texts = stacked(rows)
+    if previous is None:
+        texts = texts.withColumn("reused", F.lit(False))
+    else:
+        texts = reuse_translation(texts, stacked(previous), [*key, "field"], "source", "target")
+    done = resolve_translation(texts, "source", "target", detect, translate)
+    found = {}
+    for field, (_, target) in TITLE_TEXTS.items():
+        names = {"target": target, "attempts": f"{field}_translation_attempts", "needs_translation": f"{field}_needs_translation", "reused": f"{field}_reused"}
+        found |= {name: F.max(F.when(F.col("field") == field, F.col(value))).alias(name) for value, name in names.items()}
+    return rows.drop(*found).join(done.groupBy(*key).agg(*found.values()), key, "left")
+
+
+def localize_names(dimension: DataFrame, detect: Detector, translate: Translator) -> DataFrame:
+    """``dimension`` with ``name_pt`` filled from ``english_name``; names already known are kept as they are."""
+    known = F.coalesce(F.length("name_pt") > 0, F.lit(False))
+    rows = dimension.withColumn("_source", F.when(~known, F.col("english_name"))).withColumn("_target", F.lit(None).cast("string"))
+    done = resolve_translation(rows, "_source", "_target", detect, translate, attempts="name_translation_attempts")
+    return done.withColumn("name_pt", F.when(known, F.col("name_pt")).otherwise(F.col("_target"))).select(*dimension.columns)
+
+
 def within_budget(df: DataFrame, scope: str, key: str, cost: str, budget: int = 6000) -> DataFrame:
     """Rows admitted to a paid fallback while the character budget of their scope lasts.
 

@@ -11,12 +11,13 @@ from pyspark.sql import types as T
 
 from cinelake.operators import incremental as M
 from cinelake.operators.dedupe import keep_best, latest_fetch
+from cinelake.operators.localize import localize_texts, prefix_detector, prefix_translator
 from cinelake.operators.offers import document_offers, good_offer_fetches
 from cinelake.operators.details import month_start, parse_details
 from cinelake.plans.lake import AS_OF, CUTOFF, REFRESH_YEAR, Lake
 from cinelake.session import lake_dir
 from cinelake.sources import sinks
-from cinelake.sources.landed import with_offer_document
+from cinelake.sources.landed import with_detail_document, with_offer_document
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -238,46 +239,20 @@ def resume_backfill(spark: SparkSession, tables_dir: str, job: str = "details",
     return pending_units(marks, job, start_year, end_year)
 
 
-ENRICHED_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("fetch_id", T.LongType()),
-        T.StructField("processed_date", T.DateType()),
-        T.StructField("overview_en", T.StringType()),
-        T.StructField("overview_pt", T.StringType()),
-        T.StructField("tagline_pt", T.StringType()),
-        T.StructField("keywords", T.StringType()),
-        T.StructField("keywords_pt", T.StringType()),
-        T.StructField("overview_translation_attempts", T.IntegerType()),
-        T.StructField("media_type", T.StringType()),
-        T.StructField("year", T.StringType()),
-    ]
-)
-
-
-def _enriched_rows(lake: Lake, fetches: DataFrame) -> DataFrame:
-    """Parsed and localized detail rows of the given (already chosen) fetches."""
-    from cinelake.operators import localize as L
-    from cinelake.sources.landed import with_detail_document
-
-    rows = parse_details(with_detail_document(fetches))
-    detect, translate = L.prefix_detector(), L.prefix_translator()
-    out = L.resolve_translation(rows, "overview_en", "overview_pt", detect, translate, attempts="overview_translation_attempts")
-    out = L.resolve_translation(
-        out.withColumn("keywords_pt", F.lit(None).cast("string")), "keywords", "keywords_pt", detect, translate,
-        attempts="keywords_translation_attempts", source_lang="kw_lang", target_lang="kw_lang_pt",
-    )
-    return out.select(*[f.name for f in ENRICHED_SCHEMA.fields])
+def _enriched_rows(fetches: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Parsed and localized detail rows of the given (already chosen) fetches; unchanged texts keep the translation in ``previous``."""
+    rows = parse_details(with_detail_document(fetches)).checkpoint(eager=True)
+    return localize_texts(rows, prefix_detector(), prefix_translator(), previous)
 
 
 def enrich_year(spark: SparkSession, tables_dir: str, year: str = REFRESH_YEAR, as_of: str = AS_OF, force: bool = False, region: str = "BR") -> DataFrame:
     """Monthly enrichment of requested ``year`` as of ``as_of``.
 
-    1. The detail and offer tables hold the catalog state before the month (seeded from the logs
-       when absent).
+    1. The detail and offer tables are stored as they stood before the month, so a repeated run gives the
+       same rows.
     2. Titles of the year not yet processed this month (all of them with ``force``) take their latest
        good detail fetch up to ``as_of``; fetches are read from the landed log, not refetched.
-    3. Those rows are parsed, localized and upserted into their release-year partitions.
+    3. Those rows are parsed, localized (unchanged texts keep their translation) and upserted into their release-year partitions.
     4. Titles of the year whose offers are stale get their latest offer set, replacing the old one.
 
     Returns the refreshed titles with their stored detail row and offer count.
@@ -287,25 +262,23 @@ def enrich_year(spark: SparkSession, tables_dir: str, year: str = REFRESH_YEAR,
     good = lake.detail_log.where(F.col("good") & (F.length("date_text") > 0))
     details_path = lake_dir(spark, tables_dir, "details_enriched")
     offers_path = lake_dir(spark, tables_dir, "offers_enriched")
-    if not sinks.path_exists(spark, details_path):
-        before = latest_fetch(good.where(F.to_date("fetched_at") < start))
-        _enriched_rows(lake, before).write.mode("overwrite").partitionBy("media_type", "year").parquet(details_path)
+    before = _enriched_rows(latest_fetch(good.where(F.to_date("fetched_at") < start)))
+    before.write.mode("overwrite").partitionBy("media_type", "year").parquet(details_path)
+    stored = spark.read.schema(before.schema).parquet(details_path)
     offer_good = good_offer_fetches(lake.offer_docs)
-    if not sinks.path_exists(spark, offers_path):
-        _offer_rows(latest_fetch(offer_good.where(F.to_date("fetched_at") < start)), region).write.mode("overwrite").partitionBy(
-            "media_type", "month"
-        ).parquet(offers_path)
+    _offer_rows(latest_fetch(offer_good.where(F.to_date("fetched_at") < start)), region).write.mode("overwrite").partitionBy(
+        "media_type", "month"
+    ).parquet(offers_path)
 
     ids = lake.discover_records.where(F.col("year") == year).select("media_type", "id").distinct()
     if not force:
-        stored = spark.read.schema(ENRICHED_SCHEMA).parquet(details_path)
         this_month = stored.where(F.col("processed_date").between(start, F.lit(as_of).cast("date")))
         ids = ids.join(this_month.select("media_type", "id"), ["media_type", "id"], "left_anti")
     upto = good.where(F.to_date("fetched_at") <= F.lit(as_of).cast("date")).join(ids, ["media_type", "id"], "left_semi")
     # Both the refreshed rows and the stale-offer selection read the tables they then rewrite, so
     # they are materialised first.
-    fresh = _enriched_rows(lake, latest_fetch(upto)).checkpoint(eager=True)
-    M.upsert(spark, details_path, fresh, ["media_type", "id"], ["media_type", "year"], ENRICHED_SCHEMA)
+    fresh = _enriched_rows(latest_fetch(upto), stored).checkpoint(eager=True)
+    M.upsert(spark, details_path, fresh, ["media_type", "id"], ["media_type", "year"], before.schema)
 
     stored_offers = spark.read.schema(OFFER_ROW_SCHEMA).parquet(offers_path)
     current = stored_offers.groupBy("media_type", "id").agg(F.min("updated_date").alias("oldest")).where(F.col("oldest") >= start)
@@ -317,11 +290,11 @@ def enrich_year(spark: SparkSession, tables_dir: str, year: str = REFRESH_YEAR,
         ["media_type", "id"], ["media_type", "month"], OFFER_ROW_SCHEMA,
     )
 
-    details = spark.read.schema(ENRICHED_SCHEMA).parquet(details_path).join(fresh.select("media_type", "id"), ["media_type", "id"], "left_semi")
+    details = spark.read.schema(before.schema).parquet(details_path).join(fresh.select("media_type", "id"), ["media_type", "id"], "left_semi")
     counts = spark.read.schema(OFFER_ROW_SCHEMA).parquet(offers_path).groupBy("media_type", "id").agg(F.count(F.lit(1)).alias("offers"))
     out = details.join(counts, ["media_type", "id"], "left")
     return out.select(
-        "media_type", "id", "year", "fetch_id", "processed_date", "overview_pt", "keywords_pt", "overview_translation_attempts",
+        "media_type", "id", "year", "fetch_id", "processed_date", "overview_pt", "keywords_pt", "overview_translation_attempts", "overview_reused",
         F.coalesce("offers", F.lit(0)).cast("bigint").alias("offers"),
     )
 
@@ -373,8 +346,7 @@ def run_backfill(spark: SparkSession, ledger_path: str, job: str, start_year: in
 def refresh_changed(spark: SparkSession, tables_dir: str, matched: DataFrame, as_of: str, region: str = "BR") -> list[dict]:
     """Refresh the details and offers of changed catalog titles, each under its release year.
 
-    The stored detail and offer tables hold the state before the week of changes (seeded from the
-    logs when absent). Matched titles take their latest good fetches before ``as_of``; their detail
+    The detail and offer tables are stored as they stood before the week of changes. Matched titles take their latest good fetches before ``as_of``; their detail
     rows are upserted into their release-year partitions and their offer sets replaced; then the
     touched detail partitions are repaired (latest processed row per title). Returns the touched
     ``(media_type, year)`` partitions.
@@ -385,26 +357,29 @@ def refresh_changed(spark: SparkSession, tables_dir: str, matched: DataFrame, as
     good = lake.detail_log.where(F.col("good") & (F.length("date_text") > 0))
     details_path = lake_dir(spark, tables_dir, "details_changes")
     offers_path = lake_dir(spark, tables_dir, "offers_changes")
-    if not sinks.path_exists(spark, details_path):
-        _enriched_rows(lake, latest_fetch(good.where(F.to_date("fetched_at") < start))).write.mode("overwrite").partitionBy(
-            "media_type", "year"
-        ).parquet(details_path)
+    before = _enriched_rows(latest_fetch(good.where(F.to_date("fetched_at") < start)))
+    before.write.mode("overwrite").partitionBy("media_type", "year").parquet(details_path)
+    stored = spark.read.schema(before.schema).parquet(details_path)
     offer_good = good_offer_fetches(lake.offer_docs)
-    if not sinks.path_exists(spark, offers_path):
-        _offer_rows(latest_fetch(offer_good.where(F.to_date("fetched_at") < start)), region).write.mode("overwrite").partitionBy(
-            "media_type", "month"
-        ).parquet(offers_path)
+    years = latest_fetch(good.where(F.col("fetched_at") < cut)).select("media_type", "id", F.substring("date_text", 1, 4).alias("year"))
+
+    def offers_by_year(fetches: DataFrame) -> DataFrame:
+        rows = document_offers(with_offer_document(fetches), region).join(years, ["media_type", "id"], "left")
+        return rows.withColumn("year", F.coalesce("year", F.lit("undated"))).select(*[c if c != "month" else "year" for c in OFFER_ROW_SCHEMA.names])
+
+    offers_before = offers_by_year(latest_fetch(offer_good.where(F.to_date("fetched_at") < start)))
+    offers_before.write.mode("overwrite").partitionBy("media_type", "year").parquet(offers_path)
 
     keys = matched.select("media_type", "id").distinct()
-    fresh = _enriched_rows(lake, latest_fetch(good.where(F.col("fetched_at") < cut).join(keys, ["media_type", "id"], "left_semi")))
+    fresh = _enriched_rows(latest_fetch(good.where(F.col("fetched_at") < cut).join(keys, ["media_type", "id"], "left_semi")), stored)
     fresh = fresh.checkpoint(eager=True)
-    M.upsert(spark, details_path, fresh, ["media_type", "id"], ["media_type", "year"], ENRICHED_SCHEMA)
+    M.upsert(spark, details_path, fresh, ["media_type", "id"], ["media_type", "year"], before.schema)
     latest_offers = latest_fetch(offer_good.where(F.col("fetched_at") < cut).join(keys, ["media_type", "id"], "left_semi")).checkpoint(eager=True)
     M.replace_groups(
-        spark, offers_path, _offer_rows(latest_offers, region), latest_offers.select("media_type", "id").distinct(),
-        ["media_type", "id"], ["media_type", "month"], OFFER_ROW_SCHEMA,
+        spark, offers_path, offers_by_year(latest_offers), latest_offers.select("media_type", "id").distinct(),
+        ["media_type", "id"], ["media_type", "year"], offers_before.schema,
     )
     touched = fresh.select("media_type", "year").distinct()
     order = [F.col("processed_date").desc(), F.col("fetch_id").desc()]
-    M.repair_duplicates(spark, details_path, ["media_type", "year"], ["id"], order, ENRICHED_SCHEMA, partitions=touched)
+    M.repair_duplicates(spark, details_path, ["media_type", "year"], ["id"], order, before.schema, partitions=touched)
     return [r.asDict() for r in touched.collect()]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.operators import pools
 from cinelake.operators.details import parse_details
 from cinelake.operators.display import format_records, sample_pool
+from cinelake.operators.localize import localize_names, localize_texts, prefix_detector, prefix_translator
 from cinelake.operators.requests import positive_terms
 from cinelake.operators.unify import build_unified as unify
 from cinelake.plans.lake import AS_OF, Lake
@@ -17,15 +18,17 @@ from cinelake.sources import sinks
 
 def _serving(lake: Lake) -> tuple[DataFrame, DataFrame]:
     titles = lake.titles.checkpoint(eager=True)
-    details = parse_details(lake.latest_details).checkpoint(eager=True)
-    table = unify(titles, details, lake.offers(), lake.providers, lake.genres, lake.languages, lake.countries, lake.now_playing)
+    backends = prefix_detector(), prefix_translator()
+    details = localize_texts(parse_details(lake.latest_details).checkpoint(eager=True), *backends).checkpoint(eager=True)
+    languages, countries = (localize_names(names, *backends) for names in (lake.languages, lake.countries))
+    table = unify(titles, details, lake.offers(), lake.providers, lake.genres, languages, countries, lake.now_playing)
     return titles, table
 
 
 def serving_table(lake: Lake) -> DataFrame:
     """The serving-table plan over one catalog folder.
 
-    Deduplicated titles and parsed latest details feed several branches of the join (the main chain,
+    Texts and names without a Portuguese version are translated. Deduplicated titles and parsed latest details feed several branches of the join (the main chain,
     related-title and label resolution); both are written once as reliable checkpoints in the
     shared folder, so the JSON documents are parsed once and the branches read the stored rows.
     """
