@@ -137,15 +137,16 @@ NEUTRAL = TextScorer(np.zeros(1), -50.0, 4)
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> TextScorer:
     """Fits the classifier on about ``per_class`` labelled documents of either class, chosen by a hash of their ids.
 
-    Null labels and documents without text are left out. Where those chosen are all of one class, every text scores 0.
+    Only the ids chosen are sent to the tasks, and their number does not grow with the corpus, so no text is shuffled
+    but theirs. Null labels and documents without text are left out. Where those chosen are all of one class, every text scores 0.
     """
     known = labels.select(labels[id_col].alias("_id"), labels[label_col].cast("int").alias("_label")).where("_label in (0, 1)")
     counts = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     if len(counts) < 2:
         return NEUTRAL
     share = F.when(F.col("_label") == 1, F.lit(per_class / counts[1])).otherwise(F.lit(per_class / counts[0]))
-    chosen = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = docs.select(docs[id_col].alias("_id"), docs[text_col].cast("string").alias("_text")).join(chosen, "_id").where("_text is not null").orderBy("_id").select("_text", "_label").collect()
+    chosen = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000).distinct()
+    rows = docs.select(docs[id_col].alias("_id"), docs[text_col].cast("string").alias("_text")).join(F.broadcast(chosen), "_id").where("_text is not null").orderBy("_id").select("_text", "_label").collect()
     rows = [r for r in rows if WORD.search(r["_text"])]
     if len({r["_label"] for r in rows}) < 2:
         return NEUTRAL
