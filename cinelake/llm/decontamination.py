@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -50,17 +51,16 @@ class ItemIndex:
         Passages are two windows long and begin at every window, so each holds whole any item that starts in its
         first half. Items of a block are scored only where the block's bound reaches ``least``.
         """
-        get = self.terms.get
-        coded = [np.array([get(w, -1) for w in words], np.int64) for words in texts]
-        sizes = np.array([len(x) for x in coded])
+        sizes = np.array([len(words) for words in texts])
         if not sizes.sum():
             return
         chunks = -(-sizes // self.window) + 1
         first_chunk = np.cumsum(chunks) - chunks
-        term = np.concatenate(coded)
-        text = np.repeat(np.arange(len(coded)), sizes)
-        at = np.arange(len(term)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        text, at, term = (x[term >= 0] for x in (text, at, term))
+        term = np.fromiter(map(self.terms.get, chain.from_iterable(texts), repeat(-1)), np.int64, sizes.sum())
+        place = np.flatnonzero(term >= 0)
+        term, ends = term[place], np.cumsum(sizes)
+        text = np.searchsorted(ends, place, "right")
+        at = place - (ends - sizes)[text]
         chunk = first_chunk[text] + at // self.window
         # A word counts once a passage: chunk c belongs to the passages that begin at c - 1 and at c.
         key = np.concatenate([chunk, np.maximum(chunk - 1, first_chunk[text])]) * len(self.terms) + np.concatenate([term, term])
