@@ -31,7 +31,7 @@ class ItemIndex:
     Weights are divided by an item's score for its own text, so 1 means that a passage holds all its words.
     """
 
-    def __init__(self, items: list[tuple[int, str]], weight: dict[str, float], mean: float, block: int = 16):
+    def __init__(self, items: list[tuple[int, str]], weight: dict[str, float], mean: float, block: int = 4):
         self.items = [(i, words, question_length(text)) for i, text in items if (words := WORD.findall(text.lower()))]
         self.block = block
         self.window = max((len(w) for _, w, _ in self.items), default=1)
