@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.common import stored
+from cinelake.llm.common import pairs_between_components, stored
 from cinelake.operators.graph import component_labels
 
 WORD = re.compile(r"[^\W_]+")
 SHINGLE = 5
-SKETCHES = "doc_id long, text_key long, sketches array<long>"
+SKETCHES = "doc_id long, text_key long, shingles long, sketches array<long>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,27 +114,30 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def sketch_documents(docs: DataFrame, id_col: str, text_col: str, sketches: int, size: int) -> DataFrame:
-    """``doc_id``, ``text_key`` (equal for texts of equal words) and order sketches of every document."""
+    """``doc_id``, ``text_key`` (equal for texts of equal words), number of shingles and order sketches of every document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            keys, found = [], []
+            keys, sizes, found = [], [], []
             for text in batch.column(1):
                 shingles = shingler(text.as_py())
+                sizes.append(len(shingles))
                 keys.append(int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True))
                 found.append(order_sketches(shingles, sketches, size) if len(shingles) else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "text_key", "sketches"])
+            columns = [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "shingles", "sketches"])
 
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text")).where("doc_id is not null").mapInArrow(sketch, SKETCHES)
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` worth aligning, from ``doc_id, sketches`` of different texts.
+def leader_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` to align first, from ``doc_id, sketches`` of different texts.
 
     Texts meet under each sketch and under each two neighbouring sketches. There every text is paired with one leader,
     not with all others: the text whose sketches most texts share. That is the source from which a group's copies were
-    edited, or the one closest to it. The longer keys part texts that only quote the same passage.
+    edited, or the one closest to it. The longer keys part texts that only quote the same passage. This links most of
+    each group with few pairs; ``remaining_pairs`` has the others.
     """
     after = F.concat(F.slice("sketches", 2, F.greatest(F.size("sketches") - 1, F.lit(0))), F.slice("sketches", 1, 1))
     keys = F.concat(
@@ -148,17 +151,31 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return members.join(leaders, "key").where("doc_id != leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
+def remaining_pairs(texts: DataFrame, components: DataFrame, aligned: DataFrame, least: float) -> DataFrame:
+    """All other pairs ``(a, b)`` that share a sketch, from ``doc_id, shingles, sketches``: those in different
+    ``components`` that are not ``aligned`` yet. Only texts too different in length for ``least`` are left out."""
+    labelled = texts.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    members = labelled.select(F.col("doc_id").alias("id"), F.coalesce("component", "doc_id").alias("component"), F.array("shingles").alias("traits"), F.posexplode("sketches").alias("place", "sketch"))
+    members = members.select(F.xxhash64("place", "sketch").alias("bucket"), "id", "component", "traits")
+
+    def fits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.minimum(a, b)[:, 0] >= least * np.maximum(a, b)[:, 0]
+
+    return pairs_between_components(members, fits).join(aligned, ["a", "b"], "left_anti")
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text", sketches: int = 16, size: int = 3) -> DataFrame:
     """``doc_id, group_id, kept`` for every document: ``group_id`` is the smallest id in its group of near duplicates.
 
     Texts of equal words form a group at once; one of each is compared further. Pairs below a similarity of ``least``
     are never linked. Null and empty texts are equal to each other. Repeated ids count as one document. Rows
-    without an id are not listed: nothing can name them. At a similarity of 0.8, two texts meet under a given sketch
-    in about half of all cases, so a pair that shares a leader is missed about once in 100,000.
+    without an id are not listed: nothing can name them. All texts that share a sketch are compared, unless other links
+    join them already. At a similarity of 0.8, two texts share a given sketch in about half of all cases, so a pair is
+    missed about once in 100,000.
     """
     documents = stored(sketch_documents(docs, id_col, text_col, sketches, size), "order-sketches")
-    classes = documents.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.first("sketches").alias("sketches"))
-    pairs = stored(candidate_pairs(classes.select(F.col("first").alias("doc_id"), "sketches")), "near-duplicate-pairs")
+    classes = documents.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.first("shingles").alias("shingles"), F.first("sketches").alias("sketches"))
+    different = classes.select(F.col("first").alias("doc_id"), "shingles", "sketches")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
@@ -170,12 +187,21 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8, id_col: str = "do
             like = [aligned_similarity(*(np.frombuffer(x.as_py(), np.uint64) for x in row), least) for row in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(like, pa.float64())], names=["src", "dst", "similarity"])
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text")).join(named, "doc_id")
-    shingles = stored(texts.mapInArrow(shingle, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "near-duplicate-texts")
-    left, right = (shingles.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_shingles")) for k in "ab")
-    links = pairs.join(left, "a").join(right, "b").select("a", "b", "a_shingles", "b_shingles").mapInArrow(align, "src long, dst long, similarity double").where(F.col("similarity") >= least)
-    found = component_labels(links.select("src", "dst")).select(F.col("id").alias("first"), "component")
+    def linked(pairs: DataFrame) -> DataFrame:
+        named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text")).join(named, "doc_id")
+        shingles = stored(texts.mapInArrow(shingle, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "near-duplicate-texts")
+        left, right = (shingles.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_shingles")) for k in "ab")
+        found = pairs.join(left, "a").join(right, "b").select("a", "b", "a_shingles", "b_shingles").mapInArrow(align, "src long, dst long, similarity double")
+        return stored(found.where(F.col("similarity") >= least).select("src", "dst"), "near-duplicate-links")
+
+    first = stored(leader_pairs(different), "near-duplicate-pairs")
+    links = linked(first)
+    others = remaining_pairs(different, component_labels(links), first, least)
+    # Pairs are few bytes each but long to align, so their number of parts is fixed rather than chosen by size.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = stored(others.repartition(parts, "a", "b"), "near-duplicate-pairs")
+    found = component_labels(links.unionByName(linked(others))).select(F.col("id").alias("first"), "component")
     groups = classes.select("text_key", "first").join(found, "first", "left").select("text_key", F.coalesce("component", "first").alias("group_id"))
     return documents.select("doc_id", "text_key").distinct().join(groups, "text_key").groupBy("doc_id").agg(F.min("group_id").alias("group_id")).withColumn("kept", F.col("doc_id") == F.col("group_id"))
 

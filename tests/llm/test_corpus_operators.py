@@ -212,6 +212,28 @@ def test_near_duplicates_match_all_pairs(spark, odd, none):
     assert drop_near_duplicates(none).count() == 0
 
 
+def test_copies_of_letters_with_one_template_are_found(spark):
+    rng = random.Random(2)
+
+    def words(n: int) -> list[str]:
+        return ["".join(rng.choice("bcdfghklmnprst") + rng.choice("aeiou") for _ in range(4)) for _ in range(n)]
+
+    template, letters = words(300), []
+    for _ in range(150):
+        for copied in (True, False):
+            letters.append([*template[:100], *words(17), *template[100:200], *words(17), *template[200:]])
+            if copied:
+                copy = list(letters[-1])
+                for i in rng.sample(range(len(copy)), 6):
+                    copy[i] = words(1)[0]
+                letters.append(copy)
+    shingles = [Shingler()(" ".join(t)) for t in letters]
+    assert aligned_similarity(shingles[0], shingles[2], 0.7) < 0.8
+    pairs = [i for i in range(0, len(letters), 3) if aligned_similarity(shingles[i], shingles[i + 1], 0.8) >= 0.8]
+    groups = {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(letters)], "doc_id long, text string")).collect()}
+    assert len(pairs) == 150 and [i for i in pairs if groups[i + 1] != groups[i]] == []
+
+
 def test_repeated_lines(spark, odd, none):
     a, b, c = prose(40, 1), prose(40, 2), prose(40, 3)
     edited = [*a[:20], "changed", *a[21:]]
