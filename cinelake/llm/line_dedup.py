@@ -1,4 +1,4 @@
-"""Fuzzy line deduplication: SimHash, pigeonhole blocks, edit similarity and connected groups.
+"""Fuzzy line deduplication: SimHash with pigeonhole blocks, MinHash of word pairs, edit similarity and connected groups.
 
 Lines are compared in lower case and without punctuation. Lines of fewer than five words are structure, such as
 headings and separators, and always stay.
@@ -23,25 +23,38 @@ WORD = re.compile(r"[^\W_]+")
 #: Blocks of a SimHash and bits in each. A word votes in one block only, so two lines that differ in up to four words
 #: agree on at least two blocks.
 BLOCKS, WIDTH = 6, 21
-LINES = "doc_id long, line int, line_key long, low_blocks long, high_blocks long"
+#: MinHash keys of a line, each of two minima over its neighbouring words. Unlike blocks, they do not fade with length:
+#: with every tenth word replaced, a key agrees in almost half of all cases; with every fifth, in a fifth.
+SKETCHES = 16
+_FACTORS = np.random.default_rng(1).integers(0, 1 << 63, (SKETCHES, 2), np.uint64) * np.uint64(2) + np.uint64(1)
+LINES = "doc_id long, line int, line_key long, low_blocks long, high_blocks long, sketches array<int>"
+
+
+def word_pair_sketches(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``SKETCHES`` keys of each line, from the 32-bit codes of all words and the place where each line starts."""
+    following = np.append(codes[1:], 0)
+    following[starts[1:] - 1] = 0
+    pairs = codes.astype(np.uint64) << np.uint64(32) | following.astype(np.uint64)
+    least = [[np.minimum.reduceat(pairs * x, starts) for x in two] for two in _FACTORS]
+    return np.stack([((a ^ (b * _FACTORS[0, 0])) >> np.uint64(32)).astype(np.uint32).view(np.int32) for a, b in least], axis=1)
 
 
 class LineHasher:
-    """Key and SimHash of normalised lines."""
+    """Key, SimHash and MinHash keys of normalised lines."""
 
     def __init__(self, remembered: int = 500_000):
         self._known: dict[str, int] = {}
         self._codes: list[bytes] = []
         self._remembered = remembered
 
-    def __call__(self, lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keys, then the first and the last three blocks. Each bit is the majority over the hashes of the line's
+    def __call__(self, lines: list[list[str]]) -> tuple[np.ndarray, ...]:
+        """Keys, the first and the last three blocks, and MinHash keys. Each bit is the majority over the hashes of the line's
         different words in its block; a block without words is 0."""
         if len(self._known) > self._remembered:
             self._known.clear()
             self._codes.clear()
         known, codes = self._known, self._codes
-        places, sizes = [], []
+        places, sizes, text = [], [], []
         for words in lines:
             different = set(words)
             sizes.append(len(different))
@@ -51,9 +64,10 @@ class LineHasher:
                     place = known[word] = len(codes)
                     codes.append(blake2b(word.encode(), digest_size=4).digest())
                 places.append(place)
+            text.extend(map(known.__getitem__, words))
         keys = np.array([int.from_bytes(blake2b(" ".join(words).encode(), digest_size=8).digest(), "little", signed=True) for words in lines], np.int64)
         if not lines:
-            return keys, keys, keys
+            return keys, keys, keys, np.zeros((0, SKETCHES), np.int32)
         used, place = np.unique(np.array(places), return_inverse=True)
         code = np.frombuffer(b"".join([codes[i] for i in used.tolist()]), "<u4").astype(np.int64)
         votes = np.zeros((len(used), BLOCKS, WIDTH), np.int8)
@@ -62,7 +76,8 @@ class LineHasher:
         majority = np.add.reduceat(votes.reshape(len(used), -1)[place], starts, dtype=np.int16).reshape(len(lines), BLOCKS, WIDTH) > 0
         blocks = majority @ (1 << np.arange(WIDTH))
         low, high = (blocks[:, i : i + 3] @ (1 << WIDTH * np.arange(3)) for i in (0, 3))
-        return keys, low, high
+        lengths = np.array([len(words) for words in lines])
+        return keys, low, high, word_pair_sketches(code[np.searchsorted(used, text)], np.cumsum(lengths) - lengths)
 
 
 def edit_similarity(a: list[str], b: list[str]) -> float:
@@ -79,7 +94,7 @@ def edit_similarity(a: list[str], b: list[str]) -> float:
 
 
 def hash_lines(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
-    """Key and SimHash of every line with ``least_words`` or more."""
+    """Key, SimHash and MinHash keys of every line with ``least_words`` or more."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = LineHasher()
@@ -94,17 +109,18 @@ def hash_lines(docs: DataFrame, id_col: str, text_col: str, least_words: int) ->
                             owners.append(doc)
                             numbers.append(i)
                             lines.append(words)
-                columns = [pa.array(owners, pa.int64()), pa.array(numbers, pa.int32()), *map(pa.array, hasher(lines))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "line_key", "low_blocks", "high_blocks"])
+                *hashes, sketches = hasher(lines)
+                columns = [pa.array(owners, pa.int64()), pa.array(numbers, pa.int32()), *map(pa.array, hashes), pa.array(list(sketches), pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "line_key", "low_blocks", "high_blocks", "sketches"])
 
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text")).where("doc_id is not null").mapInArrow(read, LINES)
 
 
 def _block_keys() -> Column:
-    """A key for each two blocks that both hold words."""
+    """A key for each two blocks that both hold words, and one for each MinHash key."""
     parts = [F.shiftright(half, WIDTH * i).bitwiseAND(F.lit((1 << WIDTH) - 1)) for half in ("low_blocks", "high_blocks") for i in range(3)]
     keys = [F.when((parts[a] > 0) & (parts[b] > 0), F.lit(i << 2 * WIDTH) + F.shiftleft(parts[a], WIDTH) + parts[b]) for i, (a, b) in enumerate(combinations(range(BLOCKS), 2))]
-    return F.explode(F.array_compact(F.array(*keys)))
+    return F.explode(F.concat(F.array_compact(F.array(*keys)), F.transform("sketches", lambda x, i: F.xxhash64(i, x))))
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, text_col: str, id_col: str, least: float) -> DataFrame:
@@ -113,7 +129,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, text_col: str, id_col: str,
     Each line that shares a block key is compared with the first one there and the one before it, not with all. Text
     is fetched only for such lines.
     """
-    firsts = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.first("low_blocks").alias("low_blocks"), F.first("high_blocks").alias("high_blocks"))
+    firsts = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.first("low_blocks").alias("low_blocks"), F.first("high_blocks").alias("high_blocks"), F.first("sketches").alias("sketches"))
     keyed = firsts.select("line_key", _block_keys().alias("block"))
     near = Window.partitionBy("block").orderBy("line_key")
     others = F.array_compact(F.array_distinct(F.array(F.lag("line_key").over(near), F.first("line_key").over(near))))

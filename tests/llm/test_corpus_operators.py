@@ -250,6 +250,22 @@ def test_repeated_lines(spark, odd, none):
     assert drop_repeated_lines(none).count() == 0
 
 
+def line_pairs_apart(spark, pairs: list[tuple[list[str], list[str]]]) -> int:
+    """How many pairs of similar lines do not end in one group."""
+    assert all(edit_similarity(a, b) >= 0.8 for a, b in pairs)
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(x for pair in pairs for x in pair)], "doc_id long, text string")
+    groups = {r["doc_id"]: r["group_id"] for r in repeated_lines(docs).collect()}
+    return sum(groups[2 * i] != groups[2 * i + 1] for i in range(len(pairs)))
+
+
+def test_long_similar_lines_are_grouped(spark):
+    pairs = []
+    for i in range(200):
+        line = prose(100 + 100 * (i % 2), i)
+        pairs.append((line, [f"edited{i}x{j}" if j % 10 == 3 else word for j, word in enumerate(line)]))
+    assert line_pairs_apart(spark, pairs) <= 2
+
+
 def test_leaked_items(spark, odd, none):
     items = [line for i in range(300) if (line := " ".join([*prose(20, i)[:14], "end.", *prose(9, 1000 + i)]).capitalize())]
     table = spark.createDataFrame([*enumerate(items), (900, None), (901, " "), (902, "...")], "item_id long, text string")
