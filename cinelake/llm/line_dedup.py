@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.common import stored
+from cinelake.llm.common import pairs_between_components, stored
 from cinelake.operators.graph import component_labels
 
 WORD = re.compile(r"[^\W_]+")
@@ -27,7 +27,7 @@ BLOCKS, WIDTH = 6, 21
 #: with every tenth word replaced, a key agrees in almost half of all cases; with every fifth, in a fifth.
 SKETCHES = 16
 _FACTORS = np.random.default_rng(1).integers(0, 1 << 63, (SKETCHES, 2), np.uint64) * np.uint64(2) + np.uint64(1)
-LINES = "doc_id long, line int, line_key long, low_blocks long, high_blocks long, sketches array<int>"
+LINES = "doc_id long, line int, line_key long, low_blocks long, high_blocks long, words long, low_parity long, high_parity long, sketches array<int>"
 
 
 def word_pair_sketches(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -48,8 +48,9 @@ class LineHasher:
         self._remembered = remembered
 
     def __call__(self, lines: list[list[str]]) -> tuple[np.ndarray, ...]:
-        """Keys, the first and the last three blocks, and MinHash keys. Each bit is the majority over the hashes of the line's
-        different words in its block; a block without words is 0."""
+        """Keys, the first and the last three blocks, numbers of words, parities in two halves, and MinHash keys. Each bit is the majority over the hashes of the line's
+        different words in its block; a block without words is 0. Each different word flips one of 128 parity bits, so
+        two lines differ in at least as many words as parities."""
         if len(self._known) > self._remembered:
             self._known.clear()
             self._codes.clear()
@@ -67,7 +68,7 @@ class LineHasher:
             text.extend(map(known.__getitem__, words))
         keys = np.array([int.from_bytes(blake2b(" ".join(words).encode(), digest_size=8).digest(), "little", signed=True) for words in lines], np.int64)
         if not lines:
-            return keys, keys, keys, np.zeros((0, SKETCHES), np.int32)
+            return *[keys] * 6, np.zeros((0, SKETCHES), np.int32)
         used, place = np.unique(np.array(places), return_inverse=True)
         code = np.frombuffer(b"".join([codes[i] for i in used.tolist()]), "<u4").astype(np.int64)
         votes = np.zeros((len(used), BLOCKS, WIDTH), np.int8)
@@ -77,7 +78,10 @@ class LineHasher:
         blocks = majority @ (1 << np.arange(WIDTH))
         low, high = (blocks[:, i : i + 3] @ (1 << WIDTH * np.arange(3)) for i in (0, 3))
         lengths = np.array([len(words) for words in lines])
-        return keys, low, high, word_pair_sketches(code[np.searchsorted(used, text)], np.cumsum(lengths) - lengths)
+        bit = (code & 63).astype(np.uint64)
+        halves = [np.where(code >> 6 & 1 == half, np.uint64(1) << bit, np.uint64(0)) for half in (0, 1)]
+        parities = [np.bitwise_xor.reduceat(half[place], starts).view(np.int64) for half in halves]
+        return keys, low, high, lengths, *parities, word_pair_sketches(code[np.searchsorted(used, text)], np.cumsum(lengths) - lengths)
 
 
 def edit_similarity(a: list[str], b: list[str]) -> float:
@@ -111,7 +115,7 @@ def hash_lines(docs: DataFrame, id_col: str, text_col: str, least_words: int) ->
                             lines.append(words)
                 *hashes, sketches = hasher(lines)
                 columns = [pa.array(owners, pa.int64()), pa.array(numbers, pa.int32()), *map(pa.array, hashes), pa.array(list(sketches), pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "line_key", "low_blocks", "high_blocks", "sketches"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "line_key", "low_blocks", "high_blocks", "words", "low_parity", "high_parity", "sketches"])
 
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text")).where("doc_id is not null").mapInArrow(read, LINES)
 
@@ -126,20 +130,18 @@ def _block_keys() -> Column:
 def similar_lines(docs: DataFrame, lines: DataFrame, text_col: str, id_col: str, least: float) -> DataFrame:
     """Links ``src, dst`` between keys of different lines whose edit similarity is ``least`` or more.
 
-    Each line that shares a block key is compared with the first one there and the one before it, not with all. Text
-    is fetched only for such lines.
+    Each line that shares a block key is first compared with the first one there and the one before it. That links most
+    of each group with few pairs. Then all lines that share a key, but are not joined yet, are compared, except
+    those whose lengths or parities show that they differ in too many words. Text is fetched only for such lines.
     """
-    firsts = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.first("low_blocks").alias("low_blocks"), F.first("high_blocks").alias("high_blocks"), F.first("sketches").alias("sketches"))
+    columns = ("low_blocks", "high_blocks", "words", "low_parity", "high_parity", "sketches")
+    firsts = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("place"), *(F.first(c).alias(c) for c in columns))
     keyed = firsts.select("line_key", _block_keys().alias("block"))
-    near = Window.partitionBy("block").orderBy("line_key")
+    bucket = Window.partitionBy("block")
+    near = bucket.orderBy("line_key")
     others = F.array_compact(F.array_distinct(F.array(F.lag("line_key").over(near), F.first("line_key").over(near))))
-    pairs = keyed.select(F.col("line_key").alias("dst"), others.alias("others")).select(F.explode("others").alias("src"), "dst").where("src != dst").distinct()
-    pairs = stored(pairs, "similar-line-pairs")
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("line_key")).distinct().join(firsts, "line_key")
-    wanted = wanted.groupBy("place.doc_id").agg(F.collect_list(F.struct("place.line", "line_key")).alias("lines"))
+    members = stored(keyed.select("block", "line_key", others.alias("others"), F.count(F.lit(1)).over(bucket).alias("n")).where("n > 1"), "similar-line-keys")
     text = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text")).dropDuplicates(["doc_id"])
-    texts = text.join(wanted, "doc_id").select(F.split("text", "\n").alias("text"), F.explode("lines").alias("at")).select("at.line_key", F.get("text", F.col("at.line")).alias("text"))
-    texts = stored(texts, "similar-line-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,8 +149,27 @@ def similar_lines(docs: DataFrame, lines: DataFrame, text_col: str, id_col: str,
             alike = pa.array([edit_similarity(x, y) >= least for x, y in zip(a, b, strict=True)], pa.bool_())
             yield batch.select([0, 1]).filter(alike)
 
-    left, right = (texts.select(F.col("line_key").alias(k), F.col("text").alias(f"{k}_text")) for k in ("src", "dst"))
-    return pairs.join(left, "src").join(right, "dst").select("src", "dst", "src_text", "dst_text").mapInArrow(compare, "src long, dst long")
+    def linked(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct().join(firsts.select("line_key", "place"), "line_key")
+        wanted = wanted.groupBy("place.doc_id").agg(F.collect_list(F.struct("place.line", "line_key")).alias("lines"))
+        texts = text.join(wanted, "doc_id").select(F.split("text", "\n").alias("text"), F.explode("lines").alias("at")).select("at.line_key", F.get("text", F.col("at.line")).alias("text"))
+        texts = stored(texts, "similar-line-texts")
+        left, right = (texts.select(F.col("line_key").alias(k), F.col("text").alias(f"{k}_text")) for k in "ab")
+        return stored(pairs.join(left, "a").join(right, "b").select(F.col("a").alias("src"), F.col("b").alias("dst"), "a_text", "b_text").mapInArrow(compare, "src long, dst long"), "similar-line-links")
+
+    def fits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        differ = np.bitwise_count((a[:, 1:] ^ b[:, 1:]).view(np.uint64)).sum(1, dtype=np.int64)
+        return np.maximum(differ, np.abs(a[:, 0] - b[:, 0])) <= (1 - least) * (a[:, 0] + b[:, 0]) + 1e-6
+
+    first = stored(members.select(F.explode("others").alias("a"), F.col("line_key").alias("b")).where("a != b").distinct(), "similar-line-pairs")
+    links = linked(first)
+    labels = component_labels(links).withColumnRenamed("id", "line_key")
+    traits = firsts.select("line_key", F.array("words", "low_parity", "high_parity").alias("traits")).join(labels, "line_key", "left")
+    # Up to three lines under a key have all been compared.
+    rest = members.where("n > 3").select("block", "line_key").join(traits, "line_key")
+    rest = rest.select(F.col("block").alias("bucket"), F.col("line_key").alias("id"), F.coalesce("component", "line_key").alias("component"), "traits")
+    left = stored(pairs_between_components(rest, fits).join(first, ["a", "b"], "left_anti"), "similar-line-pairs")
+    return links.unionByName(linked(left))
 
 
 def repeated_lines(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text", least_words: int = 5) -> DataFrame:

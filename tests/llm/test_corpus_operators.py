@@ -266,6 +266,16 @@ def test_long_similar_lines_are_grouped(spark):
     assert line_pairs_apart(spark, pairs) <= 2
 
 
+def test_similar_lines_of_one_template_are_grouped(spark):
+    # Every line shares 15 of 20 words with all others, and 18 with its copy.
+    template = prose(15, 1)
+    pairs = []
+    for i in range(1000):
+        own = [f"own{i}x{j}" for j in range(5)]
+        pairs.append(([*template, *own], [*template, *own[:3], f"edited{i}x3", f"edited{i}x4"]))
+    assert line_pairs_apart(spark, pairs) == 0
+
+
 def test_leaked_items(spark, odd, none):
     items = [line for i in range(300) if (line := " ".join([*prose(20, i)[:14], "end.", *prose(9, 1000 + i)]).capitalize())]
     table = spark.createDataFrame([*enumerate(items), (900, None), (901, " "), (902, "...")], "item_id long, text string")
