@@ -1,7 +1,7 @@
 """Fuzzy line deduplication: SimHash with pigeonhole blocks, MinHash of word pairs, edit similarity and connected groups.
 
-Lines are compared in lower case and without punctuation. Lines of fewer than five words are structure, such as
-headings and separators, and always stay.
+Lines are compared in lower case and without punctuation. Lines of fewer than five words are grouped only if their words
+are equal. Lines without words, such as blank ones and separators, always stay.
 """
 
 from __future__ import annotations
@@ -97,8 +97,8 @@ def edit_similarity(a: list[str], b: list[str]) -> float:
     return 2 * (len(b) - state.bit_count()) / max(1, len(a) + len(b))
 
 
-def hash_lines(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
-    """Key, SimHash and MinHash keys of every line with ``least_words`` or more."""
+def hash_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Key, SimHash and MinHash keys of every line that has words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = LineHasher()
@@ -109,7 +109,7 @@ def hash_lines(docs: DataFrame, id_col: str, text_col: str, least_words: int) ->
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
                     for i, line in enumerate((text.as_py() or "").split("\n")):
                         words = WORD.findall(line.lower())
-                        if len(words) >= least_words:
+                        if words:
                             owners.append(doc)
                             numbers.append(i)
                             lines.append(words)
@@ -173,13 +173,13 @@ def similar_lines(docs: DataFrame, lines: DataFrame, text_col: str, id_col: str,
 
 
 def repeated_lines(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text", least_words: int = 5) -> DataFrame:
-    """``doc_id, line, group_id, kept`` for every line that is compared; lines count from 0.
+    """``doc_id, line, group_id, kept`` for every line that has words; lines count from 0.
 
-    Equal and similar lines form connected groups, within a document and across all. The occurrence with the smallest
+    Equal lines, and similar ones of ``least_words`` or more, form connected groups, within a document and across all. The occurrence with the smallest
     document id and line number is kept. Rows without an id or text have no lines here.
     """
-    lines = stored(hash_lines(docs, id_col, text_col, least_words), "line-hashes")
-    links = similar_lines(docs, lines, text_col, id_col, least)
+    lines = stored(hash_lines(docs, id_col, text_col), "line-hashes")
+    links = similar_lines(docs, lines.where(F.col("words") >= least_words), text_col, id_col, least)
     groups = component_labels(links).select(F.col("id").alias("line_key"), "component")
     grouped = lines.select("doc_id", "line", "line_key").join(groups, "line_key", "left").select("doc_id", "line", F.coalesce("component", "line_key").alias("group_id"))
     first = grouped.groupBy("group_id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
@@ -188,7 +188,7 @@ def repeated_lines(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
 
 def drop_repeated_lines(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one occurrence of each group of similar lines. All rows stay; a text that repeats others' lines only
-    becomes empty or keeps its short lines. Rows without an id or text, and other columns, are left as they are."""
+    becomes empty or keeps its lines without words. Rows without an id or text, and other columns, are left as they are."""
     gone = repeated_lines(docs, least, id_col, text_col).where("not kept").groupBy("doc_id").agg(F.collect_set("line").alias("_gone")).withColumnRenamed("doc_id", "_of")
     left = F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))

@@ -90,7 +90,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of five words or more with its group of similar lines, and whether it is the one to keep."""
+    """Every line that has words with its group of similar lines, and whether it is the one to keep."""
     return repeated_lines(read_table(spark, tables_dir, "documents"))
 
 

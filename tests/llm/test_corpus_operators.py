@@ -242,8 +242,8 @@ def test_repeated_lines(spark, odd, none):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert edit_similarity(a, edited) == pytest.approx(0.975)
     kept = {(r["doc_id"], r["line"]): r["kept"] for r in repeated_lines(docs).collect()}
-    assert kept == {(0, 0): True, (0, 2): True, (1, 0): False, (2, 0): True, (2, 1): False}
-    assert [r["text"] for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [texts[0], "short line", line(c), None]
+    assert kept == {(0, 0): True, (0, 1): True, (0, 2): True, (1, 0): False, (1, 1): False, (2, 0): True, (2, 1): False}
+    assert [r["text"] for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [texts[0], "", line(c), None]
     found = drop_repeated_lines(odd)
     assert found.columns == odd.columns and found.count() == odd.count()
     assert {r["text"] for r in found.where("doc_id = 7").collect()} == {"and and and and and and"}
@@ -276,6 +276,14 @@ def test_similar_lines_of_one_template_are_grouped(spark):
     assert line_pairs_apart(spark, pairs) == 0
 
 
+def test_short_lines_are_grouped_if_equal(spark):
+    texts = ["All rights reserved.\n\n---\nAll rights kept", "all rights reserved\n\n---\n版权所有", "版权所有"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {(r["doc_id"], r["line"]): r["kept"] for r in repeated_lines(docs).collect()}
+    assert kept == {(0, 0): True, (0, 3): True, (1, 0): False, (1, 3): True, (2, 0): False}
+    assert [r["text"] for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [texts[0], "\n---\n版权所有", ""]
+
+
 def test_leaked_items(spark, odd, none):
     items = [line for i in range(300) if (line := " ".join([*prose(20, i)[:14], "end.", *prose(9, 1000 + i)]).capitalize())]
     table = spark.createDataFrame([*enumerate(items), (900, None), (901, " "), (902, "...")], "item_id long, text string")
