@@ -15,7 +15,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Blanks and line breaks with the Latin letters after them, up to an ASCII sign or digit, or else with all up to the
 #: next blank. Byte-level pre-tokenizers always cut where such a piece begins.
 PIECE = re.compile(r"[ \n]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[!-@\[-`{-~])|[^ \n]+)|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]")
+OTHER_SPACE = r"[^\S \n]"
 
 
 def default_tokenizer() -> str:
@@ -33,8 +33,8 @@ class TextEncoder(dict):
 
     A byte-level tokenizer without a normalizer encodes each word with the blanks before it by itself, so
     words met before are looked up: the encoder is a dictionary of their ids. At most about ``remembered`` words are
-    kept; then the memory starts afresh. Texts with other white space, and other kinds of tokenizers, are encoded in
-    one piece. Names of special tokens inside a text are ordinary text.
+    kept; then the memory starts afresh. Texts with other white space or with the name of an added token, which stands
+    for that token, are encoded in one piece, and so are all texts by other kinds of tokenizers.
     """
 
     def __init__(self, definition: str, remembered: int = 1_000_000):
@@ -43,7 +43,8 @@ class TextEncoder(dict):
         pre = parts.get("pre_tokenizer") or {}
         self._by_word = parts.get("normalizer") is None and pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        names = [re.escape(t["content"]) for t in parts.get("added_tokens") or []]
+        self._whole = re.compile("|".join([OTHER_SPACE, *names]))
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._remembered = remembered
 
@@ -56,7 +57,7 @@ class TextEncoder(dict):
         return ids
 
     def __call__(self, text: str) -> bytes:
-        if not self._by_word or OTHER_SPACE.search(text):
+        if not self._by_word or self._whole.search(text):
             return self._encode(text)
         if len(self) > self._remembered:
             self.clear()

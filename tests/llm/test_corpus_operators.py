@@ -47,15 +47,13 @@ def none(spark):
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(default_tokenizer())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(default_tokenizer())
 
 
 def test_words_encode_like_whole_texts(tokenizer):
     encode_text = TextEncoder(tokenizer_definition(), remembered=50)
     rng = random.Random(3)
-    parts = ["a", "B9", " ", "  ", "\n", "\n ", "\t", " ", "'ll", "...", "é", "日本", "\x1c", "\r\n", "🙂"]
+    parts = ["a", "B9", " ", "  ", "\n", "\n ", "\t", " ", "'ll", "...", "é", "日本", "\x1c", "\r\n", "🙂", "<|endoftext|>", "<|endof"]
     for text in ["", " ", *("".join(rng.choices(parts, k=30)) for _ in range(400))]:
         assert np.frombuffer(encode_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
