@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.common import read_table, stored
 from cinelake.llm.decontamination import build_indexes, leaked_items
+from cinelake.llm.languages import fit_languages, language
 from cinelake.llm.licenses import scan_licenses
 from cinelake.llm.line_dedup import repeated_lines
 from cinelake.llm.near_duplicates import near_duplicate_groups
@@ -89,6 +90,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from the languages named for two thirds of them. The others are held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = language(docs["text"], fit_languages(docs.where(~held_out("doc_id"))))
+    return docs.select("doc_id", held_out("doc_id").alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.ambiguous"
+    )
+
+
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line that has words with its group of similar lines, and whether it is the one to keep."""
     return repeated_lines(read_table(spark, tables_dir, "documents"))
