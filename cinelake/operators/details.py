@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions import nested as N
 
 
-def parse_details(details: DataFrame, region: str = "BR", lang: str = "pt") -> DataFrame:
+def parse_details(details: DataFrame, region: str = "BR", lang: str = "pt", keep: Sequence[str] = ()) -> DataFrame:
     """One flat detail row per good fetch: joined name lists, certification, trailer, related titles.
 
     Empty taglines and zero runtime, budget or revenue become NULL. ``year`` is the release year
     (first four characters of the release or first-air date); rows without one are dropped.
-    ``processed_date`` is the fetch date.
+    ``processed_date`` is the fetch date. ``keep`` names further columns of ``details`` to pass on.
     """
     native = N.native_sql("doc.translations.translations", lang, region)
     rec = N.related_sql("doc.recommendations.results", "media_type")
@@ -70,7 +72,7 @@ def parse_details(details: DataFrame, region: str = "BR", lang: str = "pt") -> D
         "next_episode_name": "doc.next_episode_to_air.name",
         "year": "CASE WHEN length(date_text) > 0 THEN substring(date_text, 1, 4) END",
     }
-    cols = [F.col("fetch_id"), F.col("media_type"), F.col("id"), F.col("processed_date")]
+    cols = [F.col("fetch_id"), F.col("media_type"), F.col("id"), F.col("processed_date"), *map(F.col, keep)]
     cols += [F.expr(v).alias(k) for k, v in exprs.items()]
     cols += [
         N.spoken_names("doc.spoken_languages").alias("spoken_languages"),

@@ -28,12 +28,10 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _remove_emptied(spark: SparkSession, path: str, by: Sequence[str], touched: list[dict], written: DataFrame) -> list[dict]:
-    kept = {tuple(r[c] for c in by) for r in _partition_values(written, by)}
-    emptied = [p for p in touched if tuple(p[c] for c in by) not in kept]
-    for p in emptied:
-        sinks.remove_partition(spark, path, {c: p[c] for c in by})
-    return emptied
+def _within(df: DataFrame, by: Sequence[str], parts: list[dict]) -> DataFrame:
+    """Rows of the given partitions, by constants that prune the scan. The partitions of a table are few."""
+    key = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in by])
+    return df.where(key.isin(["/".join("\0" if p[c] is None else str(p[c]) for c in by) for p in parts]))
 
 
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, key: Sequence[str], by: Sequence[str], schema: T.StructType) -> DataFrame:
@@ -66,17 +64,19 @@ def replace_groups(
     """
     group_key, by = list(group_key), list(by)
     existing = sinks.read_or_empty(spark, path, schema)
-    old_parts = existing.join(refreshed, group_key, "left_semi").select(*by)
-    touched_df = old_parts.unionByName(incoming.select(*by)).distinct()
-    touched = _partition_values(touched_df, by)
+    old_parts = existing.join(refreshed, group_key, "left_semi").select(*by).distinct()
+    touched = _partition_values(old_parts.unionByName(incoming.select(*by).distinct()), by)
     if not touched:
         return []
-    in_touched = existing.join(touched_df, by, "left_semi")
-    keep = in_touched.join(refreshed, group_key, "left_anti")
+    keep = _within(existing, by, touched).join(refreshed, group_key, "left_anti")
     new_content = _materialise(keep.unionByName(incoming.select(*existing.columns)))
-    if not new_content.isEmpty():
+    filled = _partition_values(new_content, by)
+    if filled:
         sinks.overwrite_partitions(new_content, path, by)
-    return _remove_emptied(spark, path, by, touched, new_content)
+    emptied = [p for p in touched if p not in filled]
+    for p in emptied:
+        sinks.remove_partition(spark, path, p)
+    return emptied
 
 
 def dirty_partitions(df: DataFrame, by: Sequence[str], key: Sequence[str]) -> DataFrame:

@@ -139,9 +139,10 @@ def reuse_translation(current: DataFrame, previous: DataFrame, key: Sequence[str
 def localize_texts(rows: DataFrame, detect: Detector, translate: Translator, previous: DataFrame | None = None, key: Sequence[str] = ("media_type", "id")) -> DataFrame:
     """``rows`` (one per ``key``) with the target columns of ``TITLE_TEXTS`` filled.
 
-    A missing target is taken from ``previous`` where the source has not changed, else translated. All fields
-    go through one translation run, so a text that stands in several rows or fields is translated once. Attempts
-    stored in ``rows`` count on. Adds ``*_translation_attempts``, ``*_needs_translation`` and ``*_reused``.
+    A target that ``rows`` bring along is kept. A missing one is taken from ``previous`` where the source has not
+    changed, else translated. Targets marked as still needing a translation count as missing. All fields go through one
+    translation run, so a text that stands in several rows or fields is translated once. Attempts stored in ``rows``
+    count on. Adds ``*_translation_attempts``, ``*_needs_translation`` and ``*_reused``, and ``texts_sent``.
     """
     key = list(key)
 
@@ -150,7 +151,12 @@ def localize_texts(rows: DataFrame, detect: Detector, translate: Translator, pre
             return (F.col(column) if column in df.columns else F.lit(None)).cast(kind)
 
         texts = [
-            F.struct(F.lit(field).alias("field"), F.col(source).alias("source"), known(target, "string").alias("target"), known(f"{field}_translation_attempts", "int").alias("attempts"))
+            F.struct(
+                F.lit(field).alias("field"),
+                F.col(source).alias("source"),
+                F.when(~F.coalesce(known(f"{field}_needs_translation", "boolean"), F.lit(False)), known(target, "string")).alias("target"),
+                known(f"{field}_translation_attempts", "int").alias("attempts"),
+            )
             for field, (source, target) in TITLE_TEXTS.items()
         ]
         return df.select(*key, F.explode(F.array(*texts)).alias("_t")).select(*key, "_t.*")
@@ -160,8 +166,9 @@ def localize_texts(rows: DataFrame, detect: Detector, translate: Translator, pre
         texts = texts.withColumn("reused", F.lit(False))
     else:
         texts = reuse_translation(texts, stacked(previous), [*key, "field"], "source", "target")
+    texts = texts.withColumn("target_lang", F.when(~_empty(F.col("target")), F.lit("pt")))
     done = resolve_translation(texts, "source", "target", detect, translate)
-    found = {}
+    found = {"texts_sent": F.count_if("eligible").alias("texts_sent")}
     for field, (_, target) in TITLE_TEXTS.items():
         names = {"target": target, "attempts": f"{field}_translation_attempts", "needs_translation": f"{field}_needs_translation", "reused": f"{field}_reused"}
         found |= {name: F.max(F.when(F.col("field") == field, F.col(value))).alias(name) for value, name in names.items()}

@@ -14,6 +14,7 @@ from cinelake.operators.offers import good_offer_fetches
 from cinelake.plans.catalog import PROVIDERS_SQL, TITLES_SQL, _OFFERS_SQL
 from cinelake.plans.lake import AS_OF, Lake
 from cinelake.plans.serving import serving_table
+from cinelake.plans.upkeep import refresh_changed
 from cinelake.schemas import OFFER_TYPES
 from cinelake.session import lake_dir
 from cinelake.sources import sinks
@@ -347,8 +348,8 @@ def apply_changes(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, refr
 
     Changed ids outside the catalog are written to a discarded-ids audit list, ambiguous ones to an
     ambiguous-ids list. ``release_year`` comes from the latest good detail fetch before ``as_of``.
-    With ``refresh`` the matched titles' details and offers are refreshed under their release year
-    and the touched detail partitions repaired.
+    With ``refresh`` the matched titles' details and offers are refreshed under their release year in the maintained
+    tables; the partitions touched and the matched titles without details are written as further lists.
     """
     lake = Lake(spark, tables_dir)
     changed = changed_ids(lake, as_of)
@@ -365,9 +366,9 @@ def apply_changes(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, refr
     sinks.write_json(discarded, f"{audit}/discarded_changes")
     sinks.write_json(out.where("ambiguous").select("media_type", "id", "catalog_years"), f"{audit}/ambiguous_matches")
     if refresh:
-        from cinelake.plans.maintenance import refresh_changed
-
-        refresh_changed(spark, tables_dir, matched, as_of)
+        touched, missing = refresh_changed(lake, matched, as_of)
+        sinks.write_json(touched, f"{audit}/touched_partitions")
+        sinks.write_json(missing, f"{audit}/titles_without_details")
     return out
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from cinelake import schemas
 
 CORRUPT = "_corrupt_record"
+# Passing explicit options keeps one parse per document: without options Spark may split a wide
+# projection of parsed fields into one single-field parse of the body per field.
+_WHOLE_DOCUMENT = {"mode": "PERMISSIVE"}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -143,14 +146,15 @@ def discover_records(pages: DataFrame, keep_null_ids: bool = False) -> DataFrame
 # Documents
 
 
-_DETAIL_INDEX = f"struct<release_date: string, first_air_date: string, {CORRUPT}: string>"
-_OFFER_INDEX = f"struct<id: bigint, {CORRUPT}: string>"
+_DETAIL_INDEX = "array<struct<release_date: string, first_air_date: string>>"
+_OFFER_INDEX = "array<struct<id: string>>"
 
 
 def _index(log: DataFrame, index_schema: str) -> DataFrame:
-    probe = F.from_json(F.col("body"), index_schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    good = (F.col("status") == 200) & probe.isNotNull() & probe[CORRUPT].isNull() & _one_value(F.col("body"))
-    return log.withColumn("_probe", probe).withColumn("good", F.coalesce(good, F.lit(False)))
+    # In brackets the body is a list, of one object exactly where it is one object with nothing after it.
+    found = log.withColumn("_found", F.from_json(F.concat(F.lit("["), "body", F.lit("]")), index_schema, _WHOLE_DOCUMENT))
+    found = found.withColumn("_probe", F.when(F.size("_found") == 1, F.col("_found")[0])).drop("_found")
+    return found.withColumn("good", F.coalesce((F.col("status") == 200) & F.col("_probe").isNotNull(), F.lit(False)))
 
 
 def detail_index(docs: DataFrame) -> DataFrame:
@@ -165,11 +169,6 @@ def detail_index(docs: DataFrame) -> DataFrame:
     return idx.withColumn("date_text", date_text).withColumn("processed_date", F.to_date("fetched_at")).drop("_probe")
 
 
-# Passing explicit options keeps one parse per document: without options Spark may split a wide
-# projection of parsed fields into one single-field parse of the body per field.
-_WHOLE_DOCUMENT = {"mode": "PERMISSIVE"}
-
-
 def with_detail_document(fetches: DataFrame) -> DataFrame:
     """Adds the fully parsed detail document ``doc``."""
     return fetches.withColumn("doc", F.from_json(F.col("body"), schemas.DETAIL_DOCUMENT, _WHOLE_DOCUMENT))

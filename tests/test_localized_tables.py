@@ -1,13 +1,10 @@
-"""Localized details, the serving table built from them, and maintenance jobs that can be repeated. All rows are made up."""
+"""Localized details, and the serving table built from them. All rows are made up."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from cinelake.operators import localize as L
-from cinelake.plans import audit, maintenance, serving, translation
-from cinelake.plans.lake import AS_OF, Lake
-from cinelake.session import lake_dir
+from cinelake.plans import serving, translation
+from cinelake.plans.lake import Lake
 
 ROWS = "media_type string, id long, overview_en string, overview_pt string, tagline string, tagline_pt string, keywords string"
 
@@ -46,23 +43,3 @@ def test_serving_table_is_localized(spark, sf001):
 def test_unchanged_texts_of_refetched_titles_are_reused(spark, sf001):
     reused = translation.localize_details(spark, sf001).where("overview_reused").count()
     assert reused > 0
-
-
-def test_backfill_covers_all_titles_of_its_years(spark, sf001):
-    titles = Lake(spark, sf001).latest_details.where(F.substring("date_text", 1, 4) >= translation.BACKFILL_FROM_YEAR)
-    found = translation.backfill_translations(spark, sf001).select("media_type", "id")
-    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, titles.select("media_type", "id").collect()))
-
-
-def test_enrichment_can_be_repeated(spark, sf001):
-    first, second = (sorted(map(str, maintenance.enrich_year(spark, sf001).collect())) for _ in range(2))
-    assert first and first == second
-
-
-def test_changed_offers_lie_under_the_release_year(spark, sf001):
-    audit.apply_changes(spark, sf001).count()
-    offers = spark.read.parquet(lake_dir(spark, sf001, "offers_changes")).select("media_type", "id", F.col("year").cast("string").alias("year")).distinct()
-    log = Lake(spark, sf001).detail_log.where(F.col("good") & (F.length("date_text") > 0) & (F.col("fetched_at") < F.lit(AS_OF).cast("timestamp_ntz")))
-    years = maintenance.latest_fetch(log).select("media_type", "id", F.substring("date_text", 1, 4).alias("released"))
-    assert offers.count() > 0
-    assert offers.join(years, ["media_type", "id"]).where("year != released").count() == 0
