@@ -94,22 +94,24 @@ def provider_dimension(providers: DataFrame, region: str = "BR") -> DataFrame:
     return dedupe_providers(rows)
 
 
-def fetch_by_key(keys: DataFrame, key: str, fetch, parallelism: int) -> DataFrame:
+def fetch_by_key(keys: DataFrame, key: str, fetch, parallelism: int, given: tuple[str, ...] = ()) -> DataFrame:
     """One payload per distinct ``key`` from a caller-supplied fetch function.
 
-    ``fetch(key) -> str`` runs inside tasks on Arrow batches; ``parallelism`` tasks bound the number
+    ``fetch(key, *given) -> str`` runs inside tasks on Arrow batches; ``parallelism`` tasks bound the number
     of concurrent callers of the upstream service. A key whose fetch raises gets ``error`` instead
     of a payload and does not fail the job. Results should be stored before reuse, since Spark may
     recompute a lost partition.
     """
     import pandas as pd
 
+    columns = [key, *given]
+
     def batches(it):
         for pdf in it:
             payloads, errors = [], []
-            for k in pdf[key].tolist():
+            for values in zip(*(pdf[c].tolist() for c in columns), strict=True):
                 try:
-                    payloads.append(fetch(k))
+                    payloads.append(fetch(*values))
                     errors.append(None)
                 except Exception as exc:
                     payloads.append(None)
@@ -117,7 +119,7 @@ def fetch_by_key(keys: DataFrame, key: str, fetch, parallelism: int) -> DataFram
             yield pd.DataFrame({key: pdf[key], "payload": payloads, "error": errors})
 
     schema = f"{key} {dict(keys.dtypes)[key]}, payload string, error string"
-    return keys.select(key).distinct().repartition(parallelism).mapInPandas(batches, schema)
+    return keys.select(*columns).dropDuplicates([key]).repartition(parallelism).mapInPandas(batches, schema)
 
 
 def filter_titles(titles: DataFrame, predicate) -> DataFrame:

@@ -223,24 +223,33 @@ def with_fallback(
     fallback: Translator,
     budget: int = 6000,
     over_budget: str = "original",
+    scope: str | None = None,
 ) -> DataFrame:
-    """Translate distinct ``text`` rows with ``primary``; texts it failed on go to ``fallback``.
+    """Translate the ``text`` of every row with ``primary``; rows it failed on go to ``fallback``.
 
-    The primary failed when it returned NULL, or returned a non-empty text unchanged. Failed texts
-    reach the fallback (a paid service) in ``key`` order while the character ``budget`` lasts; a
-    text that does not fit spends nothing and later shorter texts may still fit. Texts over the
-    budget keep their original (``over_budget="original"``) or become NULL (``"null"``).
-    Returns ``(text, translated, backend)``.
+    The primary failed when it returned NULL, or returned a non-empty text unchanged. Failed rows
+    reach the fallback (a paid service) in ``key`` order while the character ``budget`` of their ``scope`` lasts;
+    a text that does not fit spends nothing and later shorter texts may still fit. Texts over the
+    budget keep their original (``over_budget="original"``) or become NULL (``"null"``). Either service gets each
+    distinct text once.
+
+    Adds ``translated``, ``backend`` (``primary``, ``fallback`` or ``none``) and ``spent``, the characters paid for.
     """
-    first = primary(texts.select("text").distinct())
-    scored = texts.select(key, "text").join(first, "text", "left")
-    failed_flag = F.col("translated").isNull() | ((F.col("translated") == F.col("text")) & (F.length("text") > 0))
-    ok = scored.where(~failed_flag).select("text", "translated", F.lit("primary").alias("backend"))
-    failed = scored.where(failed_flag).select(F.lit("run").alias("_scope"), key, "text", F.length("text").cast("int").alias("cost"))
-    admitted = within_budget(failed, "_scope", key, "cost", budget).select(key)
-    sent = failed.join(admitted, key, "left_semi").select("text").distinct()
-    second = fallback(sent).select("text", "translated", F.lit("fallback").alias("backend"))
-    rest = failed.join(admitted, key, "left_anti").select(
-        "text", (F.col("text") if over_budget == "original" else F.lit(None).cast("string")).alias("translated"), F.lit("none").alias("backend")
+    rows = texts if scope else texts.withColumn("_scope", F.lit("run"))
+    scope = scope or "_scope"
+    scored = rows.join(primary(rows.select("text").distinct()), "text", "left")
+    failed = F.col("translated").isNull() | ((F.col("translated") == F.col("text")) & (F.length("text") > 0))
+    scored = scored.withColumn("_cost", F.when(failed, F.length("text")).cast("int")).checkpoint(eager=True)
+    admitted = within_budget(scored.where("_cost is not null"), scope, key, "_cost", budget).select(scope, key, F.lit(True).alias("_paid"))
+    scored = scored.join(admitted, [scope, key], "left").withColumn("_paid", F.coalesce("_paid", F.lit(False)))
+    second = fallback(scored.where("_paid").select("text").distinct()).select(F.col("text").alias("_sent"), F.col("translated").alias("_second"))
+    # Only paid rows have a text to look up.
+    out = scored.join(second, F.when(F.col("_paid"), F.col("text")) == F.col("_sent"), "left")
+    left = F.col("text") if over_budget == "original" else F.lit(None).cast("string")
+    backend = F.when(F.col("_cost").isNull(), F.lit("primary")).when(F.col("_paid"), F.lit("fallback")).otherwise(F.lit("none"))
+    return out.select(
+        *texts.columns,
+        F.when(F.col("_cost").isNull(), F.col("translated")).when(F.col("_paid"), F.col("_second")).otherwise(left).alias("translated"),
+        backend.alias("backend"),
+        F.when(F.col("_paid"), F.col("_cost")).otherwise(0).alias("spent"),
     )
-    return ok.unionByName(second).unionByName(rest).dropDuplicates(["text"])

@@ -28,39 +28,26 @@ def good_offer_fetches(offer_docs: DataFrame, before=None, until_date=None) -> D
     return f
 
 
-def document_offers(fetches: DataFrame, region: str = "BR") -> DataFrame:
-    """One row per (document, offer type, provider) of ``region``; nameless providers are skipped.
+def listed_offers(fetches: DataFrame, region: str, keep: list[str]) -> DataFrame:
+    """Every element that the documents list for ``region``, with the columns ``keep``; nameless providers are skipped.
 
-    Types are ``flatrate``, ``rent`` and ``buy`` (other keys are ignored). A repeated
-    ``(provider_type, provider_id)`` within one document keeps its first element.
+    Types are ``flatrate``, ``rent`` and ``buy`` (other keys are ignored); ``pos`` is the place in the type's array.
     """
     r = F.try_element_at(F.col("doc.results"), F.lit(region))
-    kinds = F.array(
-        *[F.struct(F.lit(k).alias("provider_type"), F.lit(i).alias("type_pos"), r[k].alias("items")) for i, k in enumerate(OFFER_TYPES)]
-    )
-    per_kind = fetches.select("fetch_id", "media_type", "id", "fetched_at", F.explode(kinds).alias("kind"))
-    items = per_kind.select(
-        "fetch_id",
-        "media_type",
-        "id",
-        "fetched_at",
-        F.col("kind.provider_type").alias("provider_type"),
-        F.col("kind.type_pos").alias("type_pos"),
-        F.posexplode(F.col("kind.items")).alias("pos", "item"),
-    )
-    rows = items.where(F.length(F.col("item.provider_name")) > 0).select(
-        "fetch_id",
-        "media_type",
-        "id",
-        "provider_type",
-        F.col("item.provider_id").alias("provider_id"),
-        F.col("item.provider_name").alias("provider_name"),
-        F.col("item.logo_path").alias("logo_path"),
-        F.col("item.display_priority").alias("display_priority"),
-        F.to_date("fetched_at").alias("updated_date"),
-        "fetched_at",
-        "pos",
+    kinds = F.array(*[F.struct(F.lit(k).alias("provider_type"), r[k].alias("items")) for k in OFFER_TYPES])
+    per_kind = fetches.select(*keep, F.explode(kinds).alias("kind"))
+    items = per_kind.select(*keep, "kind.provider_type", F.posexplode(F.col("kind.items")).alias("pos", "item"))
+    return items.where(F.length(F.col("item.provider_name")) > 0).select(
+        *keep, "provider_type", "item.provider_id", "item.provider_name", "item.logo_path", "item.display_priority", "pos"
     )
+
+
+def document_offers(fetches: DataFrame, region: str = "BR") -> DataFrame:
+    """One row per (document, offer type, provider) of ``region``.
+
+    A repeated ``(provider_type, provider_id)`` within one document keeps its first element.
+    """
+    rows = listed_offers(fetches, region, ["fetch_id", "media_type", "id", "fetched_at"]).withColumn("updated_date", F.to_date("fetched_at"))
     return keep_best(rows, ["media_type", "id", "fetch_id", "provider_type", "provider_id"], [F.col("pos").asc()])
 
 

@@ -252,11 +252,12 @@ def _write_ledger(spark: SparkSession, path: str, rows: list[tuple]) -> None:
     spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def run_backfill(spark: SparkSession, ledger_path: str, job: str, start_year: int, end_year: int, transform) -> dict[str, list[str]]:
+def run_backfill(spark: SparkSession, ledger_path: str, job: str, start_year: int, end_year: int, transform, together: int = 1) -> dict[str, list[str]]:
     """Run the pending units of ``job`` in order, recording progress in a ledger table.
 
-    ``transform(unit)`` does one unit's work (for example rewriting one year partition) and raises on
-    failure. A unit is marked complete only after it returned; failed units stay pending for the
+    ``transform(*units)`` does the work of up to ``together`` units (for example rewriting their year partitions). It
+    returns the units it finished, or None for all, and raises on failure; units that fail together are then tried one
+    by one. A unit is marked complete only after it returned; failed units stay pending for the
     next run. When no unit failed the job's checkpoint is reset. The ledger holds one row per job
     and is the only data that passes through the driver.
     """
@@ -266,15 +267,22 @@ def run_backfill(spark: SparkSession, ledger_path: str, job: str, start_year: in
     mine = next((r for r in rows if r[0] == job and r[1] == start_year and r[2] == end_year), None)
     completed = list(dict.fromkeys(mine[3])) if mine else []
     pending = [r.unit for r in pending_units(ledger, job, start_year, end_year).orderBy("position").collect()]
+    waiting = [pending[i : i + together] for i in range(0, len(pending), together)]
     done, failed = [], []
-    for unit in pending:
+    while waiting:
+        units = waiting.pop(0)
         try:
-            transform(unit)
+            finished = transform(*units)
         except Exception:
-            failed.append(unit)
+            if len(units) > 1:
+                waiting[:0] = [[u] for u in units]
+            else:
+                failed += units
             continue
-        done.append(unit)
-        completed.append(unit)
+        finished = units if finished is None else [u for u in units if u in set(finished)]
+        failed += [u for u in units if u not in finished]
+        done += finished
+        completed += finished
         _write_ledger(spark, ledger_path, others + [(job, start_year, end_year, completed, datetime.now().isoformat(timespec="seconds"))])
     if not failed:
         _write_ledger(spark, ledger_path, others)

@@ -140,6 +140,7 @@ LANDED_TABLES: dict[str, str] = {
     "page int, status int, landed_at timestamp_ntz, body string",
     "title_docs": "fetch_id bigint, media_type string, id bigint, fetched_at timestamp_ntz, status int, body string",
     "offer_docs": "fetch_id bigint, media_type string, id bigint, fetched_at timestamp_ntz, status int, body string",
+    "offer_checks": "check_id bigint, media_type string, id bigint, checked_at timestamp_ntz, status int, body string",
     "provider_list": "provider_id int, media_type string, provider_name string, logo_path string, display_priorities map<string,int>",
     "genre_list": "id int, media_type string, name string",
     "language_list": "iso_639_1 string, english_name string, name string",
@@ -147,5 +148,6 @@ LANDED_TABLES: dict[str, str] = {
     "change_log": "change_uid bigint, media_type string, id bigint, adult boolean, changed_at timestamp_ntz, seen_at timestamp_ntz",
     "search_log": "request_id bigint, user_id bigint, ts timestamp_ntz, action string, prompt string, where_clause string, "
     "limit_n int, reply string",
+    "search_calls": "call_id bigint, called_at timestamp_ntz, where_clause string, limit_n int",
     "backfill_marks": "job string, start_year int, end_year int, completed array<string>, updated_at string",
 }

@@ -114,32 +114,24 @@ def discover_records(pages: DataFrame, keep_null_ids: bool = False) -> DataFrame
     Movie and TV columns are aligned: ``title``/``original_title``/``release_date`` hold the TV
     ``name``/``original_name``/``first_air_date`` for shows. No dedup happens here.
     """
-    rec = F.col("rec")
-    is_tv = F.col("media_type") == "tv"
     recs = page_records(pages, "discover")
     if not keep_null_ids:
-        recs = recs.where(rec["id"].isNotNull())
-    return recs.select(
-        "media_type",
-        F.col("req_year").cast("string").alias("year"),
+        recs = recs.where(F.col("rec.id").isNotNull())
+    return recs.select("media_type", F.col("req_year").cast("string").alias("year"), *record_columns(), "page_uid", "landed_at", "pos")
+
+
+def record_columns() -> list[Column]:
+    """The typed columns of a discover record ``rec``, the same for movies and shows."""
+    rec = F.col("rec")
+    is_tv = F.col("media_type") == "tv"
+    return [
         rec["id"].alias("id"),
         F.when(is_tv, rec["name"]).otherwise(rec["title"]).alias("title"),
         F.when(is_tv, rec["original_name"]).otherwise(rec["original_title"]).alias("original_title"),
         F.when(is_tv, rec["first_air_date"]).otherwise(rec["release_date"]).alias("release_date"),
         F.when(is_tv, rec["origin_country"]).alias("origin_country"),
-        rec["original_language"].alias("original_language"),
-        rec["overview"].alias("overview"),
-        rec["popularity"].alias("popularity"),
-        rec["vote_average"].alias("vote_average"),
-        rec["vote_count"].alias("vote_count"),
-        rec["genre_ids"].alias("genre_ids"),
-        rec["adult"].alias("adult"),
-        rec["poster_path"].alias("poster_path"),
-        rec["backdrop_path"].alias("backdrop_path"),
-        "page_uid",
-        "landed_at",
-        "pos",
-    )
+        *[rec[c].alias(c) for c in ("original_language", "overview", "popularity", "vote_average", "vote_count", "genre_ids", "adult", "poster_path", "backdrop_path")],
+    ]
 
 
 # ---------------------------------------------------------------------------------------------------
@@ -204,14 +196,21 @@ def offer_fetches(offers: DataFrame) -> DataFrame:
 
 
 def read_json_pages(spark: SparkSession, path: str, record_schema, year: str | None = None) -> DataFrame:
-    """A folder of landed JSON arrays (one page per file) as one row per record.
+    """A folder of landed JSON pages (one per file) as one row per record.
 
-    Each row keeps its ``source_file`` and 0-based ``position`` in the file and, when given, the
-    requested ``year``. Files that are not a JSON array of records give no rows.
+    A page is an array of records, or an envelope with ``page`` and ``results``; other files give no rows. Each record
+    is parsed by itself into its fields and the struct ``rec``. Each row keeps its ``source_file``, ``page`` (null for
+    plain arrays) and 0-based ``position``, the partition columns of the folder and, when given, the requested ``year``.
     """
-    files = spark.read.option("wholetext", True).text(path).select(F.col("value"), F.col("_metadata.file_path").alias("source_file"))
-    parsed = files.select("source_file", F.from_json("value", T.ArrayType(record_schema), {"mode": "PERMISSIVE"}).alias("recs"))
-    rows = parsed.select("source_file", F.posexplode("recs").alias("position", "rec")).select("source_file", "position", "rec.*")
+    files = spark.read.option("wholetext", True).text(path)
+    parts = [c for c in files.columns if c != "value"]
+    envelope = F.from_json("value", "struct<page: int, results: array<string>>", _WHOLE_DOCUMENT)
+    texts = files.select(
+        F.col("_metadata.file_path").alias("source_file"), *parts, envelope["page"].alias("page"),
+        F.posexplode(F.coalesce(F.from_json("value", "array<string>", _WHOLE_DOCUMENT), envelope["results"])).alias("position", "rec"),
+    )
+    rows = texts.withColumn("rec", F.from_json("rec", record_schema, _WHOLE_DOCUMENT)).where("rec is not null")
+    rows = rows.select("source_file", *parts, "page", "position", "rec", "rec.*")
     return rows.withColumn("year", F.lit(year).cast("string")) if year is not None else rows
 
 

@@ -6,10 +6,14 @@ partition by partition (dynamic overwrite): partitions absent from the output ar
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.functions.nested import sql_text
+
 
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -89,10 +93,20 @@ def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.json(path)
 
 
-def register_table(spark: SparkSession, name: str, path: str, env: str | None = None) -> str:
-    """Make a written table queryable by name (a session view; ``env`` suffixes the name)."""
+def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType, by: Sequence[str] = (), env: str | None = None) -> str:
+    """Makes the table at ``path`` readable by name in every session that shares the catalog; ``env`` suffixes the name.
+
+    The table is external: the catalog holds its schema, partitions and place, and the data stay where they are. A name
+    registered before is pointed to the new place.
+    """
     full = f"{name}_{env}" if env else name
-    spark.read.parquet(path).createOrReplaceTempView(full)
+    columns = T.StructType([f for f in schema.fields if f.name not in by] + [schema[c] for c in by])
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.fields)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in by)})" if by else ""
+    spark.sql(f"DROP TABLE IF EXISTS `{full}`")
+    spark.sql(f"CREATE TABLE `{full}` ({ddl}) USING parquet {parts} LOCATION {sql_text(path)}")
+    if by:
+        spark.catalog.recoverPartitions(full)
     return full
 
 

@@ -10,7 +10,7 @@ import duckdb
 
 LANDED = (
     "title_pages", "title_docs", "offer_docs", "provider_list", "genre_list", "language_list",
-    "country_list", "change_log", "search_log", "backfill_marks",
+    "country_list", "change_log", "search_log", "backfill_marks", "offer_checks", "search_calls",
 )
 
 
