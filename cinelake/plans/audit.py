@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.functions.names import canonical_name
 from cinelake.operators import quality as Q
-from cinelake.operators.details import parse_details
+from cinelake.operators.localize import localize_names, prefix_detector, prefix_translator
 from cinelake.operators.offers import good_offer_fetches
-from cinelake.plans.catalog import PROVIDERS_SQL, TITLES_SQL, _OFFERS_SQL
+from cinelake.plans.catalog import INGEST_NOW_PLAYING_SQL, PROVIDERS_SQL, TITLES_SQL, _OFFERS_SQL, _canonical_sql
 from cinelake.plans.lake import AS_OF, Lake
-from cinelake.plans.serving import serving_table
 from cinelake.plans.upkeep import refresh_changed
 from cinelake.schemas import OFFER_TYPES
 from cinelake.session import lake_dir
@@ -183,6 +183,72 @@ SELECT source_table, year, count(*) AS failures, list('[' || category || '] ' ||
 FROM quality WHERE outcome = 'Failed' GROUP BY source_table, year
 """
 
+
+
+def _judged_sql(table: str, rows: str, complete: str, key: str, below: dict[str, tuple[str, str]] | None = None) -> str:
+    """SQL results of one table: complete columns, one key, and conditions (rule name, broken where)."""
+    first = f"IsUnique {key}" if " " not in key else f"Uniqueness {key} = 1"
+    keys = key.replace(" ", ", ")
+    rules = [(f"IsComplete {c}", "Completude", f"count(*) FILTER (WHERE {c} IS NULL)") for c in complete.split()]
+    rules += [(name, "Validade", f"count(*) FILTER (WHERE {broken})") for name, broken in (below or {}).items()]
+    rules += [(first, "Unicidade", f"count(*) FILTER (WHERE copies > 1 AND {key.split()[0]} IS NOT NULL)"), ("RowCount > 0", "Integridade", "0")]
+    counted = f"(SELECT *, count(*) OVER (PARTITION BY part, {keys}) AS copies FROM ({rows}))"
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS source_table, part AS year, '{rule}' AS rule, '{category}' AS category, CASE WHEN {n} = 0 THEN 'Passed' ELSE 'Failed' END AS outcome, "
+        f"CAST({n} AS BIGINT) AS failing_rows FROM {counted} GROUP BY part"
+        for rule, category, n in rules
+    )
+
+
+_RELEASED = "CASE WHEN media_type = 'tv' THEN body->>'$.first_air_date' ELSE body->>'$.release_date' END"
+
+# DuckDB SQL over the landed tables: rule results of the tables of titles and offers, by release year.
+QUALITY_TITLE_TABLES_SQL = f"""WITH {_OFFERS_SQL}, {TITLES_SQL}, details AS (
+    SELECT media_type, id, substring({_RELEASED}, 1, 4) AS part, CAST(body->>'$.runtime' AS INTEGER) AS runtime,
+           CAST(body->>'$.number_of_seasons' AS INTEGER) AS number_of_seasons, CAST(body->>'$.number_of_episodes' AS INTEGER) AS number_of_episodes
+    FROM title_docs WHERE {_GOOD_OFFERS} AND length({_RELEASED}) > 0
+    QUALIFY row_number() OVER (PARTITION BY media_type, id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+), placed AS (SELECT o.*, coalesce(part, 'sem_ano') AS part FROM offers o LEFT JOIN details d USING (media_type, id)), unified AS (
+    SELECT 'sem_ano' AS part, media_type, id, year, vote_average, popularity,
+           CASE WHEN trim(title) <> '' THEN title WHEN media_type = 'tv' THEN rec->>'original_name' ELSE rec->>'original_title' END AS title FROM titles
+) """ + " UNION ALL ".join(
+    [_judged_sql("details_movie", "SELECT * FROM details WHERE media_type = 'movie'", "id", "id", {"runtime >= 0": "runtime < 0"})]
+    + [_judged_sql("details_tv", "SELECT * FROM details WHERE media_type = 'tv'", "id", "id", {f"{c} >= 1": f"{c} < 1" for c in ("number_of_seasons", "number_of_episodes")})]
+    + [
+        _judged_sql(f"watch_providers_{m}", f"SELECT * FROM placed WHERE media_type = '{m}'", "id provider_id provider_name provider_type", "id provider_id provider_type", {"provider_type in [flatrate, rent, buy]": "provider_type NOT IN ('flatrate', 'rent', 'buy')"})
+        for m in ("movie", "tv")
+    ]
+    + [
+        _judged_sql(
+            "discover_unified", "SELECT * FROM unified", "id media_type title year", "id media_type",
+            {"media_type in [movie, tv]": "media_type NOT IN ('movie', 'tv')", "vote_average >= 0": "vote_average < 0", "vote_average <= 10": "vote_average > 10", "popularity >= 0": "popularity < 0"},
+        )
+    ]
+)
+
+_NAME_PT = "CASE WHEN english_name <> '' AND NOT starts_with(english_name, '[PT] ') THEN '[PT] ' || english_name ELSE nullif(english_name, '') END"
+
+# DuckDB SQL over the landed tables: rule results of the reference lists and the titles in theaters.
+QUALITY_REFERENCE_TABLES_SQL = " UNION ALL ".join(
+    [
+        _judged_sql("configuration_countries", f"SELECT *, 'sem_ano' AS part, {_NAME_PT} AS name_pt FROM country_list", "iso_3166_1 native_name english_name name_pt", "iso_3166_1"),
+        _judged_sql(
+            "configuration_languages",
+            f"SELECT *, 'sem_ano' AS part, CASE WHEN iso_639_1 = 'pt' AND trim(name) <> '' THEN name ELSE {_NAME_PT} END AS name_pt FROM language_list",
+            "iso_639_1 english_name name_pt", "iso_639_1",
+        ),
+        _judged_sql("now_playing_movie", f"SELECT *, 'sem_ano' AS part FROM ({INGEST_NOW_PLAYING_SQL})", "id theater_start_date theater_end_date", "id"),
+    ]
+    + [_judged_sql(f"genre_{m}", f"SELECT DISTINCT 'sem_ano' AS part, id, name FROM genre_list WHERE media_type = '{m}' AND id IS NOT NULL", "id name", "id") for m in ("movie", "tv")]
+    + [
+        _judged_sql(
+            f"watch_providers_ref_{m}", f"SELECT 'sem_ano' AS part, provider_id, provider_name, {_canonical_sql('provider_name')} AS canonical_name FROM provider_list WHERE media_type = '{m}'",
+            "provider_id provider_name canonical_name", "provider_id",
+        )
+        for m in ("movie", "tv")
+    ]
+)
+
 _CHANGED_SQL = """changed AS (
     SELECT DISTINCT media_type, id FROM change_log
     WHERE CAST(changed_at AS DATE) BETWEEN DATE '2026-07-08' AND DATE '2026-07-14' AND id IS NOT NULL
@@ -237,15 +303,11 @@ def quality_results(lake: Lake) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def evaluate_quality(spark: SparkSession, tables_dir: str, database: str = "catalog") -> DataFrame:
-    """Evaluate the discover rulesets per table and requested year and store one row per rule.
+def stored_results(spark: SparkSession, tables_dir: str, results: DataFrame, database: str) -> DataFrame:
+    """Stores rule results by table and year, over earlier ones of these, and returns those of this run.
 
-    Results overwrite only their ``(source_table, year)`` partitions; a missing year is stored as
-    ``sem_ano``; each row carries the evaluation time. Failed rules never stop the job.
+    A missing year is stored as ``sem_ano``; each row carries the evaluation time, as São Paulo wall-clock time.
     """
-    lake = Lake(spark, tables_dir)
-    results = quality_results(lake)
-    # Each run is stamped with its evaluation time as São Paulo wall-clock time.
     now = F.convert_timezone(F.lit("UTC"), F.lit(TIME_ZONE), F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz"))
     stamped = (
         results.withColumn("year", F.coalesce("year", F.lit(NO_YEAR)))
@@ -259,34 +321,81 @@ def evaluate_quality(spark: SparkSession, tables_dir: str, database: str = "cata
     return stored.select("source_table", "year", "rule", "category", "outcome", "failing_rows")
 
 
+def evaluate_quality(spark: SparkSession, tables_dir: str, database: str = "catalog") -> DataFrame:
+    """Evaluate the discover rulesets per table and requested year and store one row per rule.
+
+    Results overwrite only their ``(source_table, year)`` partitions. Failed rules never stop the job.
+    """
+    return stored_results(spark, tables_dir, quality_results(Lake(spark, tables_dir)), database)
+
+
 def quality_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed rules per table and year as a count and ``[category] rule`` lines."""
     results = quality_results(Lake(spark, tables_dir)).withColumn("year", F.coalesce("year", F.lit(NO_YEAR)))
     return Q.failure_digest(results)
 
 
-def table_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule results of every table that is judged as a whole: dimensions, details, offers, titles in theaters and the
-    serving table. The discover tables are judged by year in ``evaluate_quality``."""
-    lake = Lake(spark, tables_dir)
-    details, offers = parse_details(lake.latest_details), lake.offers()
+def title_tables(lake: Lake) -> dict[str, DataFrame]:
+    """The tables with a row for each title or offer, by name, each with its ``year``."""
+    latest = lake.latest_details.select(
+        "media_type", "id", "year", F.col("doc.runtime").alias("runtime"), F.col("doc.number_of_seasons").alias("number_of_seasons"), F.col("doc.number_of_episodes").alias("number_of_episodes")
+    ).checkpoint(eager=True)
+    offers = lake.offers().join(latest.select("media_type", "id", "year"), ["media_type", "id"], "left").checkpoint(eager=True)
+    named = F.when(F.length(F.trim("title")) > 0, F.col("title")).otherwise(F.col("original_title"))
+    # The unified table is reported as one, whatever the years of its titles.
+    titles = lake.titles.select("media_type", "id", named.alias("title"), F.struct("year").alias("_own"), "vote_average", "popularity")
+    tables = {"discover_unified": titles}
+    for kind in ("movie", "tv"):
+        tables |= {f"details_{kind}": latest.where(F.col("media_type") == kind), f"watch_providers_{kind}": offers.where(F.col("media_type") == kind)}
+    return tables
+
+
+def reference_tables(lake: Lake) -> dict[str, DataFrame]:
+    """The reference lists and the titles in theaters, by name."""
+    detect, translate = prefix_detector(), prefix_translator()
+    providers = lake.table("provider_list").select("media_type", "provider_id", "provider_name", canonical_name("provider_name").alias("canonical_name"))
     tables = {
-        "configuration_countries": lake.countries,
-        "configuration_languages": lake.languages,
+        "configuration_countries": localize_names(lake.countries, detect, translate),
+        "configuration_languages": localize_names(lake.languages, detect, translate),
         "now_playing_movie": lake.now_playing,
-        "discover_unified": serving_table(lake),
     }
-    for media_type in ("movie", "tv"):
-        per_type = {"genre": lake.genres, "details": details, "watch_providers": offers, "watch_providers_ref": lake.providers}
-        tables |= {f"{name}_{media_type}": df.where(F.col("media_type") == media_type) for name, df in per_type.items()}
+    for kind in ("movie", "tv"):
+        tables |= {f"genre_{kind}": lake.genres.where(F.col("media_type") == kind), f"watch_providers_ref_{kind}": providers.where(F.col("media_type") == kind)}
+    return tables
+
+
+def judged(tables: dict[str, DataFrame], by_year: bool = True) -> DataFrame:
+    """Every table's rule results, by its ``year`` where it has one."""
     parts = []
     for name, df in tables.items():
-        rules = Q.RULESETS[name]
-        used = df.select(*dict.fromkeys(column for rule in rules for column in rule.columns)).checkpoint(eager=True)
-        parts.append(Q.evaluate(used, rules, []).select(F.lit(name).alias("source_table"), "rule", "category", "outcome", "failing_rows"))
+        rules, group = Q.rules_of(name), ["year"] if by_year else []
+        if "_own" in df.columns:
+            # Completeness of the title's own year is a rule, but no group.
+            rows = df.withColumn("_group", F.lit(NO_YEAR)).withColumn("year", F.col("_own.year"))
+            found = Q.evaluate(rows, rules, ["_group"] if by_year else []).withColumnRenamed("_group", "year")
+        else:
+            rows = df if "year" in df.columns else df.withColumn("year", F.lit(None).cast("string"))
+            found = Q.evaluate(rows, rules, group)
+        parts.append(found.select(F.lit(name).alias("source_table"), *group, "rule", "category", "outcome", "failing_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
+def quality_title_tables(spark: SparkSession, tables_dir: str, database: str = "catalog") -> DataFrame:
+    """Rule results of the detail, offer and unified tables by release year, stored like those of the discover tables."""
+    return stored_results(spark, tables_dir, judged(title_tables(Lake(spark, tables_dir))), database)
+
+
+def quality_reference_tables(spark: SparkSession, tables_dir: str, database: str = "catalog") -> DataFrame:
+    """Rule results of the country, language, genre, provider and now-playing tables, stored likewise."""
+    return stored_results(spark, tables_dir, judged(reference_tables(Lake(spark, tables_dir))), database)
+
+
+def table_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule results of all these tables, each judged as a whole, also when it is empty."""
+    lake = Lake(spark, tables_dir)
+    return judged(title_tables(lake) | reference_tables(lake), by_year=False)
+
+
 # ---------------------------------------------------------------------------------------------------
 # Changes
 

@@ -122,7 +122,7 @@ CODE_LABELS_SQL = "WITH " + GOOD_DETAILS_SQL + ", " + TITLES_SQL + """, newest A
 ), firsts AS (
     SELECT e.media_type, e.id, k.english_name FROM each_code e LEFT JOIN country_list k ON k.iso_3166_1 = e.code WHERE e.pos = 0
 )
-SELECT c.media_type, c.id, coalesce(lg.english_name, lg.name) AS language_name, f.english_name AS origin_country_name,
+SELECT c.media_type, c.id, coalesce(CASE WHEN lg.iso_639_1 = 'pt' AND trim(lg.name) <> '' THEN lg.name END, lg.english_name, lg.name) AS language_name, f.english_name AS origin_country_name,
        CASE WHEN coalesce(json_array_length(c.countries), 0) > 0 THEN lb.names END AS origin_country_names
 FROM codes c LEFT JOIN language_list lg ON lg.iso_639_1 = c.lang
 LEFT JOIN firsts f USING (media_type, id) LEFT JOIN labels lb USING (media_type, id)
@@ -303,9 +303,7 @@ def code_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         "countries",
         F.when(F.size(F.coalesce("detail_countries", F.array())) > 0, F.col("detail_countries")).otherwise(F.col("origin_country")),
     )
-    # Display names come from the language list as landed: English name, else the native name.
-    langs = lake.table("language_list")
-    t = lookup_label(t, F.col("original_language"), langs, "iso_639_1", F.coalesce("english_name", "name"), "language_name")
+    t = lookup_label(t, F.col("original_language"), lake.languages, "iso_639_1", F.coalesce("name_pt", "english_name", "name"), "language_name")
     countries = lake.countries
     t = t.withColumn("first_country", F.get(F.col("countries"), 0))
     t = lookup_label(t, F.col("first_country"), countries, "iso_3166_1", F.col("english_name"), "origin_country_name")

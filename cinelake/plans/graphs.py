@@ -95,5 +95,5 @@ def language_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         model = langid.train(texts.where(~held_out(texts)))
     finally:
         texts.unpersist()
-    docs = lake.latest_details.select("media_type", "id", F.col("doc.overview").alias("text")).where(F.length(F.trim("text")) > 0)
+    docs = lake.latest_details.select("media_type", "id", F.col("doc.overview").alias("text")).where(F.length("text") > 0)
     return langid.predict(model, docs).select("media_type", "id", "language", "confidence")

@@ -71,9 +71,9 @@ def publish(df: DataFrame, path: str, by: list[str], probe: DataFrame | None = N
 
     seen = Observation("published")
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    spread = observed.hint("rebalance", *by)
     (
-        observed.hint("rebalance", *by)
-        .sortWithinPartitions(*by, *order)
+        (spread.sortWithinPartitions(*by, *order) if by or order else spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*by)

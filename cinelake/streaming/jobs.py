@@ -12,11 +12,13 @@ The current table is the latest row per key over all batch folders.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.query import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cinelake.operators.dedupe import keep_best
@@ -43,18 +45,18 @@ def batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run(stream: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "update") -> None:
-    """Run a streaming query to the end of the available input."""
-    q = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(out_dir))
-        .trigger(availableNow=True)
-        .start()
-    )
+def start_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, mode: str = "update") -> StreamingQuery:
+    """Gives ``apply`` each micro-batch up to the end of the available input."""
+    q = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).foreachBatch(apply).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    return q
+
+
+def run(stream: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "update") -> StreamingQuery:
+    """Run a streaming query to the end of the available input."""
+    return start_batches(stream, batch_writer(out_dir), checkpoint_dir, mode)
 
 
 def current_table(spark: SparkSession, out_dir: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
@@ -161,37 +163,51 @@ ACTIVITY = T.StructType(
 )
 
 
-def hourly_activity(log: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Requests, searches and logins per user and hour (tumbling one-hour windows on ``ts``).
-
-    With ``watermark`` the window state of an hour is dropped once the watermark passes it.
-    """
-    src = log.withColumn("_ts", F.col("ts").cast("timestamp"))
-    if watermark:
-        src = src.withWatermark("_ts", watermark)
-    agg = src.groupBy("user_id", F.window("_ts", "1 hour").alias("w")).agg(
+def hourly_activity(log: DataFrame) -> DataFrame:
+    """Requests, searches and logins per user and hour."""
+    return log.groupBy("user_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("action") == "search").alias("searches"),
         F.count_if(F.col("action") == "login").alias("logins"),
     )
-    return agg.select("user_id", F.col("w.start").cast("timestamp_ntz").alias("hour"), "requests", "searches", "logins")
 
 
-def stream_search_activity(spark: SparkSession, source_dir: str, schema: T.StructType, state_dir: str, watermark: str = "2 hours") -> DataFrame:
-    """Hourly per-user activity from the search log read as a stream (files in time order).
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("user_id", "hour").agg(*[F.sum(c).alias(c) for c in ("requests", "searches", "logins")])
 
-    Each hour is emitted once, when the watermark passes its end (append mode), and its state is
-    then dropped. Hours still open when the input ends are counted from the rows after the last
-    emitted hour (a pruned read of the landed files), so the result covers the whole log.
+
+def stream_search_activity(spark: SparkSession, source_dir: str, schema: T.StructType, state_dir: str, delay_hours: int = 2) -> DataFrame:
+    """Hourly per-user activity from the search log read as a stream.
+
+    Each micro-batch stores its own counts. An hour is emitted once, as soon as the log has moved ``delay_hours`` past
+    its end. Rows that arrive later still count: they are emitted as an addition to their hour. The result also holds
+    the hours that are still open when the input ends.
     """
-    out = f"{state_dir}/out"
-    run(hourly_activity(file_stream(spark, source_dir, schema), watermark), out, f"{state_dir}/checkpoint", mode="append")
-    emitted = current_table(spark, out, ACTIVITY, ["user_id", "hour"])
-    last = emitted.agg(F.max("hour").alias("h")).first()["h"]
-    rows = spark.read.schema(schema).parquet(source_dir)
-    if last is not None:
-        rows = rows.where(F.col("ts") >= F.lit(last).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR"))
-    return emitted.unionByName(hourly_activity(rows))
+    counts_dir, out_dir = f"{state_dir}/counts", f"{state_dir}/out"
+    kind = T.StructType([*ACTIVITY.fields, T.StructField("_batch", T.LongType())])
+
+    def open_from(counts: DataFrame):
+        """The first hour that is not yet final."""
+        last = counts.agg(F.max("hour")).first()[0]
+        return None if last is None else last - timedelta(hours=delay_hours)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        hourly_activity(batch).write.mode("overwrite").parquet(f"{counts_dir}/_batch={batch_id}")
+        counts = spark.read.schema(kind).parquet(counts_dir).where(F.col("_batch") <= batch_id)
+        before, now = open_from(counts.where(F.col("_batch") < batch_id)), open_from(counts)
+        if now is None:
+            return
+        was_final = F.lit(False) if before is None else F.col("hour") < F.lit(before)
+        final = counts.where((F.col("hour") < F.lit(now)) & ~was_final)
+        late = counts.where(was_final & (F.col("_batch") == batch_id))
+        _summed(final.unionByName(late)).write.mode("overwrite").parquet(f"{out_dir}/_batch={batch_id}")
+
+    start_batches(file_stream(spark, source_dir, schema), apply, f"{state_dir}/checkpoint", mode="append")
+    if not sinks.path_exists(spark, out_dir):
+        return spark.createDataFrame([], ACTIVITY)
+    counts = spark.read.schema(kind).parquet(counts_dir)
+    still_open = counts.where(F.col("hour") >= F.lit(open_from(counts)))
+    return _summed(spark.read.schema(kind).parquet(out_dir).unionByName(still_open))
 
 
 # ---------------------------------------------------------------------------------------------------
@@ -211,10 +227,11 @@ ADMISSION = T.StructType(
 QUOTA_STATE = T.StructType([T.StructField("admitted_us", T.ArrayType(T.LongType()))])
 
 
-def admission_stream(log: DataFrame, seconds: int, limit: int) -> DataFrame:
+def admission_stream(log: DataFrame, seconds: int, limit: int, late: str = "1 hour") -> DataFrame:
     """Per-user sliding quota with ``applyInPandasWithState``: only admitted requests count.
 
-    State per user is at most ``limit`` admitted timestamps, so it stays small however busy the user.
+    State per user is at most ``limit`` admitted timestamps, so it stays small however busy the user. It goes once the
+    window has passed, by the time of the log, which may be ``late`` by so much.
     """
     window_us = seconds * 1_000_000
 
@@ -240,16 +257,22 @@ def admission_stream(log: DataFrame, seconds: int, limit: int) -> DataFrame:
         )
         return res, admitted[-limit:]
 
-    src = log.select("request_id", "user_id", F.unix_micros(F.col("ts").cast("timestamp")).alias("_t"))
+    times = log.withColumn("_time", F.col("ts").cast("timestamp")).withWatermark("_time", late)
+    src = times.select("request_id", "user_id", "_time", F.unix_micros("_time").alias("_t"))
 
     def fn(key, batches, state: GroupState):
+        if state.hasTimedOut:
+            state.remove()
+            return
         admitted = list(state.get[0]) if state.exists else []
         rows = pd.concat(list(batches), ignore_index=True)
         res, admitted = _admit(rows, window_us, limit, admitted)
         state.update((admitted,))
+        # Once the window has passed since the user's last admission, there is nothing left to remember.
+        state.setTimeoutTimestamp(max(max(admitted) // 1000 + seconds * 1000, state.getCurrentWatermarkMs()) + 1)
         yield res
 
-    return src.groupBy("user_id").applyInPandasWithState(fn, ADMISSION, QUOTA_STATE, "append", GroupStateTimeout.NoTimeout)
+    return src.groupBy("user_id").applyInPandasWithState(fn, ADMISSION, QUOTA_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def admit_requests(spark: SparkSession, source_dir: str, schema: T.StructType, state_dir: str, action: str = "search", seconds: int = 3600, limit: int = 15) -> DataFrame:

@@ -151,7 +151,7 @@ def test_rules_by_table_name_flag_seeded_defects(spark):
 
     offer = "id long, provider_id long, provider_name string, provider_type string"
     assert failed("watch_providers_tv", [(1, 8, "A", "rent"), (1, 8, "A", "rent"), (1, 8, None, "ads"), (None, 8, "A", "buy")], offer) == {
-        "IsComplete id": 1, "IsComplete provider_name": 1, "IsUnique id provider_id provider_type": 2, "provider_type in ['flatrate', 'rent', 'buy']": 1,
+        "IsComplete id": 1, "IsComplete provider_name": 1, "Uniqueness id provider_id provider_type = 1": 2, "provider_type in [flatrate, rent, buy]": 1,
     }
     seasons = "id long, number_of_seasons int, number_of_episodes int"
     assert failed("details_tv", [(1, 0, 5), (2, None, 0), (3, 1, 1)], seasons) == {"number_of_seasons >= 1": 1, "number_of_episodes >= 1": 1}
@@ -165,7 +165,7 @@ def test_every_whole_table_is_judged(spark, sf0001):
     failing = {(r.source_table, r.rule): r.failing_rows for r in found}
     genres = [r.id for r in ingest_genres(spark, sf0001).where("media_type = 'tv'").collect()]
     assert failing["genre_tv", "IsUnique id"] == sum(genres.count(i) > 1 for i in genres)
-    assert failing["discover_unified", "IsUnique id media_type"] == 0
+    assert failing["discover_unified", "Uniqueness id media_type = 1"] == 0
     assert all(r.outcome == "Passed" for r in found if r.rule.startswith("RowCount"))
 
 
