@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -13,6 +14,12 @@ from pyspark.sql import functions as F
 from cinelake.session import shared_dir
 
 
+#: Scripts that set no blanks between words: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = "\u0e01-\u0fff\u1000-\u109f\u1780-\u17ff\u3041-\u30ff\u3400-\u9fff\uf900-\ufaff"
+#: A word, or a single character of such a script.
+WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 

@@ -6,7 +6,6 @@ align in the same order, divided by all shingles of both, an aligned pair counti
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -15,11 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.common import pairs_between_components, stored
+from cinelake.llm.common import WORD, pairs_between_components, stored
 from cinelake.operators.graph import component_labels
 
-WORD = re.compile(r"[^\W_]+")
 SHINGLE = 5
+#: Equal sketches, of 16, that two texts must have to be aligned. Texts that only quote the same passage seldom have them.
+EQUAL = 3
+#: Texts under one sketch up to which all are compared; beyond, they must also share a second sketch.
+WIDE = 256
 SKETCHES = "doc_id long, text_key long, shingles long, sketches array<long>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -148,20 +150,36 @@ def leader_pairs(texts: DataFrame) -> DataFrame:
     members = stored(rows.join(shared, "key"), "near-duplicate-keys")
     typical = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     leaders = members.join(typical, "doc_id").groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("id"))).alias("top")).select("key", (-F.col("top.id")).alias("leader"))
-    return members.join(leaders, "key").where("doc_id != leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    pairs = members.join(leaders, "key").where("doc_id != leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    of = lambda name: texts.select(F.col("doc_id").alias(name), F.col("sketches").alias(f"{name}_sketches"))
+    equal = F.aggregate(F.zip_with("a_sketches", "b_sketches", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(equal >= EQUAL).select("a", "b")
 
 
 def remaining_pairs(texts: DataFrame, components: DataFrame, aligned: DataFrame, least: float) -> DataFrame:
-    """All other pairs ``(a, b)`` that share a sketch, from ``doc_id, shingles, sketches``: those in different
-    ``components`` that are not ``aligned`` yet. Only texts too different in length for ``least`` are left out."""
-    labelled = texts.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    members = labelled.select(F.col("doc_id").alias("id"), F.coalesce("component", "doc_id").alias("component"), F.array("shingles").alias("traits"), F.posexplode("sketches").alias("place", "sketch"))
-    members = members.select(F.xxhash64("place", "sketch").alias("bucket"), "id", "component", "traits")
+    """All other pairs ``(a, b)`` with at least ``EQUAL`` equal sketches, from ``doc_id, shingles, sketches``: those in
+    different ``components`` that are not ``aligned`` yet and whose lengths allow a similarity of ``least``.
+
+    Such pairs share more than one sketch, so where many texts meet under one, they are parted by each of the others.
+    """
+    labelled = texts.where(F.size("sketches") > 0).join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    traits = F.concat(F.array("shingles"), "sketches").alias("traits")
+    members = labelled.select(F.col("doc_id").alias("id"), F.coalesce("component", "doc_id").alias("component"), traits, "sketches", F.posexplode("sketches").alias("place", "sketch"))
+    members = members.withColumn("bucket", F.xxhash64("place", "sketch"))
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = members.join(sizes.select("bucket", "n"), "bucket")
+    parted = members.where(F.col("n") > WIDE).select("id", "component", "traits", "bucket", "place", F.posexplode("sketches").alias("other", "second")).where("other != place")
+    # Of two places, the pair is looked for under the first.
+    parted = parted.where("other > place").withColumn("bucket", F.xxhash64("bucket", "other", "second"))
+    columns = ["bucket", "id", "component", "traits"]
 
     def fits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.minimum(a, b)[:, 0] >= least * np.maximum(a, b)[:, 0]
+        alike = np.minimum(a[:, 0], b[:, 0]) >= least * np.maximum(a[:, 0], b[:, 0])
+        alike[alike] = (a[alike, 1:] == b[alike, 1:]).sum(1) >= EQUAL
+        return alike
 
-    return pairs_between_components(members, fits).join(aligned, ["a", "b"], "left_anti")
+    together = members.where(F.col("n") <= WIDE).select(columns).unionByName(parted.select(columns))
+    return pairs_between_components(together, fits).join(aligned, ["a", "b"], "left_anti")
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text", sketches: int = 16, size: int = 3) -> DataFrame:
@@ -169,9 +187,9 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8, id_col: str = "do
 
     Texts of equal words form a group at once; one of each is compared further. Pairs below a similarity of ``least``
     are never linked. Null and empty texts are equal to each other. Repeated ids count as one document. Rows
-    without an id are not listed: nothing can name them. All texts that share a sketch are compared, unless other links
-    join them already. At a similarity of 0.8, two texts share a given sketch in about half of all cases, so a pair is
-    missed about once in 100,000.
+    without an id are not listed: nothing can name them. All texts that share three of the 16 sketches are compared,
+    unless other links join them already. At a similarity of 0.8, two texts share a given sketch in about half of all
+    cases, so a pair is missed about once in 600, and more similar ones less often.
     """
     documents = stored(sketch_documents(docs, id_col, text_col, sketches, size), "order-sketches")
     classes = documents.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.first("shingles").alias("shingles"), F.first("sketches").alias("sketches"))
