@@ -1,31 +1,33 @@
 """Fuzzy line deduplication: SimHash with pigeonhole blocks, MinHash of word pairs, edit similarity and connected groups.
 
-Lines are compared in lower case and without punctuation. Lines of fewer than five words are grouped only if their words
-are equal. Lines without words, such as blank ones and separators, always stay.
+Lines are compared in lower case and without punctuation. Lines without words, such as blank ones and separators, always
+stay. How a line is looked up depends on its length: up to six words by each two of them, up to 24 by blocks of its
+SimHash, and from 16 on by MinHash keys. Similar lines differ in length by half at most, so they share a way.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import combinations
+from itertools import chain, combinations
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.common import pairs_between_components, stored
+from cinelake.llm.common import WORD, pairs_between_components, stored
 from cinelake.operators.graph import component_labels
 
-WORD = re.compile(r"[^\W_]+")
 #: Blocks of a SimHash and bits in each. A word votes in one block only, so two lines that differ in up to four words
 #: agree on at least two blocks.
 BLOCKS, WIDTH = 6, 21
 #: MinHash keys of a line, each of two minima over its neighbouring words. Unlike blocks, they do not fade with length:
 #: with every tenth word replaced, a key agrees in almost half of all cases; with every fifth, in a fifth.
 SKETCHES = 16
+#: Numbers of words up to which lines are looked up by word pairs and by SimHash blocks, and from which by MinHash keys.
+BY_PAIRS, BY_BLOCKS, BY_SKETCHES = 6, 24, 16
 _FACTORS = np.random.default_rng(1).integers(0, 1 << 63, (SKETCHES, 2), np.uint64) * np.uint64(2) + np.uint64(1)
 LINES = "doc_id long, line int, line_key long, low_blocks long, high_blocks long, words long, low_parity long, high_parity long, sketches array<int>"
 
@@ -39,49 +41,62 @@ def word_pair_sketches(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack([((a ^ (b * _FACTORS[0, 0])) >> np.uint64(32)).astype(np.uint32).view(np.int32) for a, b in least], axis=1)
 
 
-class LineHasher:
-    """Key, SimHash and MinHash keys of normalised lines."""
+def word_pairs(words: list[str]) -> np.ndarray:
+    """A key for each two words of a short line, whatever stands between them."""
+    return np.array([crc32(f"{a} {b}".encode()) for a, b in {tuple(sorted(two)) for two in combinations(words, 2)}], np.uint32).view(np.int32)
 
-    def __init__(self, remembered: int = 500_000):
-        self._known: dict[str, int] = {}
-        self._codes: list[bytes] = []
+
+class WordCodes(dict):
+    """A 32-bit code of each word; about ``remembered`` words are kept, then the memory starts afresh."""
+
+    def __init__(self, remembered: int = 200_000):
+        super().__init__()
         self._remembered = remembered
 
-    def __call__(self, lines: list[list[str]]) -> tuple[np.ndarray, ...]:
-        """Keys, the first and the last three blocks, numbers of words, parities in two halves, and MinHash keys. Each bit is the majority over the hashes of the line's
-        different words in its block; a block without words is 0. Each different word flips one of 128 parity bits, so
-        two lines differ in at least as many words as parities."""
-        if len(self._known) > self._remembered:
-            self._known.clear()
-            self._codes.clear()
-        known, codes = self._known, self._codes
-        places, sizes, text = [], [], []
-        for words in lines:
-            different = set(words)
-            sizes.append(len(different))
-            for word in different:
-                place = known.get(word)
-                if place is None:
-                    place = known[word] = len(codes)
-                    codes.append(blake2b(word.encode(), digest_size=4).digest())
-                places.append(place)
-            text.extend(map(known.__getitem__, words))
-        keys = np.array([int.from_bytes(blake2b(" ".join(words).encode(), digest_size=8).digest(), "little", signed=True) for words in lines], np.int64)
-        if not lines:
-            return *[keys] * 6, np.zeros((0, SKETCHES), np.int32)
-        used, place = np.unique(np.array(places), return_inverse=True)
-        code = np.frombuffer(b"".join([codes[i] for i in used.tolist()]), "<u4").astype(np.int64)
-        votes = np.zeros((len(used), BLOCKS, WIDTH), np.int8)
-        votes[np.arange(len(used)), (code >> WIDTH) % BLOCKS] = 2 * (code[:, None] >> np.arange(WIDTH) & 1) - 1
-        starts = np.cumsum(sizes) - sizes
-        majority = np.add.reduceat(votes.reshape(len(used), -1)[place], starts, dtype=np.int16).reshape(len(lines), BLOCKS, WIDTH) > 0
-        blocks = majority @ (1 << np.arange(WIDTH))
-        low, high = (blocks[:, i : i + 3] @ (1 << WIDTH * np.arange(3)) for i in (0, 3))
-        lengths = np.array([len(words) for words in lines])
-        bit = (code & 63).astype(np.uint64)
-        halves = [np.where(code >> 6 & 1 == half, np.uint64(1) << bit, np.uint64(0)) for half in (0, 1)]
-        parities = [np.bitwise_xor.reduceat(half[place], starts).view(np.int64) for half in halves]
-        return keys, low, high, lengths, *parities, word_pair_sketches(code[np.searchsorted(used, text)], np.cumsum(lengths) - lengths)
+    def __missing__(self, word: str) -> int:
+        code = self[word] = crc32(word.encode()) * 0x9E3779B1 & 0xFFFFFFFF
+        return code
+
+    def __call__(self, lines: list[list[str]]) -> np.ndarray:
+        if len(self) > self._remembered:
+            self.clear()
+        return np.array([*map(self.__getitem__, chain.from_iterable(lines))], np.int64)
+
+
+def simhash_blocks(line: np.ndarray, code: np.ndarray, lines: int) -> np.ndarray:
+    """The ``BLOCKS`` blocks of each line, from its different words. Each bit is the majority over the codes of the words
+    that vote in the block; a block without words is 0."""
+    place = line * BLOCKS + (code >> WIDTH) % BLOCKS
+    votes = [np.bincount(place, 2 * (code >> i & 1) - 1, lines * BLOCKS) > 0 for i in range(WIDTH)]
+    return (np.stack(votes, 1) @ (1 << np.arange(WIDTH))).reshape(lines, BLOCKS)
+
+
+def line_hashes(lines: list[list[str]], word_codes: WordCodes) -> tuple:
+    """Keys, the first and the last three SimHash blocks, numbers of words, parities in two halves, and word-pair or MinHash keys.
+
+    Long lines have no blocks. Each different word flips one of 128 parity bits, so two lines differ in at least as many
+    words as parities.
+    """
+    keys = np.array([int.from_bytes(blake2b(" ".join(words).encode(), digest_size=8).digest(), "little", signed=True) for words in lines], np.int64)
+    if not lines:
+        return *[keys] * 6, []
+    lengths, codes = np.array([*map(len, lines)]), word_codes(lines)
+    different = np.sort(np.repeat(np.arange(len(lines)), lengths) << 32 | codes)
+    different = different[np.append(True, different[1:] != different[:-1])]
+    line, code = different >> 32, different & 0xFFFFFFFF
+    by_blocks = (lengths < BY_BLOCKS)[line]
+    blocks = simhash_blocks(line[by_blocks], code[by_blocks], len(lines))
+    low, high = (blocks[:, i : i + 3] @ (1 << WIDTH * np.arange(3)) for i in (0, 3))
+    bit, starts = (code & 63).astype(np.uint64), np.searchsorted(line, np.arange(len(lines)))
+    halves = [np.where(code >> 6 & 1 == half, np.uint64(1) << bit, np.uint64(0)) for half in (0, 1)]
+    parities = [np.bitwise_xor.reduceat(half, starts).view(np.int64) for half in halves]
+    sketches = [word_pairs(words) if len(words) <= BY_PAIRS else () for words in lines]
+    long = lengths >= BY_SKETCHES
+    if long.any():
+        found = word_pair_sketches(codes[np.repeat(long, lengths)], np.cumsum(lengths[long]) - lengths[long])
+        for i, of_line in zip(np.flatnonzero(long).tolist(), found, strict=True):
+            sketches[i] = of_line
+    return keys, low, high, lengths, *parities, sketches
 
 
 def edit_similarity(a: list[str], b: list[str]) -> float:
@@ -101,30 +116,30 @@ def hash_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Key, SimHash and MinHash keys of every line that has words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = LineHasher()
+        word_codes = WordCodes()
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 owners, numbers, lines = [], [], []
                 part = batch.slice(first, 500)
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
-                    for i, line in enumerate((text.as_py() or "").split("\n")):
-                        words = WORD.findall(line.lower())
+                    for i, line in enumerate((text.as_py() or "").lower().split("\n")):
+                        words = WORD.findall(line)
                         if words:
                             owners.append(doc)
                             numbers.append(i)
                             lines.append(words)
-                *hashes, sketches = hasher(lines)
-                columns = [pa.array(owners, pa.int64()), pa.array(numbers, pa.int32()), *map(pa.array, hashes), pa.array(list(sketches), pa.list_(pa.int32()))]
+                *hashes, sketches = line_hashes(lines, word_codes)
+                columns = [pa.array(owners, pa.int64()), pa.array(numbers, pa.int32()), *map(pa.array, hashes), pa.array(sketches, pa.list_(pa.int32()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "line_key", "low_blocks", "high_blocks", "words", "low_parity", "high_parity", "sketches"])
 
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text")).where("doc_id is not null").mapInArrow(read, LINES)
 
 
 def _block_keys() -> Column:
-    """A key for each two blocks that both hold words, and one for each MinHash key."""
+    """A key for each two blocks that both hold words, and one for each word pair or MinHash key."""
     parts = [F.shiftright(half, WIDTH * i).bitwiseAND(F.lit((1 << WIDTH) - 1)) for half in ("low_blocks", "high_blocks") for i in range(3)]
     keys = [F.when((parts[a] > 0) & (parts[b] > 0), F.lit(i << 2 * WIDTH) + F.shiftleft(parts[a], WIDTH) + parts[b]) for i, (a, b) in enumerate(combinations(range(BLOCKS), 2))]
-    return F.explode(F.concat(F.array_compact(F.array(*keys)), F.transform("sketches", lambda x, i: F.xxhash64(i, x))))
+    return F.explode(F.concat(F.array_compact(F.array(*keys)), F.transform("sketches", lambda x, i: F.xxhash64(F.when(F.col("words") <= BY_PAIRS, -1).otherwise(i), x))))
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, text_col: str, id_col: str, least: float) -> DataFrame:
@@ -138,8 +153,8 @@ def similar_lines(docs: DataFrame, lines: DataFrame, text_col: str, id_col: str,
     firsts = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("place"), *(F.first(c).alias(c) for c in columns))
     keyed = firsts.select("line_key", _block_keys().alias("block"))
     bucket = Window.partitionBy("block")
-    near = bucket.orderBy("line_key")
-    others = F.array_compact(F.array_distinct(F.array(F.lag("line_key").over(near), F.first("line_key").over(near))))
+    ordered = bucket.orderBy("line_key")
+    others = F.array_compact(F.array_distinct(F.array(F.lag("line_key").over(ordered), F.first("line_key").over(ordered))))
     members = stored(keyed.select("block", "line_key", others.alias("others"), F.count(F.lit(1)).over(bucket).alias("n")).where("n > 1"), "similar-line-keys")
     text = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text")).dropDuplicates(["doc_id"])
 
@@ -161,25 +176,31 @@ def similar_lines(docs: DataFrame, lines: DataFrame, text_col: str, id_col: str,
         differ = np.bitwise_count((a[:, 1:] ^ b[:, 1:]).view(np.uint64)).sum(1, dtype=np.int64)
         return np.maximum(differ, np.abs(a[:, 0] - b[:, 0])) <= (1 - least) * (a[:, 0] + b[:, 0]) + 1e-6
 
-    first = stored(members.select(F.explode("others").alias("a"), F.col("line_key").alias("b")).where("a != b").distinct(), "similar-line-pairs")
+    def of(name: str) -> DataFrame:
+        return firsts.select(F.col("line_key").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("words", "low_parity", "high_parity")])
+
+    differ = F.bit_count(F.col("a_low_parity").bitwiseXOR(F.col("b_low_parity"))) + F.bit_count(F.col("a_high_parity").bitwiseXOR(F.col("b_high_parity")))
+    alike = F.greatest(differ, F.abs(F.col("a_words") - F.col("b_words"))) <= (1 - least) * (F.col("a_words") + F.col("b_words")) + 1e-6
+    near = members.select(F.explode("others").alias("a"), F.col("line_key").alias("b")).where("a != b").distinct()
+    first = stored(near.join(of("a"), "a").join(of("b"), "b").where(alike).select("a", "b"), "similar-line-pairs")
     links = linked(first)
     labels = component_labels(links).withColumnRenamed("id", "line_key")
     traits = firsts.select("line_key", F.array("words", "low_parity", "high_parity").alias("traits")).join(labels, "line_key", "left")
-    # Up to three lines under a key have all been compared.
+    # Up to three lines under a key have all been met.
     rest = members.where("n > 3").select("block", "line_key").join(traits, "line_key")
     rest = rest.select(F.col("block").alias("bucket"), F.col("line_key").alias("id"), F.coalesce("component", "line_key").alias("component"), "traits")
     left = stored(pairs_between_components(rest, fits).join(first, ["a", "b"], "left_anti"), "similar-line-pairs")
     return links.unionByName(linked(left))
 
 
-def repeated_lines(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text", least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, line, group_id, kept`` for every line that has words; lines count from 0.
 
-    Equal lines, and similar ones of ``least_words`` or more, form connected groups, within a document and across all. The occurrence with the smallest
+    Equal and similar lines form connected groups, within a document and across all. The occurrence with the smallest
     document id and line number is kept. Rows without an id or text have no lines here.
     """
     lines = stored(hash_lines(docs, id_col, text_col), "line-hashes")
-    links = similar_lines(docs, lines.where(F.col("words") >= least_words), text_col, id_col, least)
+    links = similar_lines(docs, lines.where(F.col("words") > 1), text_col, id_col, least)
     groups = component_labels(links).select(F.col("id").alias("line_key"), "component")
     grouped = lines.select("doc_id", "line", "line_key").join(groups, "line_key", "left").select("doc_id", "line", F.coalesce("component", "line_key").alias("group_id"))
     first = grouped.groupBy("group_id").agg(F.min(F.struct("doc_id", "line")).alias("first"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinelake.llm import elias_fano, token_files, web_archive
+from cinelake.llm.common import WORD
 from cinelake.llm.decontamination import build_indexes, leaked_items
 from cinelake.llm.licenses import scan_licenses
 from cinelake.llm.line_dedup import drop_repeated_lines, edit_similarity, repeated_lines
@@ -282,6 +283,15 @@ def test_short_lines_are_grouped_if_equal(spark):
     assert [r["text"] for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [texts[0], "\n---\n版权所有", ""]
 
 
+def test_short_similar_lines_are_grouped(spark):
+    pairs = [("all rights reserved worldwide", "all rights reserved worldwide today"), ("one two", "one three two"), ("mo mo", "mo mo mo")]
+    pairs += [(" ".join(line), " ".join([*line[:k], "new", *line[k + 1 :]])) for k in range(5, 14) for line in [prose(2 * k, 70 + k)]]
+    # Sentences of a script without blanks, with one sign changed.
+    chinese = "".join(chr(0x4E00 + 7 * i) for i in range(61))
+    pairs.append((chinese, chinese[:30] + "一" + chinese[31:]))
+    assert line_pairs_apart(spark, [(WORD.findall(a), WORD.findall(b)) for a, b in pairs]) == 0
+
+
 def test_leaked_items(spark, odd, none):
     items = [line for i in range(300) if (line := " ".join([*prose(20, i)[:14], "end.", *prose(9, 1000 + i)]).capitalize())]
     table = spark.createDataFrame([*enumerate(items), (900, None), (901, " "), (902, "...")], "item_id long, text string")
