@@ -28,6 +28,8 @@ BLOCKS, WIDTH = 6, 21
 SKETCHES = 16
 #: Numbers of words up to which lines are looked up by word pairs and by SimHash blocks, and from which by MinHash keys.
 BY_PAIRS, BY_BLOCKS, BY_SKETCHES = 6, 24, 16
+#: Words of two lines together from which parities no longer tell different lines apart; these must share two MinHash keys.
+CROWDED = 240
 _FACTORS = np.random.default_rng(1).integers(0, 1 << 63, (SKETCHES, 2), np.uint64) * np.uint64(2) + np.uint64(1)
 LINES = "doc_id long, line int, line_key long, low_blocks long, high_blocks long, words long, low_parity long, high_parity long, sketches array<int>"
 
@@ -173,19 +175,28 @@ def similar_lines(docs: DataFrame, lines: DataFrame, text_col: str, id_col: str,
         return stored(pairs.join(left, "a").join(right, "b").select(F.col("a").alias("src"), F.col("b").alias("dst"), "a_text", "b_text").mapInArrow(compare, "src long, dst long"), "similar-line-links")
 
     def fits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        differ = np.bitwise_count((a[:, 1:] ^ b[:, 1:]).view(np.uint64)).sum(1, dtype=np.int64)
-        return np.maximum(differ, np.abs(a[:, 0] - b[:, 0])) <= (1 - least) * (a[:, 0] + b[:, 0]) + 1e-6
+        differ = np.bitwise_count((a[:, 1:3] ^ b[:, 1:3]).view(np.uint64)).sum(1, dtype=np.int64)
+        words = a[:, 0] + b[:, 0]
+        alike = np.maximum(differ, np.abs(a[:, 0] - b[:, 0])) <= (1 - least) * words + 1e-6
+        crowded = alike & (words >= CROWDED)
+        alike[crowded] = (a[crowded, 3:] == b[crowded, 3:]).sum(1) >= 2
+        return alike
 
     def of(name: str) -> DataFrame:
-        return firsts.select(F.col("line_key").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("words", "low_parity", "high_parity")])
+        return firsts.select(F.col("line_key").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("words", "low_parity", "high_parity", "sketches")])
 
     differ = F.bit_count(F.col("a_low_parity").bitwiseXOR(F.col("b_low_parity"))) + F.bit_count(F.col("a_high_parity").bitwiseXOR(F.col("b_high_parity")))
     alike = F.greatest(differ, F.abs(F.col("a_words") - F.col("b_words"))) <= (1 - least) * (F.col("a_words") + F.col("b_words")) + 1e-6
+    shared = F.aggregate(F.zip_with("a_sketches", "b_sketches", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    alike &= (F.col("a_words") + F.col("b_words") < CROWDED) | (shared >= 2)
     near = members.select(F.explode("others").alias("a"), F.col("line_key").alias("b")).where("a != b").distinct()
     first = stored(near.join(of("a"), "a").join(of("b"), "b").where(alike).select("a", "b"), "similar-line-pairs")
     links = linked(first)
     labels = component_labels(links).withColumnRenamed("id", "line_key")
-    traits = firsts.select("line_key", F.array("words", "low_parity", "high_parity").alias("traits")).join(labels, "line_key", "left")
+    # Shorter lines have fewer MinHash keys or none; the places left over are never compared.
+    keys = F.slice(F.concat(F.col("sketches").cast("array<bigint>"), F.array_repeat(F.lit(0).cast("bigint"), SKETCHES)), 1, SKETCHES)
+    traits = F.concat(F.array("words", "low_parity", "high_parity"), keys)
+    traits = firsts.select("line_key", traits.alias("traits")).join(labels, "line_key", "left")
     # Up to three lines under a key have all been met.
     rest = members.where("n > 3").select("block", "line_key").join(traits, "line_key")
     rest = rest.select(F.col("block").alias("bucket"), F.col("line_key").alias("id"), F.coalesce("component", "line_key").alias("component"), "traits")

@@ -162,14 +162,14 @@ def remaining_pairs(texts: DataFrame, components: DataFrame, aligned: DataFrame,
 
     Such pairs share more than one sketch, so where many texts meet under one, they are parted by each of the others.
     """
-    labelled = texts.where(F.size("sketches") > 0).join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    traits = F.concat(F.array("shingles"), "sketches").alias("traits")
-    members = labelled.select(F.col("doc_id").alias("id"), F.coalesce("component", "doc_id").alias("component"), traits, "sketches", F.posexplode("sketches").alias("place", "sketch"))
-    members = members.withColumn("bucket", F.xxhash64("place", "sketch"))
+    labelled = texts.select(F.col("doc_id").alias("id"), "sketches").join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component"), F.posexplode("sketches").alias("place", "sketch"))
+    members = labelled.select("id", "component", "place", F.xxhash64("place", "sketch").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = members.join(sizes.select("bucket", "n"), "bucket")
-    parted = members.where(F.col("n") > WIDE).select("id", "component", "traits", "bucket", "place", F.posexplode("sketches").alias("other", "second")).where("other != place")
-    # Of two places, the pair is looked for under the first.
+    # Few texts share a sketch with one of another group, so only theirs are carried on.
+    traits = texts.select(F.col("doc_id").alias("id"), F.concat(F.array("shingles"), "sketches").alias("traits"))
+    members = stored(members.join(sizes.select("bucket", "n"), "bucket"), "near-duplicate-keys").join(traits, "id")
+    # Of the places that two texts share, they are looked for under the first and a later one.
+    parted = members.where(F.col("n") > WIDE).select("id", "component", "traits", "bucket", "place", F.posexplode(F.slice("traits", 2, F.size("traits") - 1)).alias("other", "second"))
     parted = parted.where("other > place").withColumn("bucket", F.xxhash64("bucket", "other", "second"))
     columns = ["bucket", "id", "component", "traits"]
 
