@@ -22,7 +22,9 @@ SHINGLE = 5
 EQUAL = 3
 #: Texts under one sketch up to which all are compared; beyond, they must also share a second sketch.
 WIDE = 256
-SKETCHES = "doc_id long, text_key long, shingles long, sketches array<long>"
+SKETCHES = "doc_id long, text_key long, shingles long, sketches array<long>, outline array<long>"
+#: Bytes of an outline, and standard errors by which it may understate a similarity.
+PLACES, SURE = 64, 3.5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,6 +61,27 @@ class Shingler:
         return out
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """``PLACES`` bytes, each of the least shingle in one part of all hashes; 0 where the text has none there.
+
+    The share of equal bytes estimates how many shingles two texts have in common, whatever their order.
+    """
+    drawn = np.sort(_mixed(shingles ^ _MIX))
+    place = (drawn >> np.uint64(58)).astype(np.int64)
+    first = np.append(True, place[1:] != place[:-1])
+    out = np.zeros(PLACES, np.uint8)
+    out[place[first]] = drawn[first] % np.uint64(255) + np.uint64(1)
+    return out.view(np.int64)
+
+
+def may_be_alike(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Whether the outlines, row by row, allow a similarity of ``least``."""
+    a, b = (np.ascontiguousarray(x).view(np.uint8) for x in (a, b))
+    used = (a > 0) | (b > 0)
+    known = used.sum(1)
+    return ((a == b) & used).sum(1) >= least * known - SURE * np.sqrt(least * (1 - least) * known)
+
+
 def order_sketches(shingles: np.ndarray, sketches: int, size: int) -> np.ndarray:
     """``sketches`` hashes, each of the ``size`` shingles that are smallest under one random order, as they stand in the text.
 
@@ -121,14 +144,16 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, sketches: int,
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            keys, sizes, found = [], [], []
+            keys, sizes, found, outlines = [], [], [], []
             for text in batch.column(1):
                 shingles = shingler(text.as_py())
                 sizes.append(len(shingles))
                 keys.append(int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True))
                 found.append(order_sketches(shingles, sketches, size) if len(shingles) else np.zeros(0, np.int64))
-            columns = [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "shingles", "sketches"])
+                outlines.append(outline(shingles) if len(shingles) else np.zeros(0, np.int64))
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (found, outlines)]
+            columns = [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), *lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "shingles", "sketches", "outline"])
 
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text")).where("doc_id is not null").mapInArrow(sketch, SKETCHES)
 
@@ -157,8 +182,8 @@ def leader_pairs(texts: DataFrame) -> DataFrame:
 
 
 def remaining_pairs(texts: DataFrame, components: DataFrame, aligned: DataFrame, least: float) -> DataFrame:
-    """All other pairs ``(a, b)`` with at least ``EQUAL`` equal sketches, from ``doc_id, shingles, sketches``: those in
-    different ``components`` that are not ``aligned`` yet and whose lengths allow a similarity of ``least``.
+    """All other pairs ``(a, b)`` with at least ``EQUAL`` equal sketches, from ``doc_id, shingles, sketches, outline``: those
+    in different ``components`` that are not ``aligned`` yet and whose lengths and outlines allow a similarity of ``least``.
 
     Such pairs share more than one sketch, so where many texts meet under one, they are parted by each of the others.
     """
@@ -166,16 +191,18 @@ def remaining_pairs(texts: DataFrame, components: DataFrame, aligned: DataFrame,
     members = labelled.select("id", "component", "place", F.xxhash64("place", "sketch").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     # Few texts share a sketch with one of another group, so only theirs are carried on.
-    traits = texts.select(F.col("doc_id").alias("id"), F.concat(F.array("shingles"), "sketches").alias("traits"))
+    traits = texts.select(F.col("doc_id").alias("id"), F.concat(F.array("shingles"), "outline", "sketches").alias("traits"))
+    ahead = 1 + PLACES // 8
     members = stored(members.join(sizes.select("bucket", "n"), "bucket"), "near-duplicate-keys").join(traits, "id")
     # Of the places that two texts share, they are looked for under the first and a later one.
-    parted = members.where(F.col("n") > WIDE).select("id", "component", "traits", "bucket", "place", F.posexplode(F.slice("traits", 2, F.size("traits") - 1)).alias("other", "second"))
+    parted = members.where(F.col("n") > WIDE).select("id", "component", "traits", "bucket", "place", F.posexplode(F.slice("traits", ahead + 1, F.size("traits") - ahead)).alias("other", "second"))
     parted = parted.where("other > place").withColumn("bucket", F.xxhash64("bucket", "other", "second"))
     columns = ["bucket", "id", "component", "traits"]
 
     def fits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         alike = np.minimum(a[:, 0], b[:, 0]) >= least * np.maximum(a[:, 0], b[:, 0])
-        alike[alike] = (a[alike, 1:] == b[alike, 1:]).sum(1) >= EQUAL
+        alike[alike] = (a[alike, ahead:] == b[alike, ahead:]).sum(1) >= EQUAL
+        alike[alike] = may_be_alike(a[alike, 1:ahead], b[alike, 1:ahead], least)
         return alike
 
     together = members.where(F.col("n") <= WIDE).select(columns).unionByName(parted.select(columns))
@@ -192,8 +219,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8, id_col: str = "do
     cases, so a pair is missed about once in 600, and more similar ones less often.
     """
     documents = stored(sketch_documents(docs, id_col, text_col, sketches, size), "order-sketches")
-    classes = documents.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.first("shingles").alias("shingles"), F.first("sketches").alias("sketches"))
-    different = classes.select(F.col("first").alias("doc_id"), "shingles", "sketches")
+    classes = documents.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.first("shingles").alias("shingles"), F.first("sketches").alias("sketches"), F.first("outline").alias("outline"))
+    different = classes.select(F.col("first").alias("doc_id"), "shingles", "sketches", "outline")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()

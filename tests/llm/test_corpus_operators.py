@@ -18,7 +18,7 @@ from cinelake.llm.common import WORD
 from cinelake.llm.decontamination import build_indexes, leaked_items
 from cinelake.llm.licenses import scan_licenses
 from cinelake.llm.line_dedup import drop_repeated_lines, edit_similarity, repeated_lines
-from cinelake.llm.near_duplicates import Shingler, aligned_similarity, drop_near_duplicates, near_duplicate_groups
+from cinelake.llm.near_duplicates import Shingler, aligned_similarity, drop_near_duplicates, may_be_alike, near_duplicate_groups, outline
 from cinelake.llm.packing import near_equal_windows, pack_documents
 from cinelake.llm.sharding import shard_rows
 from cinelake.llm.tokens import TextEncoder, default_tokenizer, tokenizer_definition
@@ -182,6 +182,18 @@ def test_aligned_similarity_matches_a_full_table():
         assert found == pytest.approx(true) if true >= 0.8 else found < 0.8
 
 
+def test_outlines_part_texts_that_share_a_passage():
+    rng = np.random.default_rng(5)
+    for size in (12, 60, 600):
+        source = rng.integers(0, 1 << 63, (300, size), np.uint64)
+        near, far = source.copy(), source.copy()
+        near[:, : size // 10] = rng.integers(0, 1 << 63, (300, size // 10), np.uint64)
+        far[:, : size // 2] = rng.integers(0, 1 << 63, (300, size // 2), np.uint64)
+        of = lambda texts: np.stack([outline(t) for t in texts])
+        assert may_be_alike(of(source), of(near), 0.8).mean() > 0.995
+        assert size < 60 or may_be_alike(of(source), of(far), 0.8).mean() < 0.05
+
+
 def test_near_duplicates_match_all_pairs(spark, odd, none):
     rng, texts = random.Random(4), []
     passage = prose(60, 99)
