@@ -57,15 +57,13 @@ def display_rows(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Da
 
 def search_titles(spark: SparkSession, tables_dir: str, seed: str = "catalog", as_of: str = AS_OF) -> DataFrame:
     """Answer every logged search over the serving table: filter by its predicate (over all
-    single-valued columns), take the popular pool, keep a seeded sample of the
-    requested size in popularity order, and format display rows with searched terms first."""
+    columns), take the popular pool, keep a seeded sample of the requested size in popularity order, and format display rows with searched terms first."""
     lake = Lake(spark, tables_dir)
     serving = serving_table(lake).checkpoint(eager=True)
     log = lake.table("search_log").where(F.col("action") == "search")
     limit = F.least(F.greatest(F.coalesce(F.col("limit_n"), F.lit(15)), F.lit(1)), F.lit(15))
     reqs = log.select("request_id", pools.pool_size(F.col("limit_n")).alias("pool"), limit.alias("limit"), "where_clause")
-    searchable = [name for name, kind in serving.dtypes if not kind.startswith(("array", "map", "struct"))]
-    pool = pools.candidate_pools(reqs.select("request_id", "pool", "where_clause"), serving, searchable, others_hold=False)
+    pool = pools.candidate_pools(reqs.select("request_id", "pool", "where_clause"), serving)
     chosen = sample_pool(pool.join(reqs.select("request_id", "limit"), "request_id"), "limit", seed)
     terms = positive_terms(log.select("request_id", "user_id", "where_clause")).groupBy("request_id").agg(
         F.collect_set(F.when(F.col("field") == "genre_names", F.col("term"))).alias("genre_terms"),
