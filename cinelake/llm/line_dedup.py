@@ -161,10 +161,11 @@ def similar_lines(docs: DataFrame, lines: DataFrame, text_col: str, id_col: str,
     text = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text")).dropDuplicates(["doc_id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Lines can be very long, so only the words of one pair are held at a time.
         for batch in batches:
-            a, b = ([WORD.findall((t.as_py() or "").lower()) for t in batch.column(k)] for k in (2, 3))
-            alike = pa.array([edit_similarity(x, y) >= least for x, y in zip(a, b, strict=True)], pa.bool_())
-            yield batch.select([0, 1]).filter(alike)
+            texts = zip(batch.column(2), batch.column(3), strict=True)
+            alike = [edit_similarity(*(WORD.findall((text.as_py() or "").lower()) for text in pair)) >= least for pair in texts]
+            yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
     def linked(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct().join(firsts.select("line_key", "place"), "line_key")
