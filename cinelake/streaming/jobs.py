@@ -127,12 +127,12 @@ def latest_detail_state(fetches: DataFrame) -> DataFrame:
     return best.select("media_type", "id", "b.fetched_at", "b.fetch_id", "b.year")
 
 
-def stream_detail_upserts(spark: SparkSession, source_dir: str, schema: T.StructType, state_dir: str) -> DataFrame:
+def stream_detail_upserts(spark: SparkSession, source_dir: str, schema: T.StructType, state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Keep one latest detail row per title from the fetch log read as a stream.
 
     Malformed bodies with status 200 are written to a quarantine folder as they arrive.
     """
-    raw = file_stream(spark, source_dir, schema)
+    raw = file_stream(spark, source_dir, schema, files_per_batch)
     indexed = detail_index(raw)
     bad = indexed.where((F.col("status") == 200) & ~F.col("good")).select("fetch_id", "media_type", "id", "fetched_at")
     bq = (
