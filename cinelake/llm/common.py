@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.session import shared_dir
+from cinelake.session import new_folder, stored
 
+__all__ = ["WORD", "new_folder", "pairs_between_components", "read_table", "stored"]
 
 #: Scripts that set no blanks between words: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
 _UNSPACED = "\u0e01-\u0fff\u1000-\u109f\u1780-\u17ff\u3041-\u30ff\u3400-\u9fff\uf900-\ufaff"
@@ -24,19 +24,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Path of a folder that does not exist yet, below the folder that all executors share."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once as Parquet to the shared folder and read back: later steps neither repeat its
-    work nor lose it with an executor."""
-    path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _pairs(rows: pa.Table, fits: Callable[[np.ndarray, np.ndarray], np.ndarray], chunk: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Pairs inside each unit of ``rows``, which are sorted by unit: all units at once, one distance between rows at a time."""
     ids, component, side, unit = (rows[k].to_numpy() for k in ("id", "component", "side", "unit"))

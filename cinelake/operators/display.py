@@ -82,6 +82,14 @@ def format_records(
     return serving.select(*cols)
 
 
+def searched_first(cards: DataFrame, genre_terms: str, provider_terms: str) -> DataFrame:
+    """Display rows with the genres and providers that were searched for moved first; the terms stand in array columns."""
+    return cards.withColumns({
+        "visible_genres": F.expr(D.prioritize_sql("genres", genre_terms, MAX_BADGES)),
+        "visible_providers": F.expr(D.prioritize_sql("transform(providers, p -> p.name)", provider_terms, MAX_BADGES)),
+    })
+
+
 def sample_pool(pool: DataFrame, limit_col: str, seed: str, key: tuple[str, ...] = ("media_type", "id")) -> DataFrame:
     """Exactly ``limit`` rows of each request's pool without replacement (all when fewer), chosen by a
     seeded hash so that reruns agree, and returned in popularity order with a ``position``."""

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from cinelake.operators import pools
 from cinelake.operators.details import parse_details
-from cinelake.operators.display import format_records, sample_pool
+from cinelake.operators.display import format_records, sample_pool, searched_first
 from cinelake.operators.localize import localize_names, localize_texts, prefix_detector, prefix_translator
 from cinelake.operators.requests import positive_terms
 from cinelake.operators.unify import build_unified as unify
 from cinelake.plans.lake import AS_OF, Lake
-from cinelake.session import lake_dir
+from cinelake.session import lake_dir, stored
 from cinelake.sources import sinks
 
 
 def _serving(lake: Lake) -> tuple[DataFrame, DataFrame]:
-    titles = lake.titles.checkpoint(eager=True)
+    titles = stored(lake.titles, "titles")
     backends = prefix_detector(), prefix_translator()
-    details = localize_texts(parse_details(lake.latest_details).checkpoint(eager=True), *backends).checkpoint(eager=True)
+    details = stored(localize_texts(stored(parse_details(lake.latest_details), "details"), *backends), "localized-details")
     languages, countries = (localize_names(names, *backends) for names in (lake.languages, lake.countries))
     table = unify(titles, details, lake.offers(), lake.providers, lake.genres, languages, countries, lake.now_playing)
     return titles, table
@@ -29,8 +29,7 @@ def serving_table(lake: Lake) -> DataFrame:
     """The serving-table plan over one catalog folder.
 
     Texts and names without a Portuguese version are translated. Deduplicated titles and parsed latest details feed several branches of the join (the main chain,
-    related-title and label resolution); both are written once as reliable checkpoints in the
-    shared folder, so the JSON documents are parsed once and the branches read the stored rows.
+    related-title and label resolution); both are written once to the shared folder, so the JSON documents are parsed once and the branches read the stored rows.
     """
     return _serving(lake)[1]
 
@@ -59,7 +58,7 @@ def search_titles(spark: SparkSession, tables_dir: str, seed: str = "catalog", a
     """Answer every logged search over the serving table: filter by its predicate (over all
     columns), take the popular pool, keep a seeded sample of the requested size in popularity order, and format display rows with searched terms first."""
     lake = Lake(spark, tables_dir)
-    serving = serving_table(lake).checkpoint(eager=True)
+    serving = stored(serving_table(lake), "serving-rows")
     log = lake.table("search_log").where(F.col("action") == "search")
     limit = F.least(F.greatest(F.coalesce(F.col("limit_n"), F.lit(15)), F.lit(1)), F.lit(15))
     reqs = log.select("request_id", pools.pool_size(F.col("limit_n")).alias("pool"), limit.alias("limit"), "where_clause")
@@ -69,8 +68,11 @@ def search_titles(spark: SparkSession, tables_dir: str, seed: str = "catalog", a
         F.collect_set(F.when(F.col("field") == "genre_names", F.col("term"))).alias("genre_terms"),
         F.collect_set(F.when(F.col("field") == "streaming_providers", F.col("term"))).alias("provider_terms"),
     )
-    rows = chosen.select("request_id", "position", "media_type", "id").join(serving, ["media_type", "id"]).join(terms, "request_id", "left")
-    rows = rows.withColumn("genre_terms", F.coalesce("genre_terms", F.array().cast("array<string>"))).withColumn(
-        "provider_terms", F.coalesce("provider_terms", F.array().cast("array<string>"))
-    )
-    return format_records(rows, as_of, "genre_terms", "provider_terms", keep=("request_id", "position"))
+    none = F.array().cast("array<string>")
+    asked = chosen.select("request_id", "position", "media_type", "id").join(terms, "request_id", "left")
+    asked = asked.withColumns({name: F.coalesce(name, none) for name in ("genre_terms", "provider_terms")})
+    asked = stored(asked, "search-results")
+    # Many searches find the same titles, so each title is formatted once.
+    cards = format_records(serving.join(asked.select("media_type", "id").distinct(), ["media_type", "id"], "left_semi"), as_of)
+    rows = searched_first(asked.join(cards, ["media_type", "id"]), "genre_terms", "provider_terms")
+    return rows.select("request_id", "position", *cards.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.ingest import fetch_by_key
 from cinelake.schemas import TITLE_RECORD
-from cinelake.sources.landed import current_pages, read_change_feed, read_json_dimension, read_json_pages
+from cinelake.sources.landed import current_pages, detail_index, read_change_feed, read_json_dimension, read_json_pages
 
 
 def test_read_json_pages_and_dimensions(spark):
@@ -75,3 +75,10 @@ def test_backfill_marks_units_only_after_success(spark, sf001):
     assert second == {"done": ["movie:2025"], "failed": []}
     left = {r.job for r in spark.read.parquet(path).collect()}
     assert left == {"other"}
+
+
+def test_filters_on_a_document_do_not_parse_it_again(spark):
+    one = spark.range(1).selectExpr("id AS fetch_id", "'movie' AS media_type", "id", "timestamp_ntz '2026-01-01' AS fetched_at", "200 AS status", "concat('{\"release_date\": \"200', id, '\"}') AS body")
+    dated = detail_index(one).where(F.col("good") & (F.length("date_text") > 0))
+    assert dated._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert [r["date_text"] for r in dated.collect()] == ["2000"]
