@@ -17,7 +17,7 @@ from cinelake.operators.details import month_start
 from cinelake.operators.localize import localize_texts, prefix_detector, prefix_translator
 from cinelake.operators.offers import good_offer_fetches
 from cinelake.plans.lake import AS_OF, REFRESH_YEAR, Lake
-from cinelake.session import lake_dir
+from cinelake.session import lake_dir, new_folder
 from cinelake.sources import sinks
 
 BACKFILL_FROM_YEAR = "2020"
@@ -69,11 +69,13 @@ FROM batch b JOIN state s USING (media_type, id, n) WHERE b.n = b.months GROUP B
 
 def merge_months(spark: SparkSession, path: str, fetches: DataFrame, detect=None, translate=None) -> None:
     """Applies a fetch log to the detail table at ``path``, one calendar month after another."""
-    month = F.trunc("fetched_at", "month")
-    for row in fetches.select(month.alias("month")).distinct().orderBy("month").collect():
-        start = F.lit(row["month"]).cast("timestamp_ntz")
-        one = fetches.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < F.add_months(F.lit(row["month"]), 1).cast("timestamp_ntz")))
-        S.merge_details(spark, path, one, detect or prefix_detector(), translate or prefix_translator())
+    by_month = fetches.withColumn("_month", F.trunc("fetched_at", "month"))
+    folder = new_folder(spark, "fetches-by-month")
+    # All documents are checked in one pass; each month then reads only its own.
+    by_month.write.partitionBy("_month").parquet(folder)
+    log = spark.read.schema(by_month.schema).parquet(folder)
+    for row in log.select("_month").distinct().orderBy("_month").collect():
+        S.merge_details(spark, path, log.where(F.col("_month") == row["_month"]).drop("_month"), detect or prefix_detector(), translate or prefix_translator())
 
 
 def maintain_details(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,3 +101,16 @@ def test_backfill_sends_only_what_lacks_a_translation(spark, sf0001):
     found = upkeep.backfill_translations(spark, sf0001, translate=translate).where((F.col("media_type") == key["media_type"]) & (F.col("id") == key["id"])).first()
     assert asked == [key["overview_en"]]
     assert (found["overview_pt"], found["overview_translation_attempts"], found["overview_needs_translation"]) == ("[PT] " + key["overview_en"], 2, False)
+
+
+def test_documents_are_checked_once_whatever_the_number_of_months(spark, path):
+    checked = spark.sparkContext.accumulator(0)
+
+    def check(body):
+        checked.add(1)
+        return body is not None
+
+    fetches = log(spark, *((n, n, f"2026-0{n}-05", "2001-01-01", f"plot {n}") for n in range(1, 4)))
+    upkeep.merge_months(spark, path, fetches.where(F.udf(check, "boolean", useArrow=False).asNondeterministic()("body")))
+    assert checked.value == 3
+    assert {r["id"]: r["overview_pt"] for r in S.read_details(spark, path).collect()} == {n: f"[PT] plot {n}" for n in range(1, 4)}
