@@ -17,6 +17,7 @@ from cinelake.operators.dedupe import latest_fetch
 from cinelake.operators.details import parse_details
 from cinelake.operators.localize import Detector, Translator, localize_texts, prefix_detector, prefix_translator
 from cinelake.operators.offers import document_offers
+from cinelake.session import stored
 from cinelake.sources import sinks
 from cinelake.sources.landed import detail_index, with_detail_document, with_offer_document
 
@@ -57,16 +58,16 @@ def merge_details(
     batches. ``processed_on`` replaces the day of the fetch as ``processed_date``. Returns the title, year and fetch of
     the rows written.
     """
-    stored = read_details(spark, path)
-    known = stored.select(*TITLE, F.struct("fetched_at", "fetch_id").alias("_held"), F.col("months").alias("_months"), F.col("texts_sent").alias("_sent"))
+    held = read_details(spark, path)
+    known = held.select(*TITLE, F.struct("fetched_at", "fetch_id").alias("_held"), F.col("months").alias("_months"), F.col("texts_sent").alias("_sent"))
     newer = F.col("_held").isNull() | F.lit(again) | (F.struct("fetched_at", "fetch_id") > F.col("_held"))
     chosen = latest_fetch(fetches).join(known.select(*TITLE, "_held"), TITLE, "left").where(newer).drop("_held")
     if processed_on is not None:
         chosen = chosen.withColumn("processed_date", F.lit(processed_on).cast("date"))
-    parsed = _parsed(chosen).checkpoint(eager=True)
+    parsed = stored(_parsed(chosen), "parsed-details")
     if parsed.isEmpty():
         return parsed.select(*TITLE, "year", "fetch_id")
-    rows = localize_texts(parsed, detect, translate, stored).join(known.drop("_held"), TITLE, "left")
+    rows = localize_texts(parsed, detect, translate, held).join(known.drop("_held"), TITLE, "left")
     rows = rows.withColumn("months", F.coalesce("_months", F.lit(0)) + 1).withColumn("texts_sent", F.coalesce("_sent", F.lit(0)) + F.col("texts_sent"))
     incremental.replace_groups(spark, path, rows, parsed.select(*TITLE), TITLE, PARTITION, _details_schema(spark))
     return parsed.select(*TITLE, "year", "fetch_id")
@@ -83,7 +84,7 @@ def merge_offers(spark: SparkSession, path: str, fetches: DataFrame, years: Data
     A title whose latest fetch lists nothing in ``region`` loses its rows. ``years`` gives the release year of each
     title; the others lie in a partition of their own.
     """
-    latest = latest_fetch(fetches).join(years.select(*TITLE, "year"), TITLE, "left").checkpoint(eager=True)
+    latest = stored(latest_fetch(fetches).join(years.select(*TITLE, "year"), TITLE, "left"), "latest-offers")
     rows = document_offers(with_offer_document(latest), region).join(latest.select(*TITLE, "year"), TITLE)
     updated = F.col("updated_date") if processed_on is None else F.lit(processed_on).cast("date")
     rows = rows.withColumn("year", F.coalesce("year", F.lit(NO_YEAR))).withColumn("updated_date", updated)

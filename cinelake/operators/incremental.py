@@ -2,7 +2,7 @@
 
 Each operation computes the new content of only the partitions it touches and writes them with a
 dynamic partition overwrite; untouched partitions are never rewritten. New content is materialised
-(checkpointed into the shared folder) before a partition that is also being read is overwritten,
+(stored in the shared folder) before a partition that is also being read is overwritten,
 so the read never races the write. Partition values and counts are the only data that reach the
 driver.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.operators.dedupe import keep_best
+from cinelake.session import stored
 from cinelake.sources import sinks
 
 
@@ -25,7 +26,7 @@ def _partition_values(df: DataFrame, by: Sequence[str]) -> list[dict]:
 
 def _materialise(df: DataFrame) -> DataFrame:
     """Cut lineage to the stored table before overwriting partitions of it."""
-    return df.checkpoint(eager=True)
+    return stored(df, "new-content")
 
 
 def _within(df: DataFrame, by: Sequence[str], parts: list[dict]) -> DataFrame:
