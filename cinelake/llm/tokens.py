@@ -15,7 +15,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Blanks and line breaks with the Latin letters after them, up to an ASCII sign or digit, or else with all up to the
 #: next blank. Byte-level pre-tokenizers always cut where such a piece begins.
 PIECE = re.compile(r"[ \n]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[!-@\[-`{-~])|[^ \n]+)|[ \n]+")
-OTHER_SPACE = r"[^\S \n]"
+OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
 def default_tokenizer() -> str:
@@ -32,34 +32,38 @@ class TextEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does for the whole text.
 
     A byte-level tokenizer without a normalizer encodes each word with the blanks before it by itself, so
-    words met before are looked up: the encoder is a dictionary of their ids. At most about ``remembered`` words are
-    kept; then the memory starts afresh. Texts with other white space or with the name of an added token, which stands
+    words met before are looked up: the encoder is a dictionary of their ids. Between one and two times ``remembered``
+    words are kept, those met last. Texts with other white space or with the name of an added token, which stands
     for that token, are encoded in one piece, and so are all texts by other kinds of tokenizers.
     """
 
-    def __init__(self, definition: str, remembered: int = 1_000_000):
+    def __init__(self, definition: str, remembered: int = 200_000):
         super().__init__()
         parts = json.loads(definition)
         pre = parts.get("pre_tokenizer") or {}
         self._by_word = parts.get("normalizer") is None and pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")
         self._tokenizer = Tokenizer.from_str(definition)
-        names = [re.escape(t["content"]) for t in parts.get("added_tokens") or []]
-        self._whole = re.compile("|".join([OTHER_SPACE, *names]))
+        self._added = [t["content"] for t in parts.get("added_tokens") or []]
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._remembered = remembered
+        self._earlier: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self._encode(piece)
+        ids = self._earlier.get(piece)
+        if ids is None:
+            ids = self._encode(piece)
+        self[piece] = ids
         return ids
 
     def __call__(self, text: str) -> bytes:
-        if not self._by_word or self._whole.search(text):
+        if not self._by_word or OTHER_SPACE.search(text) or any(name in text for name in self._added):
             return self._encode(text)
         if len(self) > self._remembered:
+            self._earlier = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, PIECE.findall(text)))
 

@@ -59,6 +59,17 @@ def test_words_encode_like_whole_texts(tokenizer):
         assert np.frombuffer(encode_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_holds_a_bounded_number_of_words(tokenizer):
+    encode_text = TextEncoder(tokenizer_definition())
+    # Words made up for the test, from letters only, as new ones keep coming in a large corpus.
+    letters = str.maketrans("0123456789", "aeioustnré")
+    texts = [" ".join(f"w{i}".translate(letters) for i in range(first, first + 10_000)) for first in range(0, 450_000, 10_000)]
+    assert all(np.frombuffer(encode_text(t), "<u4").tolist() == tokenizer.encode(t, add_special_tokens=False).ids for t in texts[::9])
+    for t in texts:
+        encode_text(t)
+    assert len(encode_text) <= 210_001
+
+
 def test_packing_keeps_every_token_once(odd, none, tokenizer):
     rows = pack_documents(odd).toPandas()
     texts = {r["doc_id"]: r["text"] for r in odd.collect()}
