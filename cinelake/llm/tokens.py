@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -16,6 +17,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: next blank. Byte-level pre-tokenizers always cut where such a piece begins.
 PIECE = re.compile(r"[ \n]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[!-@\[-`{-~])|[^ \n]+)|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
+#: A piece that a byte-level pre-tokenizer never cuts further.
+ONE_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: The character that stands for each byte in byte-level vocabularies: itself if visible, else the next one from 256 on.
+BYTE_NAMES = "".join(chr(b if b in _VISIBLE else 256 + b - sum(v < b for v in _VISIBLE)) for b in range(256))
 
 
 def default_tokenizer() -> str:
@@ -33,7 +39,8 @@ class TextEncoder(dict):
 
     A byte-level tokenizer without a normalizer encodes each word with the blanks before it by itself, so
     words met before are looked up: the encoder is a dictionary of their ids. Between one and two times ``remembered``
-    words are kept, those met last. Texts with other white space or with the name of an added token, which stands
+    words are kept, those met last. A new word of Latin letters goes straight to the tokenizer's model, which spares most
+    of its cost. Texts with other white space or with the name of an added token, which stands
     for that token, are encoded in one piece, and so are all texts by other kinds of tokenizers.
     """
 
@@ -43,6 +50,7 @@ class TextEncoder(dict):
         pre = parts.get("pre_tokenizer") or {}
         self._by_word = parts.get("normalizer") is None and pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         self._added = [t["content"] for t in parts.get("added_tokens") or []]
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._remembered = remembered
@@ -55,7 +63,11 @@ class TextEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self._earlier.get(piece)
         if ids is None:
-            ids = self._encode(piece)
+            if ONE_WORD.fullmatch(piece):
+                tokens = self._model.tokenize(codecs.charmap_decode(piece.encode(), "strict", BYTE_NAMES)[0])
+                ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            else:
+                ids = self._encode(piece)
         self[piece] = ids
         return ids
 

@@ -70,6 +70,13 @@ def test_encoder_holds_a_bounded_number_of_words(tokenizer):
     assert len(encode_text) <= 210_001
 
 
+def test_new_words_skip_the_whole_tokenizer(tokenizer, monkeypatch):
+    encode_text = TextEncoder(tokenizer_definition())
+    monkeypatch.setattr(encode_text, "_encode", None)
+    text = "Words über naïve kovaltusen molribasen"
+    assert np.frombuffer(encode_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token_once(odd, none, tokenizer):
     rows = pack_documents(odd).toPandas()
     texts = {r["doc_id"]: r["text"] for r in odd.collect()}
