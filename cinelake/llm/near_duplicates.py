@@ -11,7 +11,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.common import WORD, pairs_between_components, stored
@@ -186,26 +186,34 @@ def remaining_pairs(texts: DataFrame, components: DataFrame, aligned: DataFrame,
     in different ``components`` that are not ``aligned`` yet and whose lengths and outlines allow a similarity of ``least``.
 
     Such pairs share more than one sketch, so where many texts meet under one, they are parted by each of the others.
+    A pair is found once, under the first sketch that it shares; the last places are left out, as too few follow them.
     """
-    labelled = texts.select(F.col("doc_id").alias("id"), "sketches").join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component"), F.posexplode("sketches").alias("place", "sketch"))
-    members = labelled.select("id", "component", "place", F.xxhash64("place", "sketch").alias("bucket"))
+    labelled = texts.select(F.col("doc_id").alias("id"), "sketches").join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "sketches", F.posexplode("sketches").alias("place", "sketch"))
+    count = F.size("sketches")
+    members = labelled.where(F.col("place") <= count - EQUAL).select("id", "component", "place", F.xxhash64("place", "sketch").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     # Few texts share a sketch with one of another group, so only theirs are carried on.
-    traits = texts.select(F.col("doc_id").alias("id"), F.concat(F.array("shingles"), "outline", "sketches").alias("traits"))
-    ahead = 1 + PLACES // 8
+    traits = texts.select(F.col("doc_id").alias("id"), F.concat(F.array("shingles"), "outline").alias("traits"), "sketches")
+    ahead = 3 + PLACES // 8
     members = stored(members.join(sizes.select("bucket", "n"), "bucket"), "near-duplicate-keys").join(traits, "id")
-    # Of the places that two texts share, they are looked for under the first and a later one.
-    parted = members.where(F.col("n") > WIDE).select("id", "component", "traits", "bucket", "place", F.posexplode(F.slice("traits", ahead + 1, F.size("traits") - ahead)).alias("other", "second"))
-    parted = parted.where("other > place").withColumn("bucket", F.xxhash64("bucket", "other", "second"))
-    columns = ["bucket", "id", "component", "traits"]
+    # Of the places that two texts share, they are looked for under the first and, where texts are many, the second.
+    parted = members.where(F.col("n") > WIDE).select("*", F.posexplode("sketches").alias("other", "second")).where((F.col("other") > F.col("place")) & (F.col("other") <= count - EQUAL + 1))
+    parted = parted.withColumn("bucket", F.xxhash64("bucket", "other", "second"))
+
+    def columns(second: Column) -> list[Column]:
+        return [F.col("bucket"), F.col("id"), F.col("component"), F.concat(F.array(F.col("place").cast("long"), second.cast("long")), "traits", "sketches").alias("traits")]
 
     def fits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        alike = np.minimum(a[:, 0], b[:, 0]) >= least * np.maximum(a[:, 0], b[:, 0])
-        alike[alike] = (a[alike, ahead:] == b[alike, ahead:]).sum(1) >= EQUAL
-        alike[alike] = may_be_alike(a[alike, 1:ahead], b[alike, 1:ahead], least)
+        alike = np.minimum(a[:, 2], b[:, 2]) >= least * np.maximum(a[:, 2], b[:, 2])
+        same = a[alike, ahead:] == b[alike, ahead:]
+        place, second = a[alike, 0], a[alike, 1]
+        met_first = same.argmax(1) == place
+        same[np.arange(len(same)), place] = False
+        alike[alike] = met_first & (same.sum(1) >= EQUAL - 1) & ((second < 0) | (same.argmax(1) == second))
+        alike[alike] = may_be_alike(a[alike, 3:ahead], b[alike, 3:ahead], least)
         return alike
 
-    together = members.where(F.col("n") <= WIDE).select(columns).unionByName(parted.select(columns))
+    together = members.where(F.col("n") <= WIDE).select(columns(F.lit(-1))).unionByName(parted.select(columns(F.col("other"))))
     return pairs_between_components(together, fits).join(aligned, ["a", "b"], "left_anti")
 
 

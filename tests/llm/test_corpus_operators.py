@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinelake.llm import elias_fano, token_files, web_archive
+from cinelake.llm import elias_fano, near_duplicates, token_files, web_archive
 from cinelake.llm.common import WORD
 from cinelake.llm.decontamination import build_indexes, leaked_items
 from cinelake.llm.licenses import scan_licenses
@@ -241,6 +241,24 @@ def test_near_duplicates_match_all_pairs(spark, odd, none):
     assert drop_near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("wide", [2048, 8])
+def test_texts_that_share_sketches_meet_once(spark, monkeypatch, wide):
+    rng = np.random.default_rng(5)
+    sketches = rng.integers(0, 3, (60, 16))
+    rows = [(i, 100, x.tolist(), [1] * 8) for i, x in enumerate(sketches)]
+    seen = []
+    monkeypatch.setattr(near_duplicates, "WIDE", wide)
+    monkeypatch.setattr(near_duplicates, "pairs_between_components", lambda members, fits: seen.append((members.collect(), fits)) or spark.createDataFrame([], "a long, b long"))
+    texts = spark.createDataFrame(rows, "doc_id long, shingles long, sketches array<long>, outline array<long>")
+    near_duplicates.remaining_pairs(texts, spark.createDataFrame([], "id long, component long"), spark.createDataFrame([], "a long, b long"), 0.8)
+    members, fits = seen[0]
+    buckets: dict[int, list] = {}
+    for m in members:
+        buckets.setdefault(m["bucket"], []).append(m)
+    pairs = [tuple(sorted((a["id"], b["id"]))) for found in buckets.values() for a, b in combinations(found, 2) if fits(np.array([a["traits"]]), np.array([b["traits"]]))[0]]
+    assert sorted(pairs) == [(a, b) for a, b in combinations(range(60), 2) if (sketches[a] == sketches[b]).sum() >= 3]
+
+
 def test_copies_of_letters_with_one_template_are_found(spark):
     rng = random.Random(2)
 
